@@ -92,32 +92,46 @@ def _own_body(body: Column) -> Column:
     ))
 
 
-def section_array(tree: Column, levels: int = MAX_SECTION_LEVELS) -> Column:
-    """All sections of a parsed tree as one array, sorted in document order.
-
-    Each element: path (0-based positions in the root array and each enclosing
-    body), depth, title, parent_path and the section's own body nodes."""
-    def as_row(x: Column) -> Column:
-        sec = x["s"]
-        return F.struct(
-            x["path"].alias("path"),
-            sec["depth"].alias("depth"),
-            sec["title"].alias("title"),
-            _own_body(sec["body"]).alias("body"),
-        )
-
-    level = F.filter(
+def _section_row(x: Column) -> Column:
+    sec = x["s"]
+    return F.struct(x["path"].alias("path"), sec["depth"].alias("depth"), sec["title"].alias("title"),
+                    _own_body(sec["body"]).alias("body"))
+
+
+def first_level(tree: Column) -> Column:
+    """Sections directly in the root array, with their paths."""
+    return F.filter(
         F.transform(tree, lambda n, i: F.struct(F.array(i).alias("path"), n["section"].alias("s"))),
         lambda x: x["s"].isNotNull())
-    parts = [F.transform(level, as_row)]
-    for k in range(2, levels + 1):
-        level = F.filter(
-            F.flatten(F.transform(level, lambda p: F.transform(
-                p["s"]["body"],
-                lambda n, i: F.struct(F.concat(p["path"], F.array(i)).alias("path"),
-                                      n["section"].alias("s"))))),
-            lambda x: x["s"].isNotNull())
-        parts.append(F.transform(level, as_row))
-    allsecs = F.concat(*parts) if len(parts) > 1 else parts[0]
-    return F.array_sort(allsecs, lambda a, b: F.when(a["path"] < b["path"], F.lit(-1))
+
+
+def next_level(level: Column) -> Column:
+    """Sections directly in the bodies of the sections of `level`."""
+    return F.filter(
+        F.flatten(F.transform(level, lambda p: F.transform(
+            p["s"]["body"],
+            lambda n, i: F.struct(F.concat(p["path"], F.array(i)).alias("path"),
+                                  n["section"].alias("s"))))),
+        lambda x: x["s"].isNotNull())
+
+
+def level_rows(level: Column) -> Column:
+    """Section rows (path, depth, title, own body) of one level."""
+    return F.transform(level, _section_row)
+
+
+def by_path(rows: Column) -> Column:
+    """Sort section rows into document order (lexicographic path order)."""
+    return F.array_sort(rows, lambda a, b: F.when(a["path"] < b["path"], F.lit(-1))
                         .when(a["path"] > b["path"], F.lit(1)).otherwise(F.lit(0)))
+
+
+def section_array(tree: Column, levels: int = MAX_SECTION_LEVELS) -> Column:
+    """All sections of a parsed tree as one array in document order (single
+    expression; `explode_sections` evaluates the levels step by step instead)."""
+    level = first_level(tree)
+    parts = [level_rows(level)]
+    for _ in range(2, levels + 1):
+        level = next_level(level)
+        parts.append(level_rows(level))
+    return by_path(F.concat(*parts) if len(parts) > 1 else parts[0])

@@ -31,11 +31,11 @@ def case_status(classified: DataFrame, records: DataFrame | None = None) -> Data
     from casebook.operators.records import case_columns, evidence_columns, first_fields
 
     rows = (classified.filter(F.col("role").isin("case", "evidence") & F.col("item_id").isNotNull())
-            .withColumn("_f", first_fields(F.col("body"))))
+            .withColumn("_f", first_fields("body")))
     is_case = F.col("role") == "case"
     is_ev = F.col("role") == "evidence"
-    case = F.struct(F.trim("title").alias("test_case_title"), *case_columns(F.col("_f")))
-    ev = F.struct(*evidence_columns(F.col("_f")))
+    case = F.struct(F.trim("title").alias("test_case_title"), *case_columns("_f"))
+    ev = F.struct(*evidence_columns("_f"))
     g = rows.groupBy("uniform_resource_id", F.col("item_id").alias("test_case_id")).agg(
         F.first("uri").alias("uri"), F.first("file_basename").alias("file_basename"),
         F.first("project_name").alias("project_name"),

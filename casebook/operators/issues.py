@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.fields import block_fields, field, lower_trim, strict_date
+from casebook.functions import sqlexpr as X
+from casebook.functions.fields import lower_trim, strict_date
 from casebook.operators.sections import own_code_blocks
 
 #: `**Test Case ID : [TC-...]**` as written in tracker issue bodies.
@@ -24,15 +25,18 @@ def embedded_issues(sections: DataFrame) -> DataFrame:
     """Issue rows from own code blocks of any section whose fields say
     `role: issue`; distinct over all output columns."""
     b = sections.select("uniform_resource_id", "uri", "project_name",
-                        F.explode(own_code_blocks(F.col("body"))).alias("cb"))
-    b = b.withColumn("_f", block_fields(F.col("cb")["code"]))
-    b = b.filter(F.exists("_f", lambda f: (f["key"] == "role") & (F.lower(f["value"]) == "issue")))
-    f = F.col("_f")
-    title = F.regexp_replace(field(f, "title"), r'^"(.*)"$', "$1")
+                        F.explode(own_code_blocks("body")).alias("cb"))
+    b = b.withColumn("_f", F.expr(X.block_fields("cb.code")))
+    b = b.filter(F.expr("exists(_f, ff -> ff.key = 'role' AND lower(ff.value) = 'issue')"))
+
+    def f(key: str):
+        return F.expr(X.field("_f", key))
+
+    title = F.regexp_replace(f("title"), r'^"(.*)"$', "$1")
     out = b.select("uniform_resource_id", "uri", "project_name",
-                   field(f, "issue-id").alias("issue_id"), field(f, "test-case-id").alias("test_case_id"),
-                   lower_trim(field(f, "status")).alias("status"),
-                   strict_date(field(f, "created-date")).alias("created_date"), title.alias("title"))
+                   f("issue-id").alias("issue_id"), f("test-case-id").alias("test_case_id"),
+                   lower_trim(f("status")).alias("status"),
+                   strict_date(f("created-date")).alias("created_date"), title.alias("title"))
     return out.filter(F.col("issue_id").isNotNull() & F.col("test_case_id").isNotNull()).distinct()
 
 

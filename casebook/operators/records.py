@@ -11,17 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.fields import field, has_field, lower_trim, strict_date
-from casebook.operators.sections import (
-    LABEL_RE, first_code, first_fields, list_item_rows, own_code_blocks)
-from casebook.functions.fields import block_fields
+from casebook.functions import sqlexpr as X
+from casebook.functions.fields import lower_trim, strict_date
+from casebook.functions.tree import MAX_LIST_LEVELS
+from casebook.operators.sections import first_code, first_fields, own_code_blocks
+
+
+def field(fields: str, key: str) -> Column:
+    """Value of the first row with key `key` in the fields column `fields`."""
+    return F.expr(X.field(fields, key))
+
+
+def has_field(fields: str, key: str) -> Column:
+    return F.expr(f"exists({fields}, ff -> ff.key = {X.lit(key)})")
 
 
 def _with_fields(sections: DataFrame) -> DataFrame:
-    return sections.withColumn("_f", first_fields(F.col("body")))
+    return sections.withColumn("_f", first_fields("body"))
 
 
-def evidence_columns(f: Column) -> list[Column]:
+def evidence_columns(f: str = "_f") -> list[Column]:
     status = F.when(has_field(f, "status"), F.coalesce(lower_trim(field(f, "status")), F.lit("")))
     return [
         field(f, "cycle").alias("cycle"),
@@ -38,10 +47,10 @@ def evidence_records(classified: DataFrame, extra: tuple[str, ...] = ()) -> Data
     e = _with_fields(classified.filter(F.col("role") == "evidence"))
     return e.select("uniform_resource_id", *extra, "uri", "file_basename", "ordinal", "ingested_at",
                     "project_name", F.col("item_id").alias("test_case_id"),
-                    *evidence_columns(F.col("_f")))
+                    *evidence_columns("_f"))
 
 
-def case_columns(f: Column) -> list[Column]:
+def case_columns(f: str = "_f") -> list[Column]:
     return [
         field(f, "requirementid").alias("requirement_id"),
         field(f, "priority").alias("priority"),
@@ -55,12 +64,12 @@ def case_records(classified: DataFrame) -> DataFrame:
     c = _with_fields(classified.filter(F.col("role") == "case"))
     return c.select("uniform_resource_id", "uri", "ordinal", "project_name",
                     F.col("item_id").alias("test_case_id"),
-                    F.trim("title").alias("test_case_title"), *case_columns(F.col("_f")))
+                    F.trim("title").alias("test_case_title"), *case_columns("_f"))
 
 
 def _group_records(classified: DataFrame, role: str, kind: str) -> DataFrame:
     s = _with_fields(classified.filter(F.col("role") == role))
-    f = F.col("_f")
+    f = "_f"
     return s.select("uniform_resource_id", "ordinal", "depth", "project_name",
                     F.col("item_id").alias(f"{kind}_id"), F.trim("title").alias("title"),
                     field(f, "requirementid").alias("requirement_id"),
@@ -84,43 +93,37 @@ def project_sections(classified: DataFrame) -> DataFrame:
     p = _with_fields(classified.filter(F.col("role") == "project"))
     return p.select("uniform_resource_id", "uri", "ordinal", "depth",
                     F.trim("title").alias("project_name"), "item_id",
-                    field(F.col("_f"), "tenantid").alias("tenant_id"))
+                    field("_f", "tenantid").alias("tenant_id"))
 
 
 def case_overview(classified: DataFrame) -> DataFrame:
     c = classified.filter(F.col("role") == "case")
-    body = F.col("body")
     return c.select("uniform_resource_id", "file_basename", "ordinal", "depth", "item_id",
-                    F.trim("title").alias("title"), first_code(body).alias("code"),
-                    F.size(own_code_blocks(body)).alias("n_code_blocks"),
+                    F.trim("title").alias("title"), first_code("body").alias("code"),
+                    F.size(own_code_blocks("body")).alias("n_code_blocks"),
                     F.col("own_paragraphs").alias("n_paragraphs"))
 
 
-def _indexed(body: Column) -> Column:
-    return F.transform(body, lambda n, i: F.struct(i.alias("i"), n["paragraph"].alias("p"),
-                                                   n["list"].alias("l")))
-
+def _after_label_paragraph(body: str, label: str) -> str:
+    ix = f"transform({body}, (kn, ki) -> named_struct('i', ki, 'p', kn.paragraph))"
+    at = f"get(filter({ix}, ka -> ka.p = {X.lit(label)}), 0).i"
+    return f"get(filter({ix}, kx -> kx.i > {at} AND kx.p IS NOT NULL), 0).p"
 
-def _after_label_paragraph(body: Column, label: str) -> Column:
-    ix = _indexed(body)
-    at = F.get(F.filter(ix, lambda x: x["p"] == F.lit(label)), 0)["i"]
-    return F.get(F.filter(ix, lambda x: (x["i"] > at) & x["p"].isNotNull()), 0)["p"]
 
+def _after_label_list(body: str, label: str) -> str:
+    ix = f"transform({body}, (kn, ki) -> named_struct('i', ki, 'p', kn.paragraph, 'l', kn.list))"
+    at = f"get(filter({ix}, ka -> ka.p = {X.lit(label)}), 0).i"
+    lst = f"get(filter({ix}, kx -> kx.i > {at} AND kx.l IS NOT NULL), 0).l"
+    top = f"filter({X.list_item_rows(lst, MAX_LIST_LEVELS)}, kt -> kt.level = 1)"
+    return f"CASE WHEN {at} IS NOT NULL AND {lst} IS NOT NULL THEN transform({top}, kt -> kt.text) END"
 
-def _after_label_list(body: Column, label: str) -> Column:
-    ix = _indexed(body)
-    at = F.get(F.filter(ix, lambda x: x["p"] == F.lit(label)), 0)["i"]
-    lst = F.get(F.filter(ix, lambda x: (x["i"] > at) & x["l"].isNotNull()), 0)["l"]
-    top = F.filter(list_item_rows(lst), lambda it: it["level"] == 1)
-    return F.when(at.isNotNull() & lst.isNotNull(), F.transform(top, lambda it: it["text"]))
 
-
-def case_master_columns(body: Column) -> list[Column]:
+def case_master_columns(body: str = "body") -> list[Column]:
     return [
-        _after_label_paragraph(body, "**Description**").alias("description"),
-        _after_label_list(body, "**Preconditions**").alias("preconditions"),
-        _after_label_list(body, "**Steps**").alias("steps"),
-        _after_label_list(body, "**Expected Results**").alias("expected_results"),
+        F.expr(_after_label_paragraph(body, "**Description**")).alias("description"),
+        F.expr(_after_label_list(body, "**Preconditions**")).alias("preconditions"),
+        F.expr(_after_label_list(body, "**Steps**")).alias("steps"),
+        F.expr(_after_label_list(body, "**Expected Results**")).alias("expected_results"),
     ]
 
 
@@ -129,7 +132,7 @@ def case_master(classified: DataFrame) -> DataFrame:
     found by their bold labels rather than by body position."""
     c = classified.filter(F.col("role") == "case")
     return c.select("uniform_resource_id", "ordinal", F.col("item_id").alias("test_case_id"),
-                    *case_master_columns(F.col("body")))
+                    *case_master_columns("body"))
 
 
 def numbered_lines(items: Column) -> Column:
@@ -143,8 +146,8 @@ def case_details(classified: DataFrame, case_id: str | None = None,
     if case_id is not None:
         c = c.filter(F.col("item_id") == case_id)
     c = c.select("uniform_resource_id", "ordinal", F.col("item_id").alias("test_case_id"),
-                 field(F.col("_f"), "execution-type").alias("execution_type"),
-                 *case_master_columns(F.col("body")))
+                 field("_f", "execution-type").alias("execution_type"),
+                 *case_master_columns("body"))
     if execution_type is not None:
         c = c.filter(F.lower("execution_type") == execution_type.lower())
     return c.select("uniform_resource_id", "ordinal", "test_case_id", "execution_type", "description",
@@ -153,35 +156,37 @@ def case_details(classified: DataFrame, case_id: str | None = None,
                     numbered_lines(F.col("expected_results")).alias("expected_text"))
 
 
-def paragraphs_after_first_block(body: Column) -> Column:
+def _paragraphs_after_first_block(body: str) -> str:
+    ix = f"transform({body}, (gn, gi) -> named_struct('i', gi, 'p', gn.paragraph, 'c', gn.code_block IS NOT NULL))"
+    at = f"get(filter({ix}, ga -> ga.c), 0).i"
+    return (f"CASE WHEN {at} IS NOT NULL THEN "
+            f"transform(filter({ix}, gx -> gx.i > {at} AND gx.p IS NOT NULL), gx -> gx.p) END")
+
+
+def paragraphs_after_first_block(body: str = "body") -> Column:
     """Own paragraphs positioned after the first own code block (NULL without one)."""
-    ix = F.transform(body, lambda n, i: F.struct(i.alias("i"), n["paragraph"].alias("p"),
-                                                 n["code_block"].isNotNull().alias("c")))
-    at = F.get(F.filter(ix, lambda x: x["c"]), 0)["i"]
-    paras = F.transform(F.filter(ix, lambda x: (x["i"] > at) & x["p"].isNotNull()), lambda x: x["p"])
-    return F.when(at.isNotNull(), paras)
+    return F.expr(_paragraphs_after_first_block(body))
 
 
-def plan_body_paragraphs(body: Column) -> Column:
+def plan_body_paragraphs(body: str = "body") -> Column:
     """Paragraphs after the first own code block, up to the first starting with @id."""
-    paras = paragraphs_after_first_block(body)
-    ix = F.transform(paras, lambda p, i: F.struct(i.alias("i"), p.alias("p")))
-    stop = F.get(F.filter(ix, lambda x: x["p"].startswith("@id")), 0)["i"]
-    return F.transform(F.filter(ix, lambda x: stop.isNull() | (x["i"] < stop)), lambda x: x["p"])
+    paras = _paragraphs_after_first_block(body)
+    ix = f"transform({paras}, (hp, hi) -> named_struct('i', hi, 'p', hp))"
+    stop = f"get(filter({ix}, ha -> startswith(ha.p, '@id')), 0).i"
+    return F.expr(f"transform(filter({ix}, hx -> {stop} IS NULL OR hx.i < {stop}), hx -> hx.p)")
 
 
-def requirement_block(body: Column) -> Column:
-    """struct<i, fields> of the first own code block whose fields say role: requirement."""
-    ix = F.transform(body, lambda n, i: F.struct(i.alias("i"), block_fields(n["code_block"]["code"]).alias("f")))
-    return F.get(F.filter(ix, lambda x: F.exists(
-        F.coalesce(x["f"], F.array().cast("array<struct<line_no:int,key:string,value:string>>")),
-        lambda f: (f["key"] == "role") & (F.lower(f["value"]) == "requirement"))), 0)
+def requirement_block(body: str = "body") -> Column:
+    """struct<i, f> of the first own code block whose fields say role: requirement."""
+    ix = (f"transform({body}, (qn, qi) -> named_struct('i', qi, 'f', "
+          f"{X.block_fields('qn.code_block.code')}))")
+    return F.expr(f"get(filter({ix}, qx -> exists(coalesce(qx.f, {X.EMPTY_FIELDS}), "
+                  f"qf -> qf.key = 'role' AND lower(qf.value) = 'requirement')), 0)")
 
 
-def requirement_paragraph_list(body: Column) -> Column:
-    blk = requirement_block(body)
-    ix = F.transform(body, lambda n, i: F.struct(i.alias("i"), n["paragraph"].alias("p")))
-    return F.transform(F.filter(ix, lambda x: (x["i"] > blk["i"]) & x["p"].isNotNull()), lambda x: x["p"])
+def requirement_paragraph_list(body: str = "body", block: str = "_blk") -> Column:
+    ix = f"transform({body}, (rn, ri) -> named_struct('i', ri, 'p', rn.paragraph))"
+    return F.expr(f"transform(filter({ix}, rx -> rx.i > {block}.i AND rx.p IS NOT NULL), rx -> rx.p)")
 
 
 def _joined(paras: Column) -> Column:
@@ -189,24 +194,24 @@ def _joined(paras: Column) -> Column:
 
 
 def plan_requirements(classified: DataFrame) -> DataFrame:
-    p = classified.filter(F.col("role") == "plan").withColumn("_blk", requirement_block(F.col("body")))
+    p = classified.filter(F.col("role") == "plan").withColumn("_blk", requirement_block("body"))
     p = p.filter(F.col("_blk").isNotNull())
     return p.select("uniform_resource_id", "ordinal", F.col("item_id").alias("plan_id"),
                     F.trim("title").alias("plan_name"),
-                    field(F.col("_blk.f"), "requirementid").alias("requirement_id"),
-                    _joined(requirement_paragraph_list(F.col("body"))).alias("body"))
+                    field("_blk.f", "requirementid").alias("requirement_id"),
+                    _joined(requirement_paragraph_list("body")).alias("body"))
 
 
 def suite_bodies(classified: DataFrame) -> DataFrame:
     s = classified.filter(F.col("role") == "suite")
     return s.select("uniform_resource_id", "ordinal", F.col("item_id").alias("suite_id"),
-                    _joined(paragraphs_after_first_block(F.col("body"))).alias("body"))
+                    _joined(paragraphs_after_first_block("body")).alias("body"))
 
 
 def plan_bodies(classified: DataFrame) -> DataFrame:
     s = classified.filter(F.col("role") == "plan")
     return s.select("uniform_resource_id", "ordinal", F.col("item_id").alias("plan_id"),
-                    _joined(plan_body_paragraphs(F.col("body"))).alias("body"))
+                    _joined(plan_body_paragraphs("body")).alias("body"))
 
 
 def _numbered(df: DataFrame, keys: list[str], paras: Column) -> DataFrame:
@@ -216,12 +221,12 @@ def _numbered(df: DataFrame, keys: list[str], paras: Column) -> DataFrame:
 
 def requirement_paragraphs(classified: DataFrame, project: str, requirement: str) -> DataFrame:
     p = (classified.filter((F.col("role") == "plan") & (F.col("project_name") == project))
-         .withColumn("_blk", requirement_block(F.col("body")))
-         .filter(field(F.col("_blk.f"), "requirementid") == requirement))
+         .withColumn("_blk", requirement_block("body"))
+         .filter(field("_blk.f", "requirementid") == requirement))
     p = p.select("uniform_resource_id", F.col("ordinal").alias("plan_ordinal"),
-                 F.col("item_id").alias("plan_id"), "body")
+                 F.col("item_id").alias("plan_id"), "body", "_blk")
     return _numbered(p, ["uniform_resource_id", "plan_ordinal", "plan_id"],
-                     requirement_paragraph_list(F.col("body")))
+                     requirement_paragraph_list("body"))
 
 
 def suite_paragraphs(classified: DataFrame, project: str, suite_id: str) -> DataFrame:
@@ -229,14 +234,14 @@ def suite_paragraphs(classified: DataFrame, project: str, suite_id: str) -> Data
                           & (F.col("item_id") == suite_id))
     s = s.select("uniform_resource_id", F.col("ordinal").alias("suite_ordinal"), "body")
     return _numbered(s, ["uniform_resource_id", "suite_ordinal"],
-                     paragraphs_after_first_block(F.col("body")))
+                     paragraphs_after_first_block("body"))
 
 
 def plan_paragraphs(classified: DataFrame, project: str, plan_id: str) -> DataFrame:
     s = classified.filter((F.col("role") == "plan") & (F.col("project_name") == project)
                           & (F.col("item_id") == plan_id))
     s = s.select("uniform_resource_id", F.col("ordinal").alias("plan_ordinal"), "body")
-    return _numbered(s, ["uniform_resource_id", "plan_ordinal"], plan_body_paragraphs(F.col("body")))
+    return _numbered(s, ["uniform_resource_id", "plan_ordinal"], plan_body_paragraphs("body"))
 
 
 def _markers(classified: DataFrame, version_key: str) -> DataFrame:
@@ -297,18 +302,16 @@ def evidence_links(classified: DataFrame, known_paths: DataFrame) -> DataFrame:
     telling whether the target (without leading ../ or ./) is an ingested file
     or run result; external http(s) links get NULL. `known_paths` has one
     column `path`."""
-    from casebook.operators.sections import list_item_rows, own_lists
-
     e = classified.filter(F.col("role") == "evidence").select(
         "uniform_resource_id", "ordinal", F.col("item_id").alias("test_case_id"), "body")
-    items = F.flatten(F.transform(own_lists(F.col("body")), lambda l: list_item_rows(l["list"])))
-    links = F.flatten(F.transform(items, lambda it: F.arrays_zip(
-        F.regexp_extract_all(it["text"], F.lit(LINK_RE), 1).alias("label"),
-        F.regexp_extract_all(it["text"], F.lit(LINK_RE), 2).alias("target"))))
+    items = f"flatten(transform({X.own_lists('body')}, el -> {X.list_item_rows('el.list', MAX_LIST_LEVELS)}))"
+    link = X.lit(LINK_RE)
+    links = F.expr(f"flatten(transform({items}, et -> arrays_zip("
+                   f"regexp_extract_all(et.text, {link}, 1), regexp_extract_all(et.text, {link}, 2))))")
     x = e.select("uniform_resource_id", "ordinal", "test_case_id", F.posexplode(links).alias("i", "k"))
     x = x.select("uniform_resource_id", "ordinal", (F.col("i") + 1).cast("int").alias("pos"), "test_case_id",
-                 F.col("k.label").alias("label"), F.col("k.target").alias("target"),
-                 F.regexp_replace("k.target", r"^(\.\./|\./)+", "").alias("path"))
+                 F.col("k")["0"].alias("label"), F.col("k")["1"].alias("target"),
+                 F.regexp_replace(F.col("k")["1"], r"^(\.\./|\./)+", "").alias("path"))
     known = known_paths.select("path").distinct().withColumn("_hit", F.lit(True))
     j = x.join(known, "path", "left")
     external = F.lower("target").rlike("^https?://")

@@ -14,15 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casebook.functions.fields import block_fields
-from casebook.functions.tree import MAX_LIST_LEVELS, MAX_SECTION_LEVELS, parse_tree, section_array
+from casebook.functions.tree import MAX_LIST_LEVELS, MAX_SECTION_LEVELS, parse_tree
 
-#: `@key value` annotation at the start of a paragraph.
-ANNOTATION_RE = r"^\s*@([\p{L}\p{N}_]+)(?:\s+(\S+))?"
-#: A paragraph that is only a bold label, such as `**Steps**`.
-LABEL_RE = r"^\*\*(.+?)\*\*$"
-#: A checkbox at the start of a list item's paragraph.
-CHECKBOX_RE = r"^\s*\[([ xX])\]"
+from casebook.functions import sqlexpr as X
 
 ROLE_ENTRY = T.StructType([T.StructField("role", T.StringType()),
                            T.StructField("depth", T.IntegerType())])
@@ -59,34 +53,28 @@ def role_map(resource: DataFrame) -> DataFrame:
                     F.col("e.depth").alias("depth")))
 
 
-def _annotations(body: Column) -> Column:
+def _annotations(body: str = "body") -> Column:
     """array<struct<pos, key, value>> of `@key value` paragraphs directly in a body."""
-    marked = F.transform(body, lambda n, i: F.struct(
-        (i + 1).alias("pos"),
-        F.regexp_extract(n["paragraph"], ANNOTATION_RE, 1).alias("key"),
-        F.nullif(F.regexp_extract(n["paragraph"], ANNOTATION_RE, 2), F.lit("")).alias("value")))
-    return F.filter(marked, lambda a: F.coalesce(a["key"], F.lit("")) != "")
+    return F.expr(X.annotations(body))
 
 
-def item_id(body: Column) -> Column:
+def item_id(body: str = "body") -> Column:
     """Value of the first own `@id` annotation (NULL if none)."""
-    return F.get(F.filter(_annotations(body), lambda a: a["key"] == "id"), 0)["value"]
+    return F.expr(X.item_id(body))
 
 
-def own_code_blocks(body: Column) -> Column:
-    return F.transform(F.filter(body, lambda n: n["code_block"].isNotNull()),
-                       lambda n: n["code_block"])
+def own_code_blocks(body: str = "body") -> Column:
+    return F.expr(X.own_code_blocks(body))
 
 
-def first_code(body: Column) -> Column:
+def first_code(body: str = "body") -> Column:
     """Code of the section's first own code block (NULL if none)."""
-    return F.get(own_code_blocks(body), 0)["code"]
+    return F.expr(X.first_code(body))
 
 
-def first_fields(body: Column) -> Column:
+def first_fields(body: str = "body") -> Column:
     """block_fields of the first own code block (empty when there is none)."""
-    return F.coalesce(block_fields(first_code(body)),
-                      F.array().cast("array<struct<line_no:int,key:string,value:string>>"))
+    return F.expr(X.first_fields(body))
 
 
 def explode_sections(df: DataFrame, json_col: str = "cleaned_json",
@@ -98,29 +86,41 @@ def explode_sections(df: DataFrame, json_col: str = "cleaned_json",
     array<struct<role, depth>> column per document), also role (one row per
     matching role, NULL when none) and project_name (trimmed title of the
     lowest-depth, then first, project section)."""
-    secs = section_array(parse_tree(F.col(json_col), levels), levels)
-    d = pin(df, secs, "_secs").drop(json_col)
-    d = pin(d, F.transform("_secs", lambda x: x["path"]), "_paths")
-    d = d.withColumn("_secs", F.transform("_secs", lambda x, i: F.struct(
-        (i + 1).alias("ordinal"), x["path"].alias("path"), x["depth"].alias("depth"),
-        x["title"].alias("title"),
-        F.nullif(F.array_position(F.col("_paths"), F.slice(x["path"], 1, F.size(x["path"]) - 1)),
-                 F.lit(0)).cast("int").alias("parent_ordinal"),
-        x["body"].alias("body")))).drop("_paths")
-    if roles is not None:
-        d = pin(d, roles, "_roles")
-        projects = F.filter(d["_secs"], lambda s: F.exists(
-            F.col("_roles"), lambda r: (r["depth"] == s["depth"]) & (r["role"] == "project")))
-        first = F.array_min(F.transform(projects, lambda s: F.struct(
-            s["depth"].alias("d"), s["ordinal"].alias("o"), s["title"].alias("t"))))
-        d = d.withColumn("project_name", F.trim(first["t"]))
-    rows = d.select("*", F.inline("_secs")).drop("_secs")
-    rows = (rows.withColumn("own_paragraphs", F.size(F.filter("body", lambda n: n["paragraph"].isNotNull())))
-            .withColumn("item_id", item_id(F.col("body"))))
-    if roles is not None:
-        rows = (rows.withColumn("role", F.explode_outer(F.transform(
-            F.filter("_roles", lambda r: r["depth"] == F.col("depth")), lambda r: r["role"])))
-            .drop("_roles"))
+    # Each level of the tree is evaluated once and kept as a column (one
+    # generator step per level), so the expression stays linear in the levels.
+    keep = [F.col(c) for c in df.columns if c != json_col]
+    d = df.select(*keep, F.explode(F.array(parse_tree(F.col(json_col), levels))).alias("_t"))
+    d = d.select(*keep, F.explode(F.array(F.expr(X.first_level("_t")))).alias("_lv"))
+    d = d.select(*keep, F.expr(X.level_rows("_lv")).alias("_rows"),
+                 F.explode(F.array(F.expr(X.next_level("_lv")))).alias("_nx"))
+    for k in range(3, levels + 1):
+        d = d.select(*keep, F.concat("_rows", F.expr(X.level_rows("_nx"))).alias("_rows"),
+                     F.explode(F.array(F.expr(X.next_level("_nx")))).alias("_nx2")).withColumnRenamed("_nx2", "_nx")
+    d = d.select(*keep, F.explode(F.array(F.expr(X.by_path(f"concat(_rows, {X.level_rows('_nx')})")))).alias("_secs"))
+    d = d.select(*keep, "_secs", F.explode(F.array(F.expr("transform(_secs, sx -> sx.path)"))).alias("_paths"))
+    secs = F.expr(
+        "transform(_secs, (sx, si) -> named_struct('ordinal', si + 1, 'path', sx.path, 'depth', sx.depth, "
+        "'title', sx.title, 'parent_ordinal', CAST(nullif(array_position(_paths, "
+        "slice(sx.path, 1, size(sx.path) - 1)), 0) AS INT), 'body', sx.body))")
+    if roles is None:
+        d = d.select(*keep, secs.alias("_secs"))
+        extra = []
+    else:
+        d = d.select(*keep, secs.alias("_secs"), F.explode(F.array(roles)).alias("_roles"))
+        extra = [F.expr(
+            "trim(array_min(transform(filter(_secs, ps -> exists(_roles, pr -> pr.depth = ps.depth "
+            "AND pr.role = 'project')), ps -> named_struct('d', ps.depth, 'o', ps.ordinal, 't', ps.title))).t)")
+            .alias("project_name"), "_roles"]
+    rows = d.select(*keep, *extra, F.inline("_secs"))
+    base = [c for c in rows.columns if c != "_roles"]
+    if roles is None:
+        rows = rows.select(*base, F.expr("size(filter(body, pn -> pn.paragraph IS NOT NULL))").alias("own_paragraphs"),
+                           item_id("body").alias("item_id"))
+    else:
+        rows = rows.select(*base, F.expr("size(filter(body, pn -> pn.paragraph IS NOT NULL))").alias("own_paragraphs"),
+                           item_id("body").alias("item_id"),
+                           F.explode_outer(F.expr("transform(filter(_roles, rr -> rr.depth = depth), rr -> rr.role)"))
+                           .alias("role"))
     return rows
 
 
@@ -134,7 +134,7 @@ def tree_sections(clean: DataFrame, levels: int = MAX_SECTION_LEVELS) -> DataFra
 
 def annotations(sections: DataFrame) -> DataFrame:
     a = sections.select("uniform_resource_transform_id", "ordinal",
-                        F.explode(_annotations(F.col("body"))).alias("a"))
+                        F.explode(_annotations("body")).alias("a"))
     return a.select("uniform_resource_transform_id", "ordinal", F.col("a.pos").alias("pos"),
                     F.col("a.key").alias("key"), F.col("a.value").alias("value"))
 
@@ -143,7 +143,7 @@ def code_blocks(sections: DataFrame, keys: list[str] | None = None) -> DataFrame
     """Own code blocks of each section: block_no, lang (type), info (last value
     other than code and type) and code as stored."""
     keys = keys or ["uniform_resource_transform_id", "ordinal"]
-    b = sections.select(*keys, F.posexplode(own_code_blocks(F.col("body"))).alias("i", "cb"))
+    b = sections.select(*keys, F.posexplode(own_code_blocks("body")).alias("i", "cb"))
     info = F.try_element_at(F.filter(F.map_entries("cb"), lambda e: ~e["key"].isin("code", "type")),
                             F.lit(-1))["value"]
     return b.select(*keys, (F.col("i") + 1).cast("int").alias("block_no"),
@@ -159,65 +159,23 @@ def section_paragraphs(sections: DataFrame, keys: list[str] | None = None) -> Da
     return p.select(*keys, (F.col("i") + 1).cast("int").alias("para_no"), "text")
 
 
-def _list_type(level: int, levels: int) -> T.DataType:
-    if level > levels:
-        return T.StringType()
-    return T.ArrayType(T.StructType([T.StructField("item", T.ArrayType(T.StructType([
-        T.StructField("paragraph", T.StringType()),
-        T.StructField("list", _list_type(level + 1, levels))])))]))
-
-
-def list_item_rows(list_json: Column, levels: int = MAX_LIST_LEVELS) -> Column:
-    """Items of one list at every nesting level in preorder:
-    array<struct<pos, level, checked, text>>."""
-    lst = F.from_json(list_json, _list_type(1, levels))
-    level = F.transform(lst, lambda it, i: F.struct(
-        F.array(i).alias("path"), F.lit(1).alias("level"), it["item"].alias("nodes")))
-
-    def as_row(x: Column) -> Column:
-        para = F.get(F.filter(x["nodes"], lambda n: n["paragraph"].isNotNull()), 0)["paragraph"]
-        box = F.regexp_extract(para, CHECKBOX_RE, 1)
-        return F.struct(x["path"].alias("path"), x["level"].alias("level"),
-                        F.when(box == "", F.lit(None).cast("boolean"))
-                        .otherwise(F.lower(box) == "x").alias("checked"),
-                        F.regexp_replace(F.regexp_replace(para, CHECKBOX_RE, ""), r"^\s+|\s+$", "")
-                        .alias("text"))
-
-    parts = [F.transform(level, as_row)]
-    for k in range(2, levels + 1):
-        level = F.flatten(F.transform(level, lambda p: F.flatten(F.transform(
-            p["nodes"], lambda n, j: F.transform(
-                F.coalesce(n["list"], F.array()),
-                lambda it, i: F.struct(F.concat(p["path"], F.array(j, i)).alias("path"),
-                                       (p["level"] + 1).alias("level"),
-                                       it["item"].alias("nodes")))))))
-        parts.append(F.transform(level, as_row))
-    items = F.array_sort(F.concat(*parts), lambda a, b: F.when(a["path"] < b["path"], F.lit(-1))
-                         .when(a["path"] > b["path"], F.lit(1)).otherwise(F.lit(0)))
-    return F.transform(items, lambda x, i: F.struct((i + 1).alias("pos"), x["level"].alias("level"),
-                                                    x["checked"].alias("checked"),
-                                                    x["text"].alias("text")))
-
-
-def own_lists(body: Column) -> Column:
+def list_item_rows(list_json: str, levels: int = MAX_LIST_LEVELS) -> Column:
+    """Items of one list (SQL text of its raw JSON) at every nesting level in
+    preorder: array<struct<pos, level, checked, text>>."""
+    return F.expr(X.list_item_rows(list_json, levels))
+
+
+def own_lists(body: str = "body") -> Column:
     """Lists directly in a body with list_no and the nearest preceding label
     paragraph (`**X**` -> X): array<struct<list_no, label, list>>."""
-    indexed = F.transform(body, lambda n, i: F.struct(
-        i.alias("i"), n["list"].alias("list"),
-        F.nullif(F.regexp_extract(n["paragraph"], LABEL_RE, 1), F.lit("")).alias("label")))
-    lists = F.filter(indexed, lambda x: x["list"].isNotNull())
-    return F.transform(lists, lambda x, k: F.struct(
-        (k + 1).alias("list_no"),
-        F.try_element_at(F.transform(F.filter(indexed, lambda y: (y["i"] < x["i"]) & y["label"].isNotNull()),
-                                     lambda y: y["label"]), F.lit(-1)).alias("label"),
-        x["list"].alias("list")))
+    return F.expr(X.own_lists(body))
 
 
 def list_items(sections: DataFrame, keys: list[str] | None = None) -> DataFrame:
     keys = keys or ["uniform_resource_transform_id", "ordinal"]
-    ls = sections.select(*keys, F.explode(own_lists(F.col("body"))).alias("l"))
+    ls = sections.select(*keys, F.explode(own_lists("body")).alias("l"))
     it = ls.select(*keys, F.col("l.list_no").alias("list_no"), F.col("l.label").alias("label"),
-                   F.explode(list_item_rows(F.col("l.list"))).alias("it"))
+                   F.explode(list_item_rows("l.list")).alias("it"))
     return it.select(*keys, "list_no", F.col("it.pos").alias("pos"), "label",
                      F.col("it.level").alias("level"), F.col("it.checked").alias("checked"),
                      F.col("it.text").alias("text"))

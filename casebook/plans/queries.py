@@ -71,9 +71,10 @@ def list_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def block_fields(spark: SparkSession, root: str) -> DataFrame:
-    from casebook.functions.fields import block_fields as bf
+    from casebook.functions import sqlexpr as X
     b = code_blocks(spark, root)
-    x = b.select("uniform_resource_transform_id", "ordinal", "block_no", F.explode(bf(F.col("code"))).alias("f"))
+    x = b.select("uniform_resource_transform_id", "ordinal", "block_no",
+                 F.explode(F.expr(X.block_fields("code"))).alias("f"))
     return x.select("uniform_resource_transform_id", "ordinal", "block_no",
                     F.col("f.line_no").alias("line_no"), F.col("f.key").alias("key"),
                     F.col("f.value").alias("value"))
@@ -189,14 +190,13 @@ def requirement_paragraphs(spark: SparkSession, root: str, project: str | None =
                            requirement: str | None = None) -> DataFrame:
     cl = _c(spark, root).classified()
     p = _optional(cl.filter(F.col("role") == "plan"), "project_name", project)
-    p = p.withColumn("_blk", rec.requirement_block(F.col("body"))).filter(F.col("_blk").isNotNull())
-    from casebook.functions.fields import field
-    p = p.withColumn("_req", field(F.col("_blk.f"), "requirementid"))
+    p = p.withColumn("_blk", rec.requirement_block("body")).filter(F.col("_blk").isNotNull())
+    p = p.withColumn("_req", rec.field("_blk.f", "requirementid"))
     p = _optional(p, "_req", requirement)
     p = p.select("uniform_resource_id", F.col("ordinal").alias("plan_ordinal"), F.col("item_id").alias("plan_id"),
-                 "body")
+                 "body", "_blk")
     return rec._numbered(p, ["uniform_resource_id", "plan_ordinal", "plan_id"],
-                         rec.requirement_paragraph_list(F.col("body")))
+                         rec.requirement_paragraph_list("body"))
 
 
 def suite_paragraphs(spark: SparkSession, root: str, project: str | None = None,
@@ -205,7 +205,7 @@ def suite_paragraphs(spark: SparkSession, root: str, project: str | None = None,
     s = _optional(_optional(cl.filter(F.col("role") == "suite"), "project_name", project), "item_id", suite_id)
     s = s.select("uniform_resource_id", F.col("ordinal").alias("suite_ordinal"), "body")
     return rec._numbered(s, ["uniform_resource_id", "suite_ordinal"],
-                         rec.paragraphs_after_first_block(F.col("body")))
+                         rec.paragraphs_after_first_block("body"))
 
 
 def plan_paragraphs(spark: SparkSession, root: str, project: str | None = None,
@@ -213,7 +213,7 @@ def plan_paragraphs(spark: SparkSession, root: str, project: str | None = None,
     cl = _c(spark, root).classified()
     s = _optional(_optional(cl.filter(F.col("role") == "plan"), "project_name", project), "item_id", plan_id)
     s = s.select("uniform_resource_id", F.col("ordinal").alias("plan_ordinal"), "body")
-    return rec._numbered(s, ["uniform_resource_id", "plan_ordinal"], rec.plan_body_paragraphs(F.col("body")))
+    return rec._numbered(s, ["uniform_resource_id", "plan_ordinal"], rec.plan_body_paragraphs("body"))
 
 
 def suite_case_membership(spark: SparkSession, root: str) -> DataFrame:
