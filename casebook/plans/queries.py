@@ -516,3 +516,11 @@ def assignee_options(spark: SparkSession, root: str, project: str | None = None)
 
 def default_project(spark: SparkSession, root: str, requested: str | None = None) -> DataFrame:
     return met.default_project(project_options(spark, root), requested)
+
+
+# -- incremental forms -------------------------------------------------------
+def incremental_case_status(spark: SparkSession, root: str) -> DataFrame:
+    """Latest evidence per (uri, case) kept by a stream of versions (see
+    casebook.streaming.case_status)."""
+    from casebook.streaming.case_status import incremental_case_status as run
+    return run(spark, root)

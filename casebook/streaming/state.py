@@ -1,0 +1,66 @@
+"""A keyed state table kept current by micro-batches.
+
+Each micro-batch merges its rows into the table by key with an associative,
+commutative pick (`max_by` over an ordering struct), so the result does not
+depend on arrival order or batch sizes, and replaying a batch changes nothing.
+Every merge writes a complete new version of the table to
+`<path>/v=<batch_id>`; the newest complete version is the table. A batch that
+is replayed after a failure overwrites its own version with the same rows.
+
+On a cluster with a transactional table format, the same pick would be a MERGE
+into that table; here the versions are plain Parquet folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of complete versions under `path` (those with _SUCCESS)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+class KeyedState:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.order = order
+
+    def _version_path(self, batch_id: int) -> str:
+        return f"{self.path}/v={batch_id:012d}"
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        versions = [v for v in committed_versions(self.spark, self.path) if before is None or v < before]
+        if not versions:
+            return None
+        return self.spark.read.parquet(self._version_path(versions[-1]))
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per key: the row with the greatest ordering struct."""
+        cols = [c for c in rows.columns if c not in self.keys]
+        g = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_v"))
+        return g.select(*self.keys, *[F.col("_v")[c].alias(c) for c in cols])
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        prev = self.read(before=batch_id)
+        merged = rows if prev is None else prev.unionByName(rows.select(*prev.columns))
+        self.reduce(merged).write.mode("overwrite").parquet(self._version_path(batch_id))
