@@ -103,3 +103,51 @@ def ingestion_times(resource: DataFrame, transform: DataFrame, path: DataFrame)
          .join(transform.select("uniform_resource_id").distinct(), "uniform_resource_id", "left_semi")
          .join(path.select("uniform_resource_id"), "uniform_resource_id", "left_semi"))
     return v.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("n_versions"))
+
+
+#: Reference SQL (DuckDB, tables as views) for resource_documents.
+RESOURCE_DOCUMENTS_SQL = """
+SELECT r.uniform_resource_id, t.uniform_resource_transform_id, r.uri, p.file_basename, r.last_modified_at,
+       r.created_at AS ingested_at, t.content
+FROM uniform_resource r JOIN uniform_resource_transform t USING (uniform_resource_id)
+JOIN fs_path_entry p USING (uniform_resource_id)
+WHERE r.last_modified_at IS NOT NULL
+"""
+
+#: Reference SQL for version_history.
+VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT r.uri, r.uniform_resource_id, min(t.uniform_resource_transform_id) AS uniform_resource_transform_id,
+         r.last_modified_at, r.created_at AS ingested_at
+  FROM uniform_resource r JOIN uniform_resource_transform t USING (uniform_resource_id)
+  JOIN fs_path_entry p USING (uniform_resource_id)
+  GROUP BY r.uri, r.uniform_resource_id, r.last_modified_at, r.created_at)
+SELECT *, CAST(row_number() OVER (PARTITION BY uri ORDER BY last_modified_at DESC NULLS LAST,
+                                  uniform_resource_id DESC) AS INTEGER) AS rn,
+       CAST(count(*) OVER (PARTITION BY uri) AS INTEGER) AS n_versions
+FROM v
+"""
+
+#: Reference SQL for latest_snapshot.
+LATEST_SNAPSHOT_SQL = r"""
+WITH c AS (
+  SELECT r.uri, r.uniform_resource_id, min(t.uniform_resource_transform_id) AS uniform_resource_transform_id,
+         p.file_basename, r.last_modified_at, r.created_at AS ingested_at
+  FROM uniform_resource r JOIN uniform_resource_transform t USING (uniform_resource_id)
+  JOIN fs_path_entry p USING (uniform_resource_id)
+  WHERE r.last_modified_at IS NOT NULL
+  GROUP BY r.uri, r.uniform_resource_id, p.file_basename, r.last_modified_at, r.created_at
+  QUALIFY row_number() OVER (PARTITION BY r.uri ORDER BY r.last_modified_at DESC, r.uniform_resource_id DESC) = 1)
+SELECT c.*, replace(CASE WHEN length(t.content) >= 2 THEN t.content[2:length(t.content) - 1] ELSE '' END,
+                    '\x22', '"') AS cleaned_json
+FROM c JOIN uniform_resource_transform t USING (uniform_resource_transform_id)
+"""
+
+#: Reference SQL for ingestion_times.
+INGESTION_TIMES_SQL = """
+SELECT r.created_at AS ingested_at, count(*) AS n_versions
+FROM uniform_resource r
+WHERE r.uniform_resource_id IN (SELECT uniform_resource_id FROM uniform_resource_transform)
+  AND r.uniform_resource_id IN (SELECT uniform_resource_id FROM fs_path_entry)
+GROUP BY r.created_at
+"""

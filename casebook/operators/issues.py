@@ -121,3 +121,18 @@ def issue_fields(detail: DataFrame, project: str | None = None, testcase_id: str
     return x.select("id", "project_name", "testcase_id", F.col("r.field_no").alias("field_no"),
                     F.col("r.title").alias("title"), F.col("r.description").alias("description"),
                     F.col("r.link").alias("link"))
+
+
+#: Reference SQL (DuckDB, tables as views) for load_issue_detail.
+ISSUE_DETAIL_SQL = r"""
+SELECT number AS id, json_extract_string(assignee, '$.login') AS assignee,
+       json_extract_string("user", '$.login') AS owner,
+       CASE WHEN regexp_matches(body, '\*\*Test Case ID : \[(.*?)\]\*\*')
+            THEN regexp_extract(body, '\*\*Test Case ID : \[(.*?)\]\*\*', 1) END AS testcase_id,
+       title AS testcase_description,
+       CASE WHEN strpos(body, 'http') > 0
+            THEN regexp_extract(substr(body, strpos(body, 'http')), '^[^")]*', 0) END AS attachment_url,
+       html_url, author_association, created_at, lower(state) AS state, 'GIT' AS external_source,
+       nullif(regexp_extract(html_url, '/[^/]+/([^/]+)/issues/[^/]*$', 1), '') AS project_name
+FROM github_issues
+"""

@@ -130,3 +130,51 @@ def open_issues_summary(issues: DataFrame) -> DataFrame:
     o = issues.filter(F.col("state") == "open")
     return o.groupBy("repo_name").agg(F.count(F.lit(1)).alias("open_count"),
                                       F.max("created_at").alias("latest_created_at"))
+
+
+#: Reference SQL (DuckDB, tables as views) for open_issues_summary.
+OPEN_ISSUES_SUMMARY_SQL = """
+SELECT repo_name, count(*) AS open_count, max(created_at) AS latest_created_at
+FROM github_issue WHERE state = 'open' GROUP BY repo_name
+"""
+
+#: Reference SQL for apply_project_defaults with as_of 2026-01-01 00:00:00 UTC.
+PROJECT_DEFAULTS_SQL = """
+SELECT project_id, project_name, description, coalesce(status, 'active') AS status,
+       coalesce(created_at, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS created_at, owner
+FROM custom_project
+"""
+
+#: Reference SQL for constraint_violations.
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'github_issue' AS table_name, 'pk' AS rule, issue_id AS key_value, count(*) AS n_rows
+FROM github_issue GROUP BY issue_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'github_issue', 'unique', repo_name || '#' || CAST(issue_number AS VARCHAR), count(*)
+FROM github_issue GROUP BY repo_name, issue_number HAVING count(*) >= 2
+UNION ALL
+SELECT 'github_issue', 'not_null:' || c, issue_id, count(*) FROM (
+  SELECT issue_id, 'repo_name' AS c FROM github_issue WHERE repo_name IS NULL
+  UNION ALL SELECT issue_id, 'issue_number' FROM github_issue WHERE issue_number IS NULL
+  UNION ALL SELECT issue_id, 'title' FROM github_issue WHERE title IS NULL
+  UNION ALL SELECT issue_id, 'state' FROM github_issue WHERE state IS NULL) GROUP BY c, issue_id
+UNION ALL
+SELECT 'github_issue', 'check:state', issue_id, count(*)
+FROM github_issue WHERE state NOT IN ('open', 'closed') GROUP BY issue_id
+UNION ALL
+SELECT 'custom_project', 'pk', project_id, count(*) FROM custom_project GROUP BY project_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'custom_project', 'unique', project_name, count(*) FROM custom_project
+GROUP BY project_name HAVING count(*) >= 2
+UNION ALL
+SELECT 'custom_project', 'not_null:project_name', project_id, count(*) FROM custom_project
+WHERE project_name IS NULL GROUP BY project_id
+UNION ALL
+SELECT 'custom_project', 'check:status', project_id, count(*) FROM custom_project
+WHERE status NOT IN ('active', 'completed', 'archived') GROUP BY project_id
+UNION ALL
+SELECT 'custom_metric', 'pk', metric_id, count(*) FROM custom_metric GROUP BY metric_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'custom_metric', 'not_null:metric_name', metric_id, count(*) FROM custom_metric
+WHERE metric_name IS NULL GROUP BY metric_id
+"""

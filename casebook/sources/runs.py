@@ -75,3 +75,28 @@ def run_notes(resource: DataFrame) -> DataFrame:
         strict_date(F.get_json_object(fm, "$.run_date"), "yyyy-MM-dd").alias("run_date"),
         F.when(env.isNotNull(), F.trim(env)).alias("environment"),
         F.when(text.rlike(SUMMARY_RE), F.lower(F.trim(status))).alias("summary_status"))
+
+
+#: Reference SQL (DuckDB, tables as views) for ingest_run_results.
+RUN_RESULTS_SQL = r"""
+WITH r AS (SELECT * FROM run_result QUALIFY row_number() OVER (PARTITION BY uniform_resource_id) = 1)
+SELECT uniform_resource_id, uri, test_case_fii, regexp_extract(uri, '([^/]+)/[^/]+$', 1) AS cycle,
+       lower(trim(status)) AS status, start_time, end_time,
+       (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS duration_s,
+       CAST(nullif(regexp_extract(total_duration, '^\s*([0-9]+(\.[0-9]+)?)', 1), '') AS DOUBLE) AS declared_s,
+       CAST(coalesce(len(steps), 0) AS INTEGER) AS n_steps,
+       CAST(coalesce(len(list_filter(steps, lambda s: lower(trim(s.status)) = 'failed')), 0) AS INTEGER) AS failed_steps,
+       list_min(list_transform(list_filter(steps, lambda s: lower(trim(s.status)) = 'failed'), lambda s: s.step))
+         AS first_failed_step
+FROM r
+"""
+
+#: Reference SQL for run_steps.
+RUN_STEPS_SQL = r"""
+WITH r AS (SELECT * FROM run_result QUALIFY row_number() OVER (PARTITION BY uniform_resource_id) = 1),
+     s AS (SELECT uniform_resource_id, test_case_fii, unnest(steps) AS st FROM r)
+SELECT uniform_resource_id, test_case_fii, st.step AS step, st.stepname AS stepname,
+       lower(trim(st.status)) AS status, st.start_time AS start_time, st.end_time AS end_time,
+       (epoch_us(st.end_time) - epoch_us(st.start_time)) / 1e6 AS duration_s, st.error_message AS error_message
+FROM s
+"""
