@@ -248,3 +248,68 @@ class Corpus:
             out.append((key[0], key[1], c["title"], c["req"], c["project"], e.get("cycle"), e.get("status"),
                         e.get("severity"), e.get("assignee"), e.get("issue_id")))
         return out
+
+
+def classify_version(r, t, path_row):
+    tree = parse(t["content"])
+    if tree is None:
+        return []
+    secs = sections(tree)
+    roles = role_pairs(r["frontmatter"])
+    proj = [(s["depth"], s["ordinal"], s["title"]) for s in secs
+            if any(rl == "project" and d == s["depth"] for rl, d in roles)]
+    pname = min(proj)[2].strip(" ") if proj else None
+    rows = []
+    for s in secs:
+        for rl in ([rl for rl, d in roles if d == s["depth"]] or [None]):
+            rows.append(dict(s, role=rl, item_id=item_id(s["body"]), project_name=pname))
+    return rows
+
+
+def evidence_of(rows):
+    out = []
+    for s in rows:
+        if s["role"] != "evidence":
+            continue
+        f = block_fields(first_code(s["body"]))
+        st = field(f, "status")
+        out.append({"ordinal": s["ordinal"], "test_case_id": s["item_id"], "cycle": field(f, "cycle"),
+                    "cycle_date": strict_mdy(field(f, "cycle-date")), "severity": field(f, "severity"),
+                    "assignee": field(f, "assignee"),
+                    "status": (st.strip().lower() if st is not None else "") if has(f, "status") else None,
+                    "issue_id": field(f, "issue-id")})
+    return out
+
+
+def history(c: "Corpus"):
+    """Every version with a transform and a path row: (resource row, chosen transform)."""
+    out = []
+    for r in c.res:
+        ts = c.tr_by_res[r["uniform_resource_id"]]
+        if ts and r["uniform_resource_id"] in c.path:
+            out.append((r, min(ts, key=lambda t: t["uniform_resource_transform_id"])))
+    return out
+
+
+FIELDS = ["cycle", "cycle_date", "severity", "assignee", "status", "issue_id"]
+
+
+def version_states(c: "Corpus"):
+    """{(uri, case): [(order_key, version_id, ingested_at, state tuple)]}."""
+    states = defaultdict(list)
+    for r, t in history(c):
+        best = {}
+        for e in evidence_of(classify_version(r, t, c.path[r["uniform_resource_id"]])):
+            if e["test_case_id"] is None:
+                continue
+            rank = (e["cycle"] is not None, e["cycle"] or "", e["ordinal"])
+            if e["test_case_id"] not in best or rank > best[e["test_case_id"]][0]:
+                best[e["test_case_id"]] = (rank, e)
+        lm = r["last_modified_at"]
+        order = (r["created_at"], lm is not None, lm or r["created_at"], r["uniform_resource_id"])
+        for case, (_, e) in best.items():
+            states[(r["uri"], case)].append((order, r["uniform_resource_id"], r["created_at"],
+                                             tuple(e[k] for k in FIELDS)))
+    for v in states.values():
+        v.sort()
+    return states
