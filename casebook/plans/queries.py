@@ -524,3 +524,23 @@ def incremental_case_status(spark: SparkSession, root: str) -> DataFrame:
     casebook.streaming.case_status)."""
     from casebook.streaming.case_status import incremental_case_status as run
     return run(spark, root)
+
+
+def discover_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred heading roles of the newest version of every file (documents
+    with their own map are included and flagged, so the inference can be
+    checked against them)."""
+    from casebook.operators.discovery import discover_roles as infer
+    c = _c(spark, root)
+    first = c.transform.groupBy("uniform_resource_id").agg(
+        F.min("uniform_resource_transform_id").alias("uniform_resource_transform_id"))
+    v = c.resource.select("uniform_resource_id", "uri", "last_modified_at", "frontmatter").join(
+        first, "uniform_resource_id")
+    newest = v.groupBy("uri").agg(F.max_by(F.struct("uniform_resource_id", "uniform_resource_transform_id",
+                                                    "frontmatter"),
+                                           F.struct("last_modified_at", "uniform_resource_id")).alias("v"))
+    docs_ = docs.with_cleaned_json(newest.select("uri", "v.*"), c.transform)
+    s = sec.explode_sections(docs_.withColumn(
+        "has_declared_map", F.size(sec.role_entries(F.col("frontmatter"))) > 0).drop("frontmatter"))
+    return infer(s).select("uniform_resource_id", "uri", "ordinal", "depth", "title", "item_id", "role",
+                           "has_declared_map")
