@@ -544,3 +544,9 @@ def discover_roles(spark: SparkSession, root: str) -> DataFrame:
         "has_declared_map", F.size(sec.role_entries(F.col("frontmatter"))) > 0).drop("frontmatter"))
     return infer(s).select("uniform_resource_id", "uri", "ordinal", "depth", "title", "item_id", "role",
                            "has_declared_map")
+
+
+def markdown_to_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Node rows (sections, paragraphs, lists, code blocks) of every version's
+    raw Markdown; see casebook.sources.markdown.markdown_nodes."""
+    return md.markdown_nodes(read_table(spark, root, "uniform_resource"))

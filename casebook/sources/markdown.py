@@ -8,9 +8,10 @@ the job is narrow and scales with the number of files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.functions.sqlexpr import CHECKBOX_RE
 from casebook.operators.sections import pin
 
 #: Opening fence: three or more backticks or tildes at the start of a line.
@@ -106,3 +107,90 @@ def write_markdown_sections(sections: DataFrame, out: str) -> None:
     """Write section rows as a table partitioned by ingestion date."""
     (sections.withColumn("ingest_date", F.to_date("created_at"))
      .write.mode("overwrite").partitionBy("ingest_date").parquet(out))
+
+
+#: A list item line: indentation, bullet or number, text.
+ITEM_RE = r"^(\s*)(?:[-*+]|\d+[.)])\s+(.*)$"
+
+
+def markdown_nodes(resource: DataFrame) -> DataFrame:
+    """The node tree of every version's raw Markdown as rows.
+
+    One row per node: sections (headings), and in each section's own body, in
+    order, paragraphs (runs of text lines), lists (runs of item lines, items
+    with level from the indentation and checkbox state) and fenced code blocks
+    (language, info word, code). section_ordinal and parent_ordinal give the
+    tree; pos is the node's 1-based place among the section's own nodes.
+
+    Lines become rows (one shuffle of lines by document); fences are paired per
+    document first, and windows over a document's lines number sections and
+    nodes, so no document is handled outside Spark's partitioning."""
+    text = F.replace(F.col("content"), F.lit("\r\n"), F.lit("\n"))
+    d = pin(resource.select("uniform_resource_id", "uri", "content"), F.split(text, "\n", -1),
+            "_lines").drop("content")
+    first_close = F.get(F.filter(F.transform("_lines", lambda l, i: F.struct(i.alias("i"), l.alias("l"))),
+                                 lambda x: (x["i"] > 0) & (x["l"] == "---")), 0)["i"]
+    d = d.withColumn("_start", F.coalesce(F.when(F.get("_lines", 0) == "---", first_close) + 1, F.lit(0)))
+    d = pin(d, _fence_state(F.col("_lines"), F.col("_start")), "_fs")
+    kinds = F.expr(f"""transform(_lines, (ml, mi) -> named_struct('i', mi, 'line', ml, 'kind',
+        CASE WHEN mi < _start THEN 'front'
+             WHEN exists(_fs.spans, s -> s.o = mi) OR _fs.open = mi THEN 'fence_open'
+             WHEN exists(_fs.spans, s -> s.c = mi) THEN 'fence_close'
+             WHEN exists(_fs.spans, s -> mi > s.o AND mi < s.c) OR (_fs.open >= 0 AND mi > _fs.open) THEN 'code'
+             WHEN ml RLIKE {_sql_lit(HEADING_RE)} THEN 'heading'
+             WHEN trim(ml) = '' THEN 'blank'
+             WHEN ml RLIKE {_sql_lit(ITEM_RE)} THEN 'item'
+             ELSE 'text' END))""")
+    d = pin(d, kinds, "_k").drop("_lines", "_fs")
+    starts = F.expr("""transform(_k, (mk, mi) -> named_struct('i', mk.i, 'line', mk.line, 'kind', mk.kind,
+        'start', CASE WHEN mk.kind IN ('heading', 'fence_open') THEN 1
+                      WHEN mk.kind IN ('item', 'text') AND (mi = 0 OR _k[mi - 1].kind != mk.kind) THEN 1
+                      ELSE 0 END))""")
+    rows = d.select("uniform_resource_id", "uri", F.inline(starts))
+    rows = rows.filter(~F.col("kind").isin("front", "blank"))
+    w = Window.partitionBy("uniform_resource_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (rows.withColumn("section_ordinal", F.sum((F.col("kind") == "heading").cast("int")).over(w))
+            .withColumn("node_no", F.sum("start").over(w)))
+    nodes = rows.groupBy("uniform_resource_id", "uri", "section_ordinal", "node_no").agg(
+        F.min_by("kind", "i").alias("kind"), F.array_sort(F.collect_list(F.struct("i", "line"))).alias("ls"))
+    first = F.col("ls")[0]["line"]
+    body_lines = F.transform("ls", lambda x: x["line"])
+    info = F.trim(F.regexp_replace(first, r"^(`{3,}|~{3,})", ""))
+    code_lines = F.expr("slice(transform(ls, x -> x.line), 2, "
+                        "size(ls) - CASE WHEN ls[size(ls) - 1].line RLIKE '^(`{3,}|~{3,})[ \\t]*$' "
+                        "AND size(ls) > 1 THEN 2 ELSE 1 END)")
+    items = F.expr(f"""transform(ls, (x, k) -> named_struct('pos', k + 1,
+        'level', CAST(floor(length(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 1)) / 2) + 1 AS INT),
+        'checked', CASE WHEN regexp_extract(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 2), {_sql_lit(CHECKBOX_RE)}, 1) = ''
+                        THEN CAST(NULL AS BOOLEAN)
+                        ELSE lower(regexp_extract(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 2),
+                                                  {_sql_lit(CHECKBOX_RE)}, 1)) = 'x' END,
+        'text', trim(regexp_replace(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 2), {_sql_lit(CHECKBOX_RE)}, ''))))""")
+    kind = F.col("kind")
+    out = nodes.select(
+        "uniform_resource_id", "uri", "section_ordinal", "node_no",
+        F.when(kind == "heading", "section").when(kind == "fence_open", "code_block")
+        .when(kind == "item", "list").otherwise("paragraph").alias("kind"),
+        F.when(kind == "heading", F.length(F.regexp_extract(first, HEADING_RE, 1))).alias("depth"),
+        F.when(kind == "heading", F.regexp_extract(first, HEADING_RE, 2)).alias("title"),
+        F.when(kind == "text", F.array_join(body_lines, "\n")).alias("text"),
+        F.when(kind == "fence_open", F.nullif(F.regexp_extract(info, r"^(\S*)", 1), F.lit(""))).alias("lang"),
+        F.when(kind == "fence_open", F.trim(F.regexp_replace(info, r"^\S*", ""))).alias("info"),
+        F.when(kind == "fence_open", F.array_join(code_lines, "\n")).alias("code"),
+        F.when(kind == "item", items).alias("items"))
+    ws = Window.partitionBy("uniform_resource_id", "section_ordinal").orderBy("node_no")
+    out = out.withColumn("pos", F.when(F.col("kind") != "section", F.row_number().over(ws) - 1).cast("int"))
+    # Parent of a section: the nearest earlier section with a smaller depth.
+    secs = out.filter(F.col("kind") == "section").select("uniform_resource_id", "section_ordinal", "depth")
+    before = Window.partitionBy("uniform_resource_id").orderBy("section_ordinal").rowsBetween(
+        Window.unboundedPreceding, -1)
+    last = [F.max(F.when(F.col("depth") == k, F.col("section_ordinal"))).over(before) for k in range(1, 7)]
+    secs = secs.select("uniform_resource_id", "section_ordinal", F.greatest(
+        *[F.when(F.col("depth") > k, last[k - 1]) for k in range(1, 7)]).alias("parent_ordinal"))
+    return (out.join(secs, ["uniform_resource_id", "section_ordinal"], "left")
+            .withColumn("parent_ordinal", F.when(F.col("kind") == "section", F.col("parent_ordinal")))
+            .drop("node_no"))
+
+
+def _sql_lit(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
