@@ -69,9 +69,22 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+#: Tables whose rows carry whole documents; parsing them is the heavy work.
+DOCUMENT_TABLES = {"uniform_resource", "uniform_resource_transform", "tap_message"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one input table with its explicit schema.
+
+    Document tables are spread over at least the default parallelism when the
+    files give fewer scan splits (one small file is one split), so parsing uses
+    every core; a large table already has more splits and is read as is."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    if name in DOCUMENT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def table_exists(root: str, name: str) -> bool:
