@@ -178,3 +178,50 @@ UNION ALL
 SELECT 'custom_metric', 'not_null:metric_name', metric_id, count(*) FROM custom_metric
 WHERE metric_name IS NULL GROUP BY metric_id
 """
+
+
+#: Spelt-out unit names and the short form they are reported under.
+UNIT_ALIASES = {"milliseconds": "ms", "millisecond": "ms", "seconds": "s", "second": "s",
+                "minutes": "min", "minute": "min", "kilobytes": "kb", "kilobyte": "kb",
+                "percentage": "percent", "%": "percent"}
+
+
+def metric_rollup(metrics: DataFrame) -> DataFrame:
+    """Per metric, unit (lower-cased, spelt-out names shortened), project and
+    environment (from the tags JSON): number of recorded values, mean, min, max
+    and the newest dated value. Copies of a metric row count once; NULL and NaN values
+    are left out of the statistics."""
+    m = metrics.dropDuplicates(["metric_id"])
+    unit = F.lower(F.trim("metric_unit"))
+    unit = F.coalesce(F.element_at(F.create_map(*[x for kv in UNIT_ALIASES.items() for x in map(F.lit, kv)]),
+                                   unit), unit)
+    m = m.select("metric_name", unit.alias("unit"),
+                 F.get_json_object("tags", "$.project").alias("project"),
+                 F.get_json_object("tags", "$.env").alias("env"),
+                 F.when(~F.isnan("metric_value"), F.col("metric_value")).alias("v"), "recorded_at", "metric_id")
+    return m.groupBy("metric_name", "unit", "project", "env").agg(
+        F.count("v").alias("n_values"), F.avg("v").alias("mean_value"), F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
+        F.max_by("v", F.when(F.col("v").isNotNull() & F.col("recorded_at").isNotNull(),
+                             F.struct("recorded_at", "metric_id"))).alias("latest_value"))
+
+
+#: Reference SQL (DuckDB, tables as views) for metric_rollup.
+METRIC_ROLLUP_SQL = """
+WITH m AS (SELECT * FROM custom_metric QUALIFY row_number() OVER (PARTITION BY metric_id) = 1),
+u AS (
+  SELECT metric_name,
+         CASE lower(trim(metric_unit))
+           WHEN 'milliseconds' THEN 'ms' WHEN 'millisecond' THEN 'ms' WHEN 'seconds' THEN 's'
+           WHEN 'second' THEN 's' WHEN 'minutes' THEN 'min' WHEN 'minute' THEN 'min'
+           WHEN 'kilobytes' THEN 'kb' WHEN 'kilobyte' THEN 'kb' WHEN 'percentage' THEN 'percent'
+           WHEN '%' THEN 'percent' ELSE lower(trim(metric_unit)) END AS unit,
+         json_extract_string(tags, '$.project') AS project, json_extract_string(tags, '$.env') AS env,
+         CASE WHEN isnan(metric_value) THEN NULL ELSE metric_value END AS v, recorded_at, metric_id
+  FROM m)
+SELECT metric_name, unit, project, env, count(v) AS n_values, avg(v) AS mean_value, min(v) AS min_value,
+       max(v) AS max_value,
+       arg_max(v, struct_pack(r := recorded_at, i := metric_id))
+         FILTER (WHERE v IS NOT NULL AND recorded_at IS NOT NULL) AS latest_value
+FROM u GROUP BY metric_name, unit, project, env
+"""

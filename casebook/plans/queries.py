@@ -550,3 +550,8 @@ def markdown_to_tree(spark: SparkSession, root: str) -> DataFrame:
     """Node rows (sections, paragraphs, lists, code blocks) of every version's
     raw Markdown; see casebook.sources.markdown.markdown_nodes."""
     return md.markdown_nodes(read_table(spark, root, "uniform_resource"))
+
+
+def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded metrics per name, unit, project and environment."""
+    return trk.metric_rollup(read_table(spark, root, "custom_metric"))

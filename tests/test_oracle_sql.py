@@ -23,6 +23,7 @@ CASES = {
     "latest_snapshot": documents.LATEST_SNAPSHOT_SQL,
     "ingestion_times": documents.INGESTION_TIMES_SQL,
     "load_issue_detail": issues.ISSUE_DETAIL_SQL,
+    "metric_rollup": tracking.METRIC_ROLLUP_SQL,
 }
 
 
