@@ -43,6 +43,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return sc.getCheckpointDir()
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data (spark.checkpoint.dir)."""
     sc = spark.sparkContext
