@@ -12,6 +12,12 @@ from __future__ import annotations
 from casebook.functions.fields import GLUE_RE, VALUE_SPLIT_RE
 
 
+def let(value: str, var: str, body: str) -> str:
+    """Evaluate `value` once, bind it to `var` and evaluate `body` (a one-element
+    transform is the binding; without it SQL text repeats the computation)."""
+    return f"get(transform(array({value}), {var} -> {body}), 0)"
+
+
 def lit(s: str) -> str:
     """A Spark SQL string literal holding exactly `s`."""
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -126,24 +132,31 @@ def list_type_ddl(levels: int) -> str:
 
 def list_item_rows(list_json: str, levels: int) -> str:
     """Items of one list at every nesting level in preorder:
-    array<struct<pos, level, checked, text>>."""
-    lst = f"from_json({list_json}, {lit(list_type_ddl(levels))})"
-    lv = f"transform({lst}, (li, lk) -> named_struct('path', array(lk), 'level', 1, 'nodes', li.item))"
-    levels_sql = [lv]
-    for _ in range(2, levels + 1):
-        lv = (f"flatten(transform({lv}, lp -> flatten(transform(lp.nodes, (ln, lj) -> "
-              f"transform(coalesce(ln.list, array()), (li, lk) -> named_struct("
-              f"'path', concat(lp.path, array(lj, lk)), 'level', lp.level + 1, 'nodes', li.item))))))")
-        levels_sql.append(lv)
+    array<struct<pos, level, checked, text>>. The list JSON is parsed once and
+    every level is computed once from the level above it."""
     box = lit(CHECKBOX_RE)
-    with_para = [f"transform({x}, lx -> named_struct('path', lx.path, 'level', lx.level, "
-                 f"'para', get(filter(lx.nodes, lq -> lq.paragraph IS NOT NULL), 0).paragraph))"
-                 for x in levels_sql]
-    allrows = by_path(f"concat({', '.join(with_para)})") if len(with_para) > 1 else by_path(with_para[0])
-    return (f"transform({allrows}, (lx, lpos) -> named_struct('pos', lpos + 1, 'level', lx.level, "
-            f"'checked', CASE WHEN regexp_extract(lx.para, {box}, 1) = '' THEN CAST(NULL AS BOOLEAN) "
-            f"ELSE lower(regexp_extract(lx.para, {box}, 1)) = 'x' END, "
-            f"'text', regexp_replace(regexp_replace(lx.para, {box}, ''), {TRIM_WS}, '')))")
+
+    def rows(lv: str) -> str:
+        return (f"transform({lv}, lx -> named_struct('path', lx.path, 'level', lx.level, "
+                f"'para', get(filter(lx.nodes, lq -> lq.paragraph IS NOT NULL), 0).paragraph))")
+
+    def nxt(lv: str) -> str:
+        return (f"flatten(transform({lv}, lp -> flatten(transform(lp.nodes, (ln, lj) -> "
+                f"transform(coalesce(ln.list, array()), (li, lk) -> named_struct("
+                f"'path', concat(lp.path, array(lj, lk)), 'level', lp.level + 1, 'nodes', li.item))))))")
+
+    names = [f"lv{k}" for k in range(1, levels + 1)]
+    allrows = by_path(f"concat({', '.join(rows(n) for n in names)})" if levels > 1 else rows(names[0]))
+    final = (f"transform({allrows}, (lx, lpos) -> named_struct('pos', lpos + 1, 'level', lx.level, "
+             f"'checked', CASE WHEN regexp_extract(lx.para, {box}, 1) = '' THEN CAST(NULL AS BOOLEAN) "
+             f"ELSE lower(regexp_extract(lx.para, {box}, 1)) = 'x' END, "
+             f"'text', regexp_replace(regexp_replace(lx.para, {box}, ''), {TRIM_WS}, '')))")
+    body = final
+    for k in range(levels, 1, -1):
+        body = let(nxt(names[k - 2]), names[k - 1], body)
+    first = (f"transform(lroot, (li, lk) -> named_struct('path', array(lk), 'level', 1, 'nodes', li.item))")
+    body = let(first, names[0], body)
+    return let(f"from_json({list_json}, {lit(list_type_ddl(levels))})", "lroot", body)
 
 
 def own_lists(body: str) -> str:
@@ -152,7 +165,8 @@ def own_lists(body: str) -> str:
     lab = lit(LABEL_RE)
     indexed = (f"transform({body}, (on, oi) -> named_struct('i', oi, 'list', on.list, "
                f"'label', nullif(regexp_extract(on.paragraph, {lab}, 1), '')))")
-    return (f"transform(filter({indexed}, ox -> ox.list IS NOT NULL), (ox, ok) -> named_struct("
-            f"'list_no', ok + 1, "
-            f"'label', try_element_at(transform(filter({indexed}, oy -> oy.i < ox.i AND oy.label IS NOT NULL), "
-            f"oy -> oy.label), -1), 'list', ox.list))")
+    return let(indexed, "oix",
+               "transform(filter(oix, ox -> ox.list IS NOT NULL), (ox, ok) -> named_struct("
+               "'list_no', ok + 1, "
+               "'label', try_element_at(transform(filter(oix, oy -> oy.i < ox.i AND oy.label IS NOT NULL), "
+               "oy -> oy.label), -1), 'list', ox.list))")

@@ -106,16 +106,16 @@ def case_overview(classified: DataFrame) -> DataFrame:
 
 def _after_label_paragraph(body: str, label: str) -> str:
     ix = f"transform({body}, (kn, ki) -> named_struct('i', ki, 'p', kn.paragraph))"
-    at = f"get(filter({ix}, ka -> ka.p = {X.lit(label)}), 0).i"
-    return f"get(filter({ix}, kx -> kx.i > {at} AND kx.p IS NOT NULL), 0).p"
+    return X.let(ix, "kix", X.let(f"get(filter(kix, ka -> ka.p = {X.lit(label)}), 0).i", "kat",
+                                  "get(filter(kix, kx -> kx.i > kat AND kx.p IS NOT NULL), 0).p"))
 
 
 def _after_label_list(body: str, label: str) -> str:
     ix = f"transform({body}, (kn, ki) -> named_struct('i', ki, 'p', kn.paragraph, 'l', kn.list))"
-    at = f"get(filter({ix}, ka -> ka.p = {X.lit(label)}), 0).i"
-    lst = f"get(filter({ix}, kx -> kx.i > {at} AND kx.l IS NOT NULL), 0).l"
-    top = f"filter({X.list_item_rows(lst, MAX_LIST_LEVELS)}, kt -> kt.level = 1)"
-    return f"CASE WHEN {at} IS NOT NULL AND {lst} IS NOT NULL THEN transform({top}, kt -> kt.text) END"
+    top = f"filter({X.list_item_rows('kl', MAX_LIST_LEVELS)}, kt -> kt.level = 1)"
+    pick = X.let("get(filter(kix, kx -> kx.i > kat AND kx.l IS NOT NULL), 0).l", "kl",
+                 f"CASE WHEN kat IS NOT NULL AND kl IS NOT NULL THEN transform({top}, kt -> kt.text) END")
+    return X.let(ix, "kix", X.let(f"get(filter(kix, ka -> ka.p = {X.lit(label)}), 0).i", "kat", pick))
 
 
 def case_master_columns(body: str = "body") -> list[Column]:
