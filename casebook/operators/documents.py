@@ -48,14 +48,18 @@ def _first_transform(transform: DataFrame) -> DataFrame:
             .agg(F.min("uniform_resource_transform_id").alias("uniform_resource_transform_id")))
 
 
-def versions(resource: DataFrame, transform: DataFrame, path: DataFrame) -> DataFrame:
+def versions(resource: DataFrame, transform: DataFrame, path: DataFrame, ranked: bool = True) -> DataFrame:
     """Every version with a transform and a path row, ranked within its uri:
     rn 1 is the newest by last_modified_at (nulls last), then id. Carries the
-    front matter and file name for later steps."""
+    front matter and file name for later steps. With ranked=False, rn and
+    n_versions are NULL and no ranking job runs (for reports that do not show them)."""
     v = (resource.select("uniform_resource_id", "uri", "last_modified_at",
                          F.col("created_at").alias("ingested_at"), "frontmatter")
          .join(_first_transform(transform), "uniform_resource_id")
          .join(path.select("uniform_resource_id", "file_basename"), "uniform_resource_id"))
+    if not ranked:
+        return (v.withColumn("rn", F.lit(None).cast("int"))
+                .withColumn("n_versions", F.lit(None).cast("int")))
     return rank_within(v, ["uri"], [F.col("last_modified_at").desc_nulls_last(),
                                     F.col("uniform_resource_id").desc()],
                        name="rn", count_name="n_versions")

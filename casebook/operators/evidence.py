@@ -73,16 +73,24 @@ def decided_case_status(evidence: DataFrame) -> DataFrame:
                     "status", "assignee", "severity")
 
 
-def evidence_history(records_history: DataFrame, classified_history: DataFrame) -> DataFrame:
+def evidence_history(classified_history: DataFrame) -> DataFrame:
     """Every version's evidence with the title of the first case section of the
-    same version that carries the row's case id."""
-    titles = (classified_history.filter((F.col("role") == "case") & F.col("item_id").isNotNull())
-              .groupBy("uniform_resource_id", "item_id")
-              .agg(F.min_by(F.trim("title"), F.col("ordinal")).alias("test_case_title"))
-              .withColumnRenamed("item_id", "test_case_id"))
-    return (records_history.join(titles, ["uniform_resource_id", "test_case_id"], "left")
-            .select("uniform_resource_id", "uri", "ingested_at", "rn", "ordinal", "test_case_id",
-                    "test_case_title", "cycle", "cycle_date", "severity", "assignee", "status"))
+    same version that carries the row's case id. One pass over the classified
+    sections: the title comes from a window over (version, case id), which is
+    bounded by a document."""
+    from pyspark.sql import Window
+
+    from casebook.operators.records import evidence_columns, first_fields
+
+    rows = classified_history.filter(F.col("role").isin("case", "evidence"))
+    w = Window.partitionBy("uniform_resource_id", "item_id")
+    title = F.min(F.when((F.col("role") == "case") & F.col("item_id").isNotNull(),
+                         F.struct("ordinal", F.trim("title").alias("t")))).over(w)["t"]
+    rows = rows.withColumn("test_case_title", title).filter(F.col("role") == "evidence")
+    rows = rows.withColumn("_f", first_fields("body"))
+    return rows.select("uniform_resource_id", "uri", "ingested_at", "rn", "ordinal",
+                       F.col("item_id").alias("test_case_id"), "test_case_title",
+                       *evidence_columns("_f")).drop("issue_id")
 
 
 def version_states(records_history: DataFrame) -> DataFrame:

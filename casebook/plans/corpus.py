@@ -81,19 +81,18 @@ class Corpus:
         return ev.latest_evidence(self.evidence_records())
 
     # -- every version -----------------------------------------------------
-    def versions(self) -> DataFrame:
-        return docs.versions(self.resource, self.transform, self.path)
+    def versions(self, ranked: bool = True) -> DataFrame:
+        return docs.versions(self.resource, self.transform, self.path, ranked)
 
-    def history_docs(self) -> DataFrame:
-        """Every version (with rn) whose chosen transform holds valid JSON."""
-        v = docs.with_cleaned_json(self.versions(), self.transform)
-        return v
+    def history_docs(self, ranked: bool = True) -> DataFrame:
+        """Every version (with rn when ranked) and the cleaned JSON of its transform."""
+        return docs.with_cleaned_json(self.versions(ranked), self.transform)
 
-    def classified_history(self) -> DataFrame:
-        return sec.explode_sections(self.history_docs(), roles=sec.role_entries(F.col("frontmatter")))
+    def classified_history(self, ranked: bool = True) -> DataFrame:
+        return sec.explode_sections(self.history_docs(ranked), roles=sec.role_entries(F.col("frontmatter")))
 
-    def evidence_records_history(self) -> DataFrame:
-        return rec.evidence_records(self.classified_history(),
+    def evidence_records_history(self, ranked: bool = True) -> DataFrame:
+        return rec.evidence_records(self.classified_history(ranked),
                                     extra=("uniform_resource_transform_id", "rn", "last_modified_at"))
 
     def latest_ingestion(self) -> DataFrame:

@@ -265,23 +265,23 @@ def decided_case_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evidence_history(spark: SparkSession, root: str) -> DataFrame:
-    c = _c(spark, root)
-    return ev.evidence_history(c.evidence_records_history(), c.classified_history())
+    return ev.evidence_history(_c(spark, root).classified_history())
 
 
 def evidence_changes(spark: SparkSession, root: str) -> DataFrame:
     c = _c(spark, root)
-    return ev.evidence_changes(ev.version_states(c.evidence_records_history()), c.latest_ingestion())
+    return ev.evidence_changes(ev.version_states(c.evidence_records_history(ranked=False)),
+                               c.latest_ingestion())
 
 
 def evidence_as_of(spark: SparkSession, root: str) -> DataFrame:
     c = _c(spark, root)
     times = docs.ingestion_times(c.resource, c.transform, c.path)
-    return ev.evidence_as_of(ev.version_states(c.evidence_records_history()), times)
+    return ev.evidence_as_of(ev.version_states(c.evidence_records_history(ranked=False)), times)
 
 
 def project_history(spark: SparkSession, root: str) -> DataFrame:
-    h = _c(spark, root).classified_history().filter(F.col("role") == "project")
+    h = _c(spark, root).classified_history(ranked=False).filter(F.col("role") == "project")
     h = h.select("uri", F.trim("title").alias("project_name"), "uniform_resource_id", "ingested_at")
     return h.groupBy("uri", "project_name").agg(
         F.min("ingested_at").alias("first_seen"), F.max("ingested_at").alias("last_seen"),
@@ -415,7 +415,7 @@ def unassigned_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_history(spark: SparkSession, root: str, date_from: str = "2024-01-01",
                   date_to: str = "2025-12-31", project: str | None = None) -> DataFrame:
-    return met.cycle_history(_c(spark, root).evidence_records_history(), date_from, date_to, project)
+    return met.cycle_history(_c(spark, root).evidence_records_history(ranked=False), date_from, date_to, project)
 
 
 def assignee_productivity(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:

@@ -75,3 +75,20 @@ def test_evidence_as_of(spark, case):
     cols = ["as_of", "uri", "test_case_id", "uniform_resource_id", "ingested_at", "cycle", "cycle_date",
             "severity", "assignee", "status"]
     assert rows(q.evidence_as_of(spark, root), cols) == sorted(want, key=repr)
+
+
+def test_evidence_history_titles(spark, case):
+    root, bc = case
+    want = []
+    for r, t in brute.history(bc):
+        secs = brute.classify_version(r, t, None)
+        titles = {}
+        for s in sorted(secs, key=lambda s: s["ordinal"]):
+            if s["role"] == "case" and s["item_id"] is not None and s["item_id"] not in titles:
+                titles[s["item_id"]] = s["title"].strip(" ")
+        for e in brute.evidence_of(secs):
+            want.append((r["uniform_resource_id"], e["ordinal"], e["test_case_id"],
+                         titles.get(e["test_case_id"]) if e["test_case_id"] is not None else None,
+                         e["cycle"], e["status"]))
+    cols = ["uniform_resource_id", "ordinal", "test_case_id", "test_case_title", "cycle", "status"]
+    assert rows(q.evidence_history(spark, root), cols) == sorted(want, key=repr)
