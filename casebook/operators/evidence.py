@@ -30,8 +30,9 @@ def case_status(classified: DataFrame, records: DataFrame | None = None) -> Data
     in a single aggregation by (document, case id)."""
     from casebook.operators.records import case_columns, evidence_columns, first_fields
 
-    rows = (classified.filter(F.col("role").isin("case", "evidence") & F.col("item_id").isNotNull())
-            .withColumn("_f", first_fields("body")))
+    rows = classified.filter(F.col("role").isin("case", "evidence") & F.col("item_id").isNotNull())
+    if "_f" not in rows.columns:
+        rows = rows.withColumn("_f", first_fields("body"))
     is_case = F.col("role") == "case"
     is_ev = F.col("role") == "evidence"
     case = F.struct(F.trim("title").alias("test_case_title"), *case_columns("_f"))

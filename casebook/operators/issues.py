@@ -24,8 +24,8 @@ REPO_RE = r"/[^/]+/([^/]+)/issues/[^/]*$"
 def embedded_issues(sections: DataFrame) -> DataFrame:
     """Issue rows from own code blocks of any section whose fields say
     `role: issue`; distinct over all output columns."""
-    b = sections.select("uniform_resource_id", "uri", "project_name",
-                        F.explode(own_code_blocks("body")).alias("cb"))
+    codes = F.col("_codes") if "_codes" in sections.columns else own_code_blocks("body")
+    b = sections.select("uniform_resource_id", "uri", "project_name", F.explode(codes).alias("cb"))
     b = b.withColumn("_f", F.expr(X.block_fields("cb.code")))
     b = b.filter(F.expr("exists(_f, ff -> ff.key = 'role' AND lower(ff.value) = 'issue')"))
 

@@ -27,7 +27,9 @@ def has_field(fields: str, key: str) -> Column:
 
 
 def _with_fields(sections: DataFrame) -> DataFrame:
-    return sections.withColumn("_f", first_fields("body"))
+    """Sections with `_f`, the fields of their first own code block (kept when
+    the rows already carry them)."""
+    return sections if "_f" in sections.columns else sections.withColumn("_f", first_fields("body"))
 
 
 def evidence_columns(f: str = "_f") -> list[Column]:

@@ -226,10 +226,11 @@ def plan_case_membership(spark: SparkSession, root: str) -> DataFrame:
 
 def case_count(spark: SparkSession, root: str) -> DataFrame:
     c = _c(spark, root)
-    counted = rec.case_count(c.classified()).drop("uri", "project_name")
+    cl = c.classified_hub()
+    counted = rec.case_count(cl).drop("uri", "project_name")
     d = c.snapshot().select("uniform_resource_id", "uri")
     # Documents without sections keep a row with zero cases.
-    proj = c.classified().select("uniform_resource_id", "project_name").distinct()
+    proj = cl.select("uniform_resource_id", "project_name").distinct()
     j = d.join(counted, "uniform_resource_id", "left").join(proj, "uniform_resource_id", "left")
     return j.select("uniform_resource_id", "uri", "project_name", "strategies", "plans", "suites",
                     F.coalesce("n_cases", F.lit(0)).cast("long").alias("n_cases"))
@@ -295,7 +296,7 @@ def embedded_issues(spark: SparkSession, root: str) -> DataFrame:
 
 def open_issue_age(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE) -> DataFrame:
     c = _c(spark, root)
-    cl = c.classified()
+    cl = c.classified_hub()
     return iss.open_issue_age(iss.embedded_issues(cl), rec.case_records(cl), as_of)
 
 
@@ -424,14 +425,14 @@ def assignee_productivity(spark: SparkSession, root: str, project: str | None =
 
 def project_dashboard(spark: SparkSession, root: str) -> DataFrame:
     c = _c(spark, root)
-    cl = c.classified()
+    cl = c.classified_hub()
     return met.project_dashboard(ev.case_status(cl), iss.embedded_issues(cl), rec.suite_records(cl),
                                  rec.plan_records(cl))
 
 
 def suite_case_totals(spark: SparkSession, root: str, project: str | None = None,
                       uri: str | None = None) -> DataFrame:
-    cl = _c(spark, root).classified()
+    cl = _c(spark, root).classified_hub()
     if uri is not None:
         cl = cl.filter(F.col("uri") == uri)
     per_doc = (cl.filter(F.col("role") == "case").groupBy("uniform_resource_id")
@@ -440,13 +441,13 @@ def suite_case_totals(spark: SparkSession, root: str, project: str | None = None
 
 
 def plan_suite_totals(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
-    cl = _c(spark, root).classified()
+    cl = _c(spark, root).classified_hub()
     return met.plan_suite_totals(rec.plan_records(cl), rec.suite_records(cl), project)
 
 
 def requirement_evidence_matrix(spark: SparkSession, root: str) -> DataFrame:
     c = _c(spark, root)
-    cl = c.classified()
+    cl = c.classified_hub()
     return met.requirement_evidence_matrix(rec.case_records(cl), ev.latest_evidence(rec.evidence_records(cl)),
                                            read_table(spark, root, "run_result"))
 
@@ -459,7 +460,7 @@ def cases_by_status(spark: SparkSession, root: str, group: str = "all",
 
 def cases_by_cycle(spark: SparkSession, root: str, cycle: str | None = None,
                    status: str | None = None) -> DataFrame:
-    cl = _c(spark, root).classified()
+    cl = _c(spark, root).classified_hub()
     e = _optional(_optional(rec.evidence_records(cl), "cycle", cycle), "status", status)
     e = e.filter(F.col("test_case_id").isNotNull()).select(
         "uniform_resource_id", F.col("ordinal").alias("evidence_ordinal"), "test_case_id", "cycle",
@@ -489,7 +490,7 @@ def cases_by_assignee(spark: SparkSession, root: str, assignee: str | None = Non
 
 
 def cases_by_execution(spark: SparkSession, root: str, execution_type: str = "Automation") -> DataFrame:
-    cl = _c(spark, root).classified()
+    cl = _c(spark, root).classified_hub()
     cs = rec.case_records(cl).filter(F.lower("execution_type") == execution_type.lower())
     st = ev.case_status(cl).select(F.col("uniform_resource_id").alias("status_uniform_resource_id"),
                                    "test_case_id", "project_name", "test_case_status")

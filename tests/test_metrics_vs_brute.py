@@ -141,3 +141,72 @@ def test_options(spark, hub):
     ass = sorted({r["latest_assignee"] for r in status if r["latest_assignee"] is not None}, key=str.encode)
     got = q.assignee_options(spark, root).orderBy("sort_no").collect()
     assert [(r["value"], r["sort_no"]) for r in got] == [("ALL", 0)] + [(a, i + 1) for i, a in enumerate(ass)]
+
+
+def test_dashboard_and_totals(spark, hub):
+    root, status, ev, cases = hub
+    issues = [r.asDict() for r in q.embedded_issues(spark, root).collect()]
+    suites = [r.asDict() for r in q.suite_records(spark, root).collect()]
+    plans = [r.asDict() for r in q.plan_records(spark, root).collect()]
+    g = defaultdict(list)
+    for r in status:
+        g[r["project_name"]].append(r)
+    want = []
+    for p, rs in g.items():
+        st = [r["test_case_status"] for r in rs]
+        ids = {r["test_case_id"] for r in rs}
+        bad = {r["test_case_id"] for r in rs if r["test_case_status"] in ("failed", "reopen")}
+        f = rnd(100.0 * len(bad) / len(ids)) if ids else 0.0
+        want.append((p, len(rs), sum(s in ("passed", "pending") for s in st), st.count("failed"),
+                     sum(s in ("pending", "") for s in st), sum(r["latest_assignee"] is None for r in rs), f,
+                     100.0 - f, sum(i["project_name"] == p and i["status"] == "open" for i in issues),
+                     sum(i["project_name"] == p and i["status"] == "closed" for i in issues),
+                     sum(s["project_name"] == p for s in suites), sum(x["project_name"] == p for x in plans)))
+    cols = ["project_name", "total_cases", "passed_cases", "failed_cases", "todo_cases", "unassigned_cases",
+            "failure_rate", "pass_rate", "open_defects", "closed_defects", "suites", "plans"]
+    close(rows(q.project_dashboard(spark, root), cols), sorted(want, key=repr))
+    n_suites = defaultdict(int)
+    for s in suites:
+        n_suites[s["uniform_resource_id"]] += 1
+    want = [(p["uniform_resource_id"], p["ordinal"], n_suites[p["uniform_resource_id"]]) for p in plans]
+    assert rows(q.plan_suite_totals(spark, root), ["uniform_resource_id", "ordinal", "n_suites"]) == \
+        sorted(want, key=repr)
+    mem = [r.asDict() for r in q.suite_case_membership(spark, root).collect()]
+    per_doc = defaultdict(int)
+    for c in cases:
+        per_doc[c["uniform_resource_id"]] += 1
+    want = [(s["uniform_resource_id"], s["ordinal"], per_doc[s["uniform_resource_id"]],
+             sum(m["uniform_resource_id"] == s["uniform_resource_id"] and m["suite_ordinal"] == s["ordinal"]
+                 for m in mem)) for s in suites]
+    assert rows(q.suite_case_totals(spark, root), ["uniform_resource_id", "ordinal", "doc_cases",
+                                                   "suite_cases"]) == sorted(want, key=repr)
+
+
+def test_cases_by_cycle_and_matrix(spark, hub):
+    root, status, ev, cases = hub
+    want = [(e["uniform_resource_id"], e["ordinal"], c["ordinal"], e["test_case_id"]) for e in ev for c in cases
+            if e["test_case_id"] is not None and c["uniform_resource_id"] == e["uniform_resource_id"]
+            and c["test_case_id"] == e["test_case_id"]]
+    assert rows(q.cases_by_cycle(spark, root), ["uniform_resource_id", "evidence_ordinal", "case_ordinal",
+                                                "test_case_id"]) == sorted(want, key=repr)
+    latest = {(r["uniform_resource_id"], r["test_case_id"]): r.asDict()
+              for r in q.latest_evidence(spark, root).collect()}
+    runs = {}
+    for r in spark.read.parquet(os.path.join(root, "run_result.parquet")).collect():
+        runs[r["uniform_resource_id"]] = r
+    want = []
+    for c in cases:
+        if c["test_case_id"] is None:
+            continue
+        e = latest.get((c["uniform_resource_id"], c["test_case_id"]))
+        cyc = e["cycle"] if e else None
+        rs = [r for r in runs.values() if e and r["test_case_fii"] == c["test_case_id"]
+              and r["uri"].split("/")[-2] == cyc]
+        last = max(rs, key=lambda r: (r["start_time"], r["uniform_resource_id"])) if rs else None
+        ls = last["status"].strip().lower() if last else None
+        es = e["status"] if e else None
+        want.append((c["uniform_resource_id"], c["ordinal"], e is not None, cyc, es, len(rs), ls,
+                     None if es is None or ls is None else es == ls))
+    cols = ["uniform_resource_id", "ordinal", "has_evidence", "latest_cycle", "evidence_status", "n_runs",
+            "last_run_status", "status_agrees"]
+    assert rows(q.requirement_evidence_matrix(spark, root), cols) == sorted(want, key=repr)
