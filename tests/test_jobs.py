@@ -62,3 +62,20 @@ def test_markdown_sections_match_parser_trees(spark, root):
     md = q.ingest_markdown_plans(spark, root).select("uniform_resource_id", "ordinal", "depth", "title")
     with_tree = md.join(trees.select("uniform_resource_id").distinct(), "uniform_resource_id", "left_semi")
     assert rows(with_tree) == rows(trees)
+
+
+def test_issue_detail_table_and_defaults(spark, root):
+    from casebook.operators import tracking as trk
+    from casebook.sources.tables import read_table
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    detail = jobs.write_issue_detail(spark, root, out)
+    assert detail.count() == spark.read.parquet(os.path.join(root, "github_issues.parquet")).count()
+    as_of = "2026-01-01 00:00:00"
+    issues = trk.apply_issue_defaults(read_table(spark, root, "github_issue"), as_of)
+    assert issues.filter("created_at IS NULL OR updated_at IS NULL").count() == 0
+    metrics = trk.apply_metric_defaults(read_table(spark, root, "custom_metric"), as_of)
+    assert metrics.filter("recorded_at IS NULL").count() == 0
+    raw = read_table(spark, root, "custom_metric")
+    assert metrics.count() == raw.count()
+    filled = metrics.filter(F.col("recorded_at") == F.to_timestamp(F.lit(as_of))).count()
+    assert filled >= raw.filter("recorded_at IS NULL").count()
