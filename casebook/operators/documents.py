@@ -91,7 +91,9 @@ def with_cleaned_json(meta: DataFrame, transform: DataFrame) -> DataFrame:
     """Attach the cleaned JSON of the chosen transform to version metadata."""
     t = transform.select("uniform_resource_transform_id", cleaned_json(F.col("content"))
                          .alias("cleaned_json"))
-    return meta.join(t, "uniform_resource_transform_id")
+    # Documents are never broadcast: a shuffle join keeps the content side
+    # spread over many tasks for the parse that follows.
+    return meta.join(t.hint("merge"), "uniform_resource_transform_id")
 
 
 def latest_snapshot(resource: DataFrame, transform: DataFrame, path: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ def build_session(master: str | None = None, app: str = "casebook",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Parsing JSON and Markdown costs CPU per byte; let small compressed
+        # shuffle partitions stay separate tasks instead of merging to 1 MB.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
