@@ -179,3 +179,20 @@ def list_items(sections: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return it.select(*keys, "list_no", F.col("it.pos").alias("pos"), "label",
                      F.col("it.level").alias("level"), F.col("it.checked").alias("checked"),
                      F.col("it.text").alias("text"))
+
+
+#: Reference SQL (DuckDB, tables as views) for role_map.
+ROLE_MAP_SQL = r"""
+WITH f AS (
+  SELECT uniform_resource_id,
+         CASE WHEN json_valid(frontmatter) AND json_type(frontmatter) = 'OBJECT'
+                   AND json_type(frontmatter, '$."doc-classify"') = 'ARRAY'
+              THEN CAST(json_extract(frontmatter, '$."doc-classify"') AS JSON[]) END AS arr
+  FROM uniform_resource),
+e AS (SELECT uniform_resource_id, unnest(arr) AS x FROM f WHERE arr IS NOT NULL)
+SELECT DISTINCT uniform_resource_id, x ->> 'role' AS role,
+       CAST(regexp_extract(x ->> 'select', 'depth="(\d+)"', 1) AS INTEGER) AS depth
+FROM e
+WHERE json_type(x) = 'OBJECT' AND json_type(x, '$.role') = 'VARCHAR'
+  AND regexp_matches(coalesce(x ->> 'select', ''), 'depth="\d+"')
+"""

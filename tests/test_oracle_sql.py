@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from casebook.operators import documents, issues, tracking
+from casebook.operators import documents, issues, sections, tracking
 from casebook.plans import queries as q
 from casebook.sources import runs
 
@@ -24,6 +24,7 @@ CASES = {
     "ingestion_times": documents.INGESTION_TIMES_SQL,
     "load_issue_detail": issues.ISSUE_DETAIL_SQL,
     "metric_rollup": tracking.METRIC_ROLLUP_SQL,
+    "role_map": sections.ROLE_MAP_SQL,
 }
 
 
