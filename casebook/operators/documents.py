@@ -111,7 +111,7 @@ def ingestion_times(resource: DataFrame, transform: DataFrame, path: DataFrame)
     return v.groupBy("ingested_at").agg(F.count(F.lit(1)).alias("n_versions"))
 
 
-#: Reference SQL (DuckDB, tables as views) for resource_documents.
+#: The same result in plain SQL (DuckDB, tables as views): resource_documents.
 RESOURCE_DOCUMENTS_SQL = """
 SELECT r.uniform_resource_id, t.uniform_resource_transform_id, r.uri, p.file_basename, r.last_modified_at,
        r.created_at AS ingested_at, t.content
@@ -120,7 +120,7 @@ JOIN fs_path_entry p USING (uniform_resource_id)
 WHERE r.last_modified_at IS NOT NULL
 """
 
-#: Reference SQL for version_history.
+#: The same result in plain SQL (DuckDB): version_history.
 VERSION_HISTORY_SQL = """
 WITH v AS (
   SELECT r.uri, r.uniform_resource_id, min(t.uniform_resource_transform_id) AS uniform_resource_transform_id,
@@ -134,7 +134,7 @@ SELECT *, CAST(row_number() OVER (PARTITION BY uri ORDER BY last_modified_at DES
 FROM v
 """
 
-#: Reference SQL for latest_snapshot.
+#: The same result in plain SQL (DuckDB): latest_snapshot.
 LATEST_SNAPSHOT_SQL = r"""
 WITH c AS (
   SELECT r.uri, r.uniform_resource_id, min(t.uniform_resource_transform_id) AS uniform_resource_transform_id,
@@ -149,7 +149,7 @@ SELECT c.*, replace(CASE WHEN length(t.content) >= 2 THEN t.content[2:length(t.c
 FROM c JOIN uniform_resource_transform t USING (uniform_resource_transform_id)
 """
 
-#: Reference SQL for ingestion_times.
+#: The same result in plain SQL (DuckDB): ingestion_times.
 INGESTION_TIMES_SQL = """
 SELECT r.created_at AS ingested_at, count(*) AS n_versions
 FROM uniform_resource r

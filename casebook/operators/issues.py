@@ -123,7 +123,7 @@ def issue_fields(detail: DataFrame, project: str | None = None, testcase_id: str
                     F.col("r.link").alias("link"))
 
 
-#: Reference SQL (DuckDB, tables as views) for load_issue_detail.
+#: The same result in plain SQL (DuckDB, tables as views): load_issue_detail.
 ISSUE_DETAIL_SQL = r"""
 SELECT number AS id, json_extract_string(assignee, '$.login') AS assignee,
        json_extract_string("user", '$.login') AS owner,

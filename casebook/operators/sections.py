@@ -181,7 +181,7 @@ def list_items(sections: DataFrame, keys: list[str] | None = None) -> DataFrame:
                      F.col("it.text").alias("text"))
 
 
-#: Reference SQL (DuckDB, tables as views) for role_map.
+#: The same result in plain SQL (DuckDB, tables as views): role_map.
 ROLE_MAP_SQL = r"""
 WITH f AS (
   SELECT uniform_resource_id,

@@ -132,20 +132,20 @@ def open_issues_summary(issues: DataFrame) -> DataFrame:
                                       F.max("created_at").alias("latest_created_at"))
 
 
-#: Reference SQL (DuckDB, tables as views) for open_issues_summary.
+#: The same result in plain SQL (DuckDB, tables as views): open_issues_summary.
 OPEN_ISSUES_SUMMARY_SQL = """
 SELECT repo_name, count(*) AS open_count, max(created_at) AS latest_created_at
 FROM github_issue WHERE state = 'open' GROUP BY repo_name
 """
 
-#: Reference SQL for apply_project_defaults with as_of 2026-01-01 00:00:00 UTC.
+#: The same result in plain SQL (DuckDB): apply_project_defaults with as_of 2026-01-01 00:00:00 UTC.
 PROJECT_DEFAULTS_SQL = """
 SELECT project_id, project_name, description, coalesce(status, 'active') AS status,
        coalesce(created_at, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS created_at, owner
 FROM custom_project
 """
 
-#: Reference SQL for constraint_violations.
+#: The same result in plain SQL (DuckDB): constraint_violations.
 CONSTRAINT_VIOLATIONS_SQL = """
 SELECT 'github_issue' AS table_name, 'pk' AS rule, issue_id AS key_value, count(*) AS n_rows
 FROM github_issue GROUP BY issue_id HAVING count(*) >= 2
@@ -206,7 +206,7 @@ def metric_rollup(metrics: DataFrame) -> DataFrame:
                              F.struct("recorded_at", "metric_id"))).alias("latest_value"))
 
 
-#: Reference SQL (DuckDB, tables as views) for metric_rollup.
+#: The same result in plain SQL (DuckDB, tables as views): metric_rollup.
 METRIC_ROLLUP_SQL = """
 WITH m AS (SELECT * FROM custom_metric QUALIFY row_number() OVER (PARTITION BY metric_id) = 1),
 u AS (

@@ -77,7 +77,7 @@ def run_notes(resource: DataFrame) -> DataFrame:
         F.when(text.rlike(SUMMARY_RE), F.lower(F.trim(status))).alias("summary_status"))
 
 
-#: Reference SQL (DuckDB, tables as views) for ingest_run_results.
+#: The same result in plain SQL (DuckDB, tables as views): ingest_run_results.
 RUN_RESULTS_SQL = r"""
 WITH r AS (SELECT * FROM run_result QUALIFY row_number() OVER (PARTITION BY uniform_resource_id) = 1)
 SELECT uniform_resource_id, uri, test_case_fii, regexp_extract(uri, '([^/]+)/[^/]+$', 1) AS cycle,
@@ -91,7 +91,7 @@ SELECT uniform_resource_id, uri, test_case_fii, regexp_extract(uri, '([^/]+)/[^/
 FROM r
 """
 
-#: Reference SQL for run_steps.
+#: The same result in plain SQL (DuckDB): run_steps.
 RUN_STEPS_SQL = r"""
 WITH r AS (SELECT * FROM run_result QUALIFY row_number() OVER (PARTITION BY uniform_resource_id) = 1),
      s AS (SELECT uniform_resource_id, test_case_fii, unnest(steps) AS st FROM r)

@@ -20,6 +20,7 @@ def fields_of(spark, code):
 
 
 def test_block_fields_edges(spark):
+    # made-up metadata blocks for the test, with glued, misspelt and empty keys
     codes = [
         "  cycle: 1.1\n  cycle-date: 07-01-2025\n  severity: Low\n  assignee: Fentor\n  status: passed",
         "cycle: 1.10 CYCLE_DATE: 06-28-2025 assignee: A B   status: ",   # glued on one line

@@ -1,5 +1,5 @@
 """Queries whose result plain SQL can state, compared with DuckDB running the
-reference SQL kept beside each query over the same Parquet tables."""
+the plain-SQL statement of the same result kept beside each query, over the same Parquet tables."""
 
 import datetime as dt
 import glob
@@ -50,7 +50,7 @@ def duck(root, sql):
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, sub, name):
+def test_query_matches_plain_sql(spark, data_dir, sub, name):
     root = os.path.join(data_dir, sub)
     cols, want = duck(root, CASES[name])
     df = getattr(q, name)(spark, root)
