@@ -46,18 +46,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return sc.getCheckpointDir()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+                or _is_local(spark))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for durable intermediate data (spark.checkpoint.dir)."""
+    """The shared folder for durable intermediate data (spark.checkpoint.dir).
+
+    On a cluster the setting is required. A local session (one machine, as in
+    tests) without it gets a fresh scratch folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            if not _is_local(spark):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            import tempfile
+            configured = tempfile.mkdtemp(prefix="casebook-checkpoints-")
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return current
