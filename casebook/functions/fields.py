@@ -1,10 +1,10 @@
-"""Column expressions that read `key: value` metadata blocks and typed values.
+"""Key vocabularies and patterns of `key: value` metadata blocks, and typed values.
 
-One extractor serves every block kind (case HFM blocks, evidence META blocks,
-issue blocks, plan and suite blocks): keys are compared after normalisation
-(trimmed, lower-cased, `_` and spaces turned into `-`), a missing key is NULL
-(never text of a neighbouring key), and lines that were glued together are
-split again before every known key.
+One extractor (casebook.functions.sqlexpr.block_fields) serves every block kind
+(case HFM blocks, evidence META blocks, issue blocks, plan and suite blocks):
+keys are compared after normalisation (trimmed, lower-cased, `_` and spaces
+turned into `-`), a missing key is NULL (never text of a neighbouring key), and
+lines that were glued together are split again before every known key.
 """
 
 from __future__ import annotations
@@ -44,57 +44,6 @@ VALUE_SPLIT_RE = "(?i)[ \\t]+(?=" + _alternation(KNOWN_KEYS) + "[ \\t]*:)"
 GLUE_RE = "(?i)(?<=\\S)[ \\t]+(?=" + _alternation(GLUED_KEYS) + ":)"
 
 
-def norm_key(raw: Column) -> Column:
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    return F.regexp_replace(F.lower(trimmed), "[_ ]", "-")
-
-
-def clean_value(raw: Column) -> Column:
-    return F.nullif(F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", ""), F.lit(""))
-
-
-def _after_colon(s: Column) -> Column:
-    return F.substring(s, F.instr(s, ":") + 1, 2147483647)
-
-
-def block_fields(code: Column) -> Column:
-    """array<struct<line_no int, key string, value string>> for one code block.
-
-    Code is split into lines at LF (CR dropped). A line with a colon gives
-    key = normalised text before the first colon and value = the rest trimmed of
-    blanks (empty -> NULL). A value ends at white space followed by a known key
-    and a colon; the remainder counts as the next line. line_no counts the
-    resulting lines from 1; lines without a colon count but give no field."""
-    lines = F.split(F.replace(code, F.lit("\r"), F.lit("")), "\n", -1)
-
-    def line_fields(line: Column) -> Column:
-        rest = _after_colon(line)
-        parts = F.split(rest, VALUE_SPLIT_RE, -1)
-        first = F.struct(norm_key(F.substring_index(line, ":", 1)).alias("key"),
-                         clean_value(parts[0]).alias("value"))
-        others = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
-                             lambda p: F.struct(norm_key(F.substring_index(p, ":", 1)).alias("key"),
-                                                clean_value(_after_colon(p)).alias("value")))
-        return F.when(F.instr(line, ":") > 0, F.concat(F.array(first), others)).otherwise(
-            F.array(F.struct(F.lit(None).cast("string").alias("key"),
-                             F.lit(None).cast("string").alias("value"))))
-
-    flat = F.flatten(F.transform(lines, line_fields))
-    numbered = F.transform(flat, lambda f, i: F.struct((i + 1).alias("line_no"),
-                                                        f["key"].alias("key"),
-                                                        f["value"].alias("value")))
-    return F.filter(numbered, lambda f: f["key"].isNotNull())
-
-
-def field(fields: Column, key: str) -> Column:
-    """Value of the first row with normalised key `key` (NULL if absent)."""
-    return F.get(F.filter(fields, lambda f: f["key"] == F.lit(key)), 0)["value"]
-
-
-def has_field(fields: Column, key: str) -> Column:
-    return F.exists(fields, lambda f: f["key"] == F.lit(key))
-
-
 def delimit_glued(code: Column) -> Column:
     """Put a line break before each known key that follows other text on a line."""
     return F.regexp_replace(code, GLUE_RE, "\n")

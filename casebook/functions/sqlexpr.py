@@ -37,8 +37,13 @@ def clean_value(v: str) -> str:
 
 
 def block_fields(code: str) -> str:
-    """array<struct<line_no, key, value>> of one metadata block (see
-    casebook.functions.fields.block_fields for the rules)."""
+    """array<struct<line_no, key, value>> of one metadata block.
+
+    Code is split into lines at LF (CR dropped). A line with a colon gives
+    key = normalised text before the first colon and value = the rest trimmed of
+    blanks (empty -> NULL). A value ends at white space followed by a known key
+    and a colon; the remainder counts as the next line. line_no counts the
+    resulting lines from 1; lines without a colon count but give no field."""
     split_re = lit(VALUE_SPLIT_RE)
     lines = f"split(replace({code}, '\\r', ''), '\\n', -1)"
     parted = (f"transform({lines}, bl -> named_struct('l', bl, 'c', instr(bl, ':'), "

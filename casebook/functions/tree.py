@@ -10,9 +10,10 @@ A stored tree is a JSON array of nodes::
 Child sections sit in their parent's body. Markdown headings have depths 1 to 6
 and a child heading is deeper than its parent, so a tree holds at most six
 levels of sections; the whole tree is parsed once with `from_json` against a
-nested schema of that many levels, and flattened with higher-order array
-functions inside a single projection. No shuffle, no Python: a document is the
-unit of work and stays in one row until the final explode.
+nested schema of that many levels and flattened with higher-order array
+functions (casebook.functions.sqlexpr, used by casebook.operators.sections).
+No shuffle, no Python: a document is the unit of work and stays in one row
+until the final explode.
 """
 
 from __future__ import annotations
@@ -55,15 +56,6 @@ def tree_schema(levels: int = MAX_SECTION_LEVELS) -> T.ArrayType:
     return T.ArrayType(_node_type(1, levels))
 
 
-#: Own body node as kept on every section row.
-BODY_NODE = T.StructType([
-    T.StructField("is_section", T.BooleanType()),
-    T.StructField("paragraph", T.StringType()),
-    T.StructField("list", T.StringType()),
-    T.StructField("code_block", _CODE),
-])
-
-
 def cleaned_json(content: Column) -> Column:
     """Unwrap stored parser output: drop the wrapping character at each end and
     turn every `\\x22` escape back into a double quote. Line breaks stay (they
@@ -81,57 +73,3 @@ def parse_tree(text: Column, levels: int = MAX_SECTION_LEVELS) -> Column:
     """Parse cleaned JSON into the nested node schema (an object root becomes a
     one-element array)."""
     return F.from_json(text, tree_schema(levels))
-
-
-def _own_body(body: Column) -> Column:
-    return F.transform(body, lambda n: F.struct(
-        (n["section"].isNotNull()).alias("is_section"),
-        n["paragraph"].alias("paragraph"),
-        n["list"].alias("list"),
-        n["code_block"].alias("code_block"),
-    ))
-
-
-def _section_row(x: Column) -> Column:
-    sec = x["s"]
-    return F.struct(x["path"].alias("path"), sec["depth"].alias("depth"), sec["title"].alias("title"),
-                    _own_body(sec["body"]).alias("body"))
-
-
-def first_level(tree: Column) -> Column:
-    """Sections directly in the root array, with their paths."""
-    return F.filter(
-        F.transform(tree, lambda n, i: F.struct(F.array(i).alias("path"), n["section"].alias("s"))),
-        lambda x: x["s"].isNotNull())
-
-
-def next_level(level: Column) -> Column:
-    """Sections directly in the bodies of the sections of `level`."""
-    return F.filter(
-        F.flatten(F.transform(level, lambda p: F.transform(
-            p["s"]["body"],
-            lambda n, i: F.struct(F.concat(p["path"], F.array(i)).alias("path"),
-                                  n["section"].alias("s"))))),
-        lambda x: x["s"].isNotNull())
-
-
-def level_rows(level: Column) -> Column:
-    """Section rows (path, depth, title, own body) of one level."""
-    return F.transform(level, _section_row)
-
-
-def by_path(rows: Column) -> Column:
-    """Sort section rows into document order (lexicographic path order)."""
-    return F.array_sort(rows, lambda a, b: F.when(a["path"] < b["path"], F.lit(-1))
-                        .when(a["path"] > b["path"], F.lit(1)).otherwise(F.lit(0)))
-
-
-def section_array(tree: Column, levels: int = MAX_SECTION_LEVELS) -> Column:
-    """All sections of a parsed tree as one array in document order (single
-    expression; `explode_sections` evaluates the levels step by step instead)."""
-    level = first_level(tree)
-    parts = [level_rows(level)]
-    for _ in range(2, levels + 1):
-        level = next_level(level)
-        parts.append(level_rows(level))
-    return by_path(F.concat(*parts) if len(parts) > 1 else parts[0])
