@@ -148,16 +148,15 @@ def evidence_as_of(states: DataFrame, times: DataFrame) -> DataFrame:
         F.max_by(F.struct("uniform_resource_id", *EVIDENCE_FIELDS),
                  F.struct("last_modified_at", "uniform_resource_id")).alias("s"))
     t = rank_within(times.select("ingested_at").distinct().withColumn("_g", F.lit(0)),
-                    ["_g"], [F.col("ingested_at").asc()], name="t").drop("_g")
-    total = t.agg(F.max("t").alias("n_t"))
+                    ["_g"], [F.col("ingested_at").asc()], name="t", count_name="n_t").drop("_g")
     pt = per_time.join(t, "ingested_at")
     pt = rank_within(pt, ["uri", "test_case_id"], [F.col("t").asc()], name="k")
     nxt = pt.select("uri", "test_case_id", (F.col("k") - 1).alias("k"), F.col("t").alias("t_next"))
-    spans = (pt.join(nxt, ["uri", "test_case_id", "k"], "left").crossJoin(F.broadcast(total))
+    spans = (pt.join(nxt, ["uri", "test_case_id", "k"], "left")
              .withColumn("t_end", F.coalesce(F.col("t_next") - 1, F.col("n_t"))))
     grid = spans.select("uri", "test_case_id", "ingested_at", "s",
                         F.explode(F.sequence("t", "t_end")).alias("t"))
-    out = grid.join(t.withColumnRenamed("ingested_at", "as_of"), "t")
+    out = grid.join(t.select("t", F.col("ingested_at").alias("as_of")), "t")
     return out.select("as_of", "uri", "test_case_id",
                       F.col("s.uniform_resource_id").alias("uniform_resource_id"), "ingested_at",
                       *[F.col("s")[c].alias(c) for c in EVIDENCE_FIELDS])

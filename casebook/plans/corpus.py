@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casebook.operators import documents as docs
 from casebook.operators import evidence as ev
@@ -51,22 +52,18 @@ class Corpus:
         meta = docs.snapshot_versions(self.resource, self.transform, self.path)
         return docs.with_cleaned_json(meta, self.transform)
 
-    def classified(self, role_pairs: DataFrame | None = None) -> DataFrame:
+    def classified(self, role_pairs: list[tuple[int, str]] | None = None) -> DataFrame:
         """Classified sections of current documents (one row per section and
-        matching role). With `role_pairs` (depth, role rows), that map replaces
-        every document's own front matter."""
+        matching role). With `role_pairs` ((depth, role) pairs), that map
+        replaces every document's own front matter."""
         snap = self.snapshot()
         if role_pairs is None:
             roles = sec.role_entries(F.col("frontmatter"))
         else:
-            pairs = role_pairs.select(F.struct(F.col("role").cast("string").alias("role"),
-                                               F.col("depth").cast("int").alias("depth")).alias("p"))
-            # The supplied map is a handful of (depth, role) pairs: one tiny row.
-            agg = pairs.agg(F.array_distinct(F.collect_list("p")).alias("_map"))
-            snap = snap.crossJoin(F.broadcast(agg))
-            roles = F.col("_map")
-        out = sec.explode_sections(snap, roles=roles)
-        return out.drop("_map") if role_pairs is not None else out
+            pairs = sorted(set(role_pairs))
+            roles = F.array(*[F.struct(F.lit(r).cast("string").alias("role"), F.lit(d).cast("int").alias("depth"))
+                              for d, r in pairs]) if pairs else F.array().cast(T.ArrayType(sec.ROLE_ENTRY))
+        return sec.explode_sections(snap, roles=roles)
 
     def classified_hub(self) -> DataFrame:
         """Classified sections materialised once (in the shared checkpoint

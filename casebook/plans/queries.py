@@ -126,8 +126,7 @@ def role_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_roles(spark: SparkSession, root: str, role_map_pairs: list[tuple[int, str]] | None = None) -> DataFrame:
-    pairs = spark.createDataFrame(role_map_pairs or DEFAULT_ROLE_MAP, "depth int, role string")
-    return _c(spark, root).classified(role_pairs=pairs).select(
+    return _c(spark, root).classified(role_pairs=role_map_pairs or DEFAULT_ROLE_MAP).select(
         "uniform_resource_id", "ordinal", "depth", "title", "role", "item_id")
 
 
