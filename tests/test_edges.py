@@ -101,3 +101,27 @@ def test_paging_is_stable_and_counts_all(spark):
     assert [r["row_no"] for r in page] == list(range(101, 126))
     assert {r["total_rows"] for r in page} == {500}
     assert paged(df, ["test_case_id", "uniform_resource_id"], 10, 500).count() == 0
+
+
+def test_markdown_edges(spark):
+    from casebook.sources import markdown as md
+    # made-up plan files for the test: front matter, CRLF, headings inside
+    # longer and nested fences, trailing spaces, and a fence that never closes
+    doc1 = "\r\n".join([
+        "---", "doc-classify: []", "# not a heading (front matter)", "---",
+        "# Project ", "", "````markdown", "```yaml", "# inside four backticks", "```", "````",
+        "## Case", "text", "", "~~~", "# inside tildes", "~~~~", "### Evidence  ", "- [x] done", ""])
+    doc2 = "\n".join(["# Only", "```bash", "# never closed", "## still code"])
+    df = spark.createDataFrame([("r1", "u1", doc1), ("r2", "u2", doc2)],
+                               "uniform_resource_id string, uri string, content string") \
+        .withColumn("created_at", F.current_timestamp())
+    got = [tuple(r) for r in md.markdown_sections(df).orderBy("uniform_resource_id", "ordinal").select(
+        "uniform_resource_id", "ordinal", "depth", "title", "own_text").collect()]
+    assert got == [
+        ("r1", 1, 1, "Project ", "````markdown\n```yaml\n# inside four backticks\n```\n````"),
+        ("r1", 2, 2, "Case", "text\n\n~~~\n# inside tildes\n~~~~"),
+        ("r1", 3, 3, "Evidence  ", "- [x] done"),
+        ("r2", 1, 1, "Only", "```bash\n# never closed\n## still code"),
+    ]
+    unclosed = [tuple(r) for r in md.unclosed_fences(df).select("uniform_resource_id", "fence_line").collect()]
+    assert unclosed == [("r2", 2)]
