@@ -242,7 +242,7 @@ def evidence_nesting_violations(spark: SparkSession, root: str) -> DataFrame:
 def evidence_links(spark: SparkSession, root: str) -> DataFrame:
     c = _c(spark, root)
     known = c.resource.select(F.col("uri").alias("path"))
-    if table_exists(root, "run_result"):
+    if table_exists(spark, root, "run_result"):
         known = known.unionByName(read_table(spark, root, "run_result").select(F.col("uri").alias("path")))
     return rec.evidence_links(c.classified(), known)
 
@@ -313,7 +313,7 @@ def defect_listing(spark: SparkSession, root: str, project: str | None = None,
 
 
 def _github_issues(spark: SparkSession, root: str) -> DataFrame:
-    if table_exists(root, "github_issues"):
+    if table_exists(spark, root, "github_issues"):
         return read_table(spark, root, "github_issues")
     return empty_table(spark, "github_issues")
 

@@ -87,8 +87,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def table_exists(root: str, name: str) -> bool:
-    return os.path.exists(table_path(root, name))
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether table `name` exists below `root` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

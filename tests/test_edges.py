@@ -125,3 +125,13 @@ def test_markdown_edges(spark):
     ]
     unclosed = [tuple(r) for r in md.unclosed_fences(df).select("uniform_resource_id", "fence_line").collect()]
     assert unclosed == [("r2", 2)]
+
+
+def test_issue_detail_is_empty_only_without_source(spark, data_dir):
+    import os
+    import tempfile
+    from casebook.plans import queries as q
+    empty_root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    none = q.load_issue_detail(spark, empty_root)
+    assert none.count() == 0 and "testcase_id" in none.columns
+    assert q.load_issue_detail(spark, os.path.join(data_dir, "sf0.01")).count() > 0
