@@ -90,6 +90,10 @@ def test_rank_within_spreads_a_hot_key(spark):
         for n, (t, i) in enumerate(sorted(vs, reverse=True), 1):
             want[(k, i)] = (n, len(vs))
     assert got == want
+    # the range partitioning the numbering runs on spreads the hot key over tasks
+    spread = (df.repartitionByRange(8, F.col("k"), F.col("t").desc(), F.col("id").desc())
+              .filter(F.col("k") == "hot").select(F.spark_partition_id().alias("p")).distinct().count())
+    assert spread > 1
 
 
 def test_paging_is_stable_and_counts_all(spark):
