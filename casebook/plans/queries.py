@@ -35,19 +35,23 @@ def _c(spark: SparkSession, root: str) -> Corpus:
 
 # -- sources and documents ------------------------------------------------
 def resource_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ingested versions joined to their parser output and file name (known modification time only)."""
     c = _c(spark, root)
     return docs.resource_documents(c.resource, c.transform, c.path)
 
 
 def clean_content(spark: SparkSession, root: str) -> DataFrame:
+    """Parser output unwrapped to JSON text, with validity and the number of section objects."""
     return docs.clean_content(_c(spark, root).transform)
 
 
 def role_map(spark: SparkSession, root: str) -> DataFrame:
+    """Heading-depth to role pairs declared in each version's front matter."""
     return sec.role_map(_c(spark, root).resource)
 
 
 def tree_sections(spark: SparkSession, root: str) -> DataFrame:
+    """One row per section of every valid parser tree, in document order, with parent links."""
     return sec.tree_sections(docs.clean_content(_c(spark, root).transform))
 
 
@@ -59,18 +63,22 @@ def _all_sections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def annotations(spark: SparkSession, root: str) -> DataFrame:
+    """`@key value` annotations in each section's own paragraphs."""
     return sec.annotations(_all_sections(spark, root))
 
 
 def code_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Fenced code blocks of each section's own body with language and info word."""
     return sec.code_blocks(_all_sections(spark, root))
 
 
 def list_items(spark: SparkSession, root: str) -> DataFrame:
+    """Checklist items of each section's own lists with label, nesting level and checkbox state."""
     return sec.list_items(_all_sections(spark, root))
 
 
 def block_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every `key: value` line of every code block, keys normalised, glued lines split."""
     from casebook.functions import sqlexpr as X
     b = code_blocks(spark, root)
     x = b.select("uniform_resource_transform_id", "ordinal", "block_no",
@@ -81,6 +89,7 @@ def block_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delimit_glued_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata blocks of current documents whose glued lines need line breaks, with the repair."""
     from casebook.functions.fields import delimit_glued
     c = _c(spark, root)
     s = sec.explode_sections(c.snapshot())
@@ -91,36 +100,43 @@ def delimit_glued_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every ingested version of every file with its rank (1 = newest) and version count."""
     c = _c(spark, root)
     return docs.version_history(c.resource, c.transform, c.path)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every file with the cleaned JSON of its parser output."""
     c = _c(spark, root)
     return docs.latest_snapshot(c.resource, c.transform, c.path)
 
 
 def ingestion_times(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ingestion times with the number of versions ingested at each."""
     c = _c(spark, root)
     return docs.ingestion_times(c.resource, c.transform, c.path)
 
 
 def section_history(spark: SparkSession, root: str) -> DataFrame:
+    """Section rows of every ingested version with the version's rank."""
     s = sec.explode_sections(_c(spark, root).history_docs())
     return s.select("uniform_resource_id", "uri", "rn", "ingested_at", "ordinal", "depth", "title")
 
 
 def section_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered own paragraphs of every section of current documents."""
     return sec.section_paragraphs(sec.explode_sections(_c(spark, root).snapshot()))
 
 
 # -- classification and records ------------------------------------------
 def classified_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Sections of current documents with their roles, @id and document project."""
     return _c(spark, root).classified().select(
         "uniform_resource_id", "uri", "ordinal", "depth", "title", "role", "item_id", "project_name")
 
 
 def role_history(spark: SparkSession, root: str) -> DataFrame:
+    """Classified sections of every ingested version with the version's rank."""
     return _c(spark, root).classified_history().select(
         "uniform_resource_id", "uri", "rn", "ingested_at", "ordinal", "depth", "title", "role", "item_id")
 
@@ -131,53 +147,65 @@ def remap_roles(spark: SparkSession, root: str, role_map_pairs: list[tuple[int,
 
 
 def project_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Project sections of current documents with id and tenant."""
     return rec.project_sections(_c(spark, root).classified())
 
 
 def evidence_records(spark: SparkSession, root: str) -> DataFrame:
+    """One typed evidence record per evidence section of current documents."""
     return _c(spark, root).evidence_records()
 
 
 def evidence_records_history(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence records of every ingested version with rank and ingestion time."""
     return _c(spark, root).evidence_records_history().select(
         "uniform_resource_id", "uniform_resource_transform_id", "uri", "rn", "ingested_at", "ordinal",
         "project_name", "test_case_id", "cycle", "cycle_date", "severity", "assignee", "status", "issue_id")
 
 
 def case_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per test-case section of current documents with its metadata fields."""
     return _c(spark, root).case_records()
 
 
 def suite_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per suite section of current documents with its metadata fields."""
     return rec.suite_records(_c(spark, root).classified())
 
 
 def plan_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per plan section of current documents with its metadata fields."""
     return rec.plan_records(_c(spark, root).classified())
 
 
 def case_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Heading, depth, first metadata block and own-node counts of every case section."""
     return rec.case_overview(_c(spark, root).classified())
 
 
 def case_master(spark: SparkSession, root: str) -> DataFrame:
+    """Description, preconditions, steps and expected results of every case, found by label."""
     return rec.case_master(_c(spark, root).classified())
 
 
 def case_details(spark: SparkSession, root: str, case_id: str | None = None,
                  execution_type: str | None = None) -> DataFrame:
+    """Readable case detail with numbered preconditions, steps and expected results."""
     return rec.case_details(_c(spark, root).classified(), case_id, execution_type)
 
 
 def plan_requirements(spark: SparkSession, root: str) -> DataFrame:
+    """Requirement declared in each plan and the text that follows the declaration."""
     return rec.plan_requirements(_c(spark, root).classified())
 
 
 def suite_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Descriptive text after each suite's metadata block."""
     return rec.suite_bodies(_c(spark, root).classified())
 
 
 def plan_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Text after each plan's metadata block, up to the next @id paragraph."""
     return rec.plan_bodies(_c(spark, root).classified())
 
 
@@ -187,6 +215,7 @@ def _optional(df: DataFrame, col: str, value: str | None) -> DataFrame:
 
 def requirement_paragraphs(spark: SparkSession, root: str, project: str | None = None,
                            requirement: str | None = None) -> DataFrame:
+    """Numbered requirement paragraphs of plans (optionally one project and requirement)."""
     cl = _c(spark, root).classified()
     p = _optional(cl.filter(F.col("role") == "plan"), "project_name", project)
     p = p.withColumn("_blk", rec.requirement_block("body")).filter(F.col("_blk").isNotNull())
@@ -200,6 +229,7 @@ def requirement_paragraphs(spark: SparkSession, root: str, project: str | None =
 
 def suite_paragraphs(spark: SparkSession, root: str, project: str | None = None,
                      suite_id: str | None = None) -> DataFrame:
+    """Numbered descriptive paragraphs of suites (optionally one project and suite)."""
     cl = _c(spark, root).classified()
     s = _optional(_optional(cl.filter(F.col("role") == "suite"), "project_name", project), "item_id", suite_id)
     s = s.select("uniform_resource_id", F.col("ordinal").alias("suite_ordinal"), "body")
@@ -209,6 +239,7 @@ def suite_paragraphs(spark: SparkSession, root: str, project: str | None = None,
 
 def plan_paragraphs(spark: SparkSession, root: str, project: str | None = None,
                     plan_id: str | None = None) -> DataFrame:
+    """Numbered paragraphs of plans, each plan's own only (optionally one project and plan)."""
     cl = _c(spark, root).classified()
     s = _optional(_optional(cl.filter(F.col("role") == "plan"), "project_name", project), "item_id", plan_id)
     s = s.select("uniform_resource_id", F.col("ordinal").alias("plan_ordinal"), "body")
@@ -216,14 +247,17 @@ def plan_paragraphs(spark: SparkSession, root: str, project: str | None = None,
 
 
 def suite_case_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Each case with the suite it sits under in its document."""
     return rec.suite_case_membership(_c(spark, root).classified())
 
 
 def plan_case_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Cases that follow a plan before the next suite, with that plan."""
     return rec.plan_case_membership(_c(spark, root).classified())
 
 
 def case_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per current document: project, strategy/plan/suite titles and number of cases."""
     c = _c(spark, root)
     cl = c.classified_hub()
     counted = rec.case_count(cl).drop("uri", "project_name")
@@ -236,10 +270,12 @@ def case_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evidence_nesting_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence sections that wrongly have sections beneath them."""
     return rec.evidence_nesting_violations(_c(spark, root).classified())
 
 
 def evidence_links(spark: SparkSession, root: str) -> DataFrame:
+    """Attachment links under evidence sections, flagged when no ingested file matches."""
     c = _c(spark, root)
     known = c.resource.select(F.col("uri").alias("path"))
     if table_exists(spark, root, "run_result"):
@@ -249,38 +285,46 @@ def evidence_links(spark: SparkSession, root: str) -> DataFrame:
 
 # -- evidence state ------------------------------------------------------
 def rebuild_evidence_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The case-status table: one row per case with its latest evidence."""
     return _c(spark, root).case_status()
 
 
 def latest_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """The evidence with the highest cycle for every case of every current document."""
     return _c(spark, root).latest_evidence()
 
 
 def case_evidence_json(spark: SparkSession, root: str) -> DataFrame:
+    """All evidence of each case of a current document as one ordered list."""
     return ev.case_evidence_json(_c(spark, root).evidence_records())
 
 
 def decided_case_status(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence rows of each case's highest decided cycle (passed, failed, reopen)."""
     return ev.decided_case_status(_c(spark, root).evidence_records())
 
 
 def evidence_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version's evidence with the case title and ingestion time."""
     return ev.evidence_history(_c(spark, root).classified_history())
 
 
 def evidence_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cases whose state in the latest ingestion batch changed or is new, with the previous state."""
     c = _c(spark, root)
     return ev.evidence_changes(ev.version_states(c.evidence_records_history(ranked=False)),
                                c.latest_ingestion())
 
 
 def evidence_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """For every ingestion time, each case's state in the newest version ingested by then."""
     c = _c(spark, root)
     times = docs.ingestion_times(c.resource, c.transform, c.path)
     return ev.evidence_as_of(ev.version_states(c.evidence_records_history(ranked=False)), times)
 
 
 def project_history(spark: SparkSession, root: str) -> DataFrame:
+    """Projects named by each file over its versions, with first and last sighting."""
     h = _c(spark, root).classified_history(ranked=False).filter(F.col("role") == "project")
     h = h.select("uri", F.trim("title").alias("project_name"), "uniform_resource_id", "ingested_at")
     return h.groupBy("uri", "project_name").agg(
@@ -290,25 +334,30 @@ def project_history(spark: SparkSession, root: str) -> DataFrame:
 
 # -- issues --------------------------------------------------------------
 def embedded_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Defect blocks written inside current documents, tied to their test case."""
     return iss.embedded_issues(_c(spark, root).classified())
 
 
 def open_issue_age(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Age in days of each open embedded defect at `as_of`, with the case it belongs to."""
     c = _c(spark, root)
     cl = c.classified_hub()
     return iss.open_issue_age(iss.embedded_issues(cl), rec.case_records(cl), as_of)
 
 
 def open_issues_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Open embedded defects per creation date and project."""
     return iss.open_issues_by_date(embedded_issues(spark, root))
 
 
 def defect_counts(spark: SparkSession, root: str, p: str | None = None) -> DataFrame:
+    """Open and closed defect counts per project, or for projects containing `p`."""
     return iss.defect_counts(embedded_issues(spark, root), p)
 
 
 def defect_listing(spark: SparkSession, root: str, project: str | None = None,
                    state: str = "open") -> DataFrame:
+    """Defects of one project (all projects by default) in one state."""
     return iss.defect_listing(embedded_issues(spark, root), project, state)
 
 
@@ -319,110 +368,135 @@ def _github_issues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_issue_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Tracker issues with logins, test case id, attachment link and repository."""
     return iss.load_issue_detail(_github_issues(spark, root))
 
 
 def issue_fields(spark: SparkSession, root: str, project: str | None = None,
                  testcase_id: str | None = None, issue_id: int | None = None) -> DataFrame:
+    """Tracker issues as labelled field rows for a detail page."""
     return iss.issue_fields(load_issue_detail(spark, root), project, testcase_id, issue_id)
 
 
 def open_issues_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository, open tracked issues and the newest creation time among them."""
     return trk.open_issues_summary(read_table(spark, root, "github_issue"))
 
 
 # -- tracking tables -------------------------------------------------------
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every breach of the tracking tables' keys, uniqueness, not-null and value rules."""
     tables = {n: read_table(spark, root, n) for n in trk.RULES}
     return trk.constraint_violations(tables)
 
 
 def apply_project_defaults(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_TIME) -> DataFrame:
+    """Project tracking rows with declared defaults filled in (status, creation time)."""
     return trk.apply_project_defaults(read_table(spark, root, "custom_project"), as_of)
 
 
 def merge_issue_batch(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_TIME) -> DataFrame:
+    """The issue tracking table after inserting the batch's valid new issues."""
     return trk.merge_issue_batch(read_table(spark, root, "github_issue"),
                                  read_table(spark, root, "issue_batch"), as_of)
 
 
 # -- runs and tap ----------------------------------------------------------
 def ingest_run_results(spark: SparkSession, root: str) -> DataFrame:
+    """Run result files as runs with measured durations, files read twice counted once."""
     return rr.ingest_run_results(read_table(spark, root, "run_result"))
 
 
 def run_steps(spark: SparkSession, root: str) -> DataFrame:
+    """One row per step of every automated run."""
     return rr.run_steps(read_table(spark, root, "run_result"))
 
 
 def run_notes(spark: SparkSession, root: str) -> DataFrame:
+    """One record per manual run note: case, run date, environment and summary status."""
     return rr.run_notes(read_table(spark, root, "uniform_resource"))
 
 
 def run_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile run duration per test case."""
     return met.run_duration_quantiles(read_table(spark, root, "run_result"))
 
 
 def ingest_tap_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the selected streams from the tap's JSON-lines log."""
     return tp.stream_records(tp.parse_messages(read_table(spark, root, "tap_message")))
 
 
 def tap_bookmark(spark: SparkSession, root: str) -> DataFrame:
+    """The bookmark a new tap run resumes from: the last STATE message."""
     return tp.tap_bookmark(tp.parse_messages(read_table(spark, root, "tap_message")))
 
 
 def tap_issues_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Issues from the tap log, the last message per issue id winning."""
     return tp.upsert_issues(tp.issue_rows(ingest_tap_messages(spark, root)))
 
 
 def ingest_markdown_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Section rows read directly from the raw Markdown of every version."""
     return md.ingest_markdown_plans(read_table(spark, root, "uniform_resource"))
 
 
 # -- metrics ---------------------------------------------------------------
 def success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, passed and failed cases and their share of all cases."""
     return met.success_rate(_c(spark, root).case_status())
 
 
 def decided_percentage(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, passed versus failed share among decided evidence."""
     return met.decided_percentage(decided_case_status(spark, root))
 
 
 def execution_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, automated and manual cases and their share."""
     return met.execution_share(_c(spark, root).case_records())
 
 
 def cycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence records per cycle, cycle date and project."""
     return met.cycle_summary(_c(spark, root).evidence_records())
 
 
 def failure_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, percent of distinct cases failed or reopened, and its complement."""
     return met.failure_pass_rate(_c(spark, root).case_status())
 
 
 def assignee_rollup(spark: SparkSession, root: str, project: str | None = None,
                     assignee: str | None = None) -> DataFrame:
+    """Per assignee, total, passed, failed and closed cases."""
     return met.assignee_rollup(_c(spark, root).case_status(), project, assignee)
 
 
 def requirement_traceability(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+    """Per requirement, cases tracing to it and how many passed, failed or closed."""
     return met.requirement_traceability(_c(spark, root).case_status(), project)
 
 
 def unassigned_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of cases whose latest evidence has no assignee."""
     return met.unassigned_rollup(_c(spark, root).case_status())
 
 
 def cycle_history(spark: SparkSession, root: str, date_from: str = "2024-01-01",
                   date_to: str = "2025-12-31", project: str | None = None) -> DataFrame:
+    """Per cycle and date in a range, distinct evidence states over all versions."""
     return met.cycle_history(_c(spark, root).evidence_records_history(ranked=False), date_from, date_to, project)
 
 
 def assignee_productivity(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+    """Cases whose latest evidence each assignee holds."""
     return met.assignee_productivity(_c(spark, root).latest_evidence(), project)
 
 
 def project_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One row of home-page cards per project."""
     c = _c(spark, root)
     cl = c.classified_hub()
     return met.project_dashboard(ev.case_status(cl), iss.embedded_issues(cl), rec.suite_records(cl),
@@ -431,6 +505,7 @@ def project_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def suite_case_totals(spark: SparkSession, root: str, project: str | None = None,
                       uri: str | None = None) -> DataFrame:
+    """Suites with their document-wide and own case counts."""
     cl = _c(spark, root).classified_hub()
     if uri is not None:
         cl = cl.filter(F.col("uri") == uri)
@@ -440,11 +515,13 @@ def suite_case_totals(spark: SparkSession, root: str, project: str | None = None
 
 
 def plan_suite_totals(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+    """Plans with the number of suites in their document."""
     cl = _c(spark, root).classified_hub()
     return met.plan_suite_totals(rec.plan_records(cl), rec.suite_records(cl), project)
 
 
 def requirement_evidence_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Requirement to case to latest evidence to automated runs, gaps visible."""
     c = _c(spark, root)
     cl = c.classified_hub()
     return met.requirement_evidence_matrix(rec.case_records(cl), ev.latest_evidence(rec.evidence_records(cl)),
@@ -454,11 +531,13 @@ def requirement_evidence_matrix(spark: SparkSession, root: str) -> DataFrame:
 # -- listings and page parameters -------------------------------------------
 def cases_by_status(spark: SparkSession, root: str, group: str = "all",
                     project: str | None = None) -> DataFrame:
+    """Cases of a status group (all, passed, failed, defects, todo, reopened)."""
     return met.cases_by_status(_c(spark, root).case_status(), group, project)
 
 
 def cases_by_cycle(spark: SparkSession, root: str, cycle: str | None = None,
                    status: str | None = None) -> DataFrame:
+    """Evidence with its case's title and requirement, optionally for one cycle and status."""
     cl = _c(spark, root).classified_hub()
     e = _optional(_optional(rec.evidence_records(cl), "cycle", cycle), "status", status)
     e = e.filter(F.col("test_case_id").isNotNull()).select(
@@ -474,6 +553,7 @@ def cases_by_cycle(spark: SparkSession, root: str, cycle: str | None = None,
 
 def cases_by_requirement(spark: SparkSession, root: str, requirement: str | None = None,
                          status: str | None = None) -> DataFrame:
+    """Cases tracing to one requirement (all by default), optionally with one status."""
     s = _optional(_optional(_c(spark, root).case_status(), "requirement_id", requirement),
                   "test_case_status", status)
     return s.select("uniform_resource_id", "test_case_id", "test_case_title", "project_name", "requirement_id",
@@ -482,6 +562,7 @@ def cases_by_requirement(spark: SparkSession, root: str, requirement: str | None
 
 def cases_by_assignee(spark: SparkSession, root: str, assignee: str | None = None,
                       status: str | None = None) -> DataFrame:
+    """Cases whose latest evidence belongs to an assignee, optionally with one status."""
     s = _optional(_optional(_c(spark, root).case_status(), "latest_assignee", assignee),
                   "test_case_status", status)
     return s.select("uniform_resource_id", "test_case_id", "test_case_title", "project_name", "latest_assignee",
@@ -489,6 +570,7 @@ def cases_by_assignee(spark: SparkSession, root: str, assignee: str | None = Non
 
 
 def cases_by_execution(spark: SparkSession, root: str, execution_type: str = "Automation") -> DataFrame:
+    """Automated or manual cases with their current status."""
     cl = _c(spark, root).classified_hub()
     cs = rec.case_records(cl).filter(F.lower("execution_type") == execution_type.lower())
     st = ev.case_status(cl).select(F.col("uniform_resource_id").alias("status_uniform_resource_id"),
@@ -500,6 +582,7 @@ def cases_by_execution(spark: SparkSession, root: str, execution_type: str = "Au
 
 def paged_case_listing(spark: SparkSession, root: str, group: str = "all", project: str | None = None,
                        limit: int = 50, offset: int = 0) -> DataFrame:
+    """One page of a case listing in a stable order, with the total row count."""
     rows = met.cases_by_status(_c(spark, root).case_status(), group, project)
     page = met.paged(rows, ["test_case_id", "uniform_resource_id"], limit, offset)
     return page.select("row_no", "uniform_resource_id", "test_case_id", "test_case_title", "test_case_status",
@@ -507,14 +590,17 @@ def paged_case_listing(spark: SparkSession, root: str, group: str = "all", proje
 
 
 def project_options(spark: SparkSession, root: str) -> DataFrame:
+    """Choices for a project selector, with a prompt entry when there are several."""
     return met.project_options(rec.project_sections(_c(spark, root).classified()))
 
 
 def assignee_options(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+    """Choices for an assignee selector: ALL first, then every assignee."""
     return met.assignee_options(_c(spark, root).case_status(), project)
 
 
 def default_project(spark: SparkSession, root: str, requested: str | None = None) -> DataFrame:
+    """The project a page shows: the only one, else the requested one."""
     return met.default_project(project_options(spark, root), requested)
 
 
