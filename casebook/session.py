@@ -47,7 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
