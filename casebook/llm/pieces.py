@@ -14,7 +14,6 @@ from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from casebook.llm.textbytes import chunks, span_hashes
@@ -75,12 +74,39 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 class PieceIds:
     """Token ids of whole texts from the ids of one piece (given as bytes) and of
-    one text that is not split yet. Up to `keep` pieces are remembered."""
+    one text that is not split yet.
+
+    Known pieces are in a hash table of arrays, which takes some 40 bytes a piece.
+    It starts anew when it holds `1 << bits` / 2 pieces or `pool` ids."""
 
     def __init__(self, of_piece: Callable[[bytes], list[int]], of_text: Callable[[str], list[int]],
-                 keep: int = 600_000):
-        self.of_piece, self.of_text, self.keep = of_piece, of_text, keep
-        self.known: dict[int, bytes] = {}
+                 bits: int = 21, pool: int = 1 << 23):
+        self.of_piece, self.of_text, self.bits, self.pool = of_piece, of_text, bits, pool
+        self.clear()
+
+    def clear(self) -> None:
+        self.key = np.zeros(1 << self.bits, np.uint64)      # 0: free
+        self.start, self.count = (np.zeros(1 << self.bits, np.int32) for _ in range(2))
+        self.held, self.id = 0, array("I")
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Slot of every key, or the free slot where the search for it ended."""
+        slot = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        seen = self.key[slot]
+        open_ = np.flatnonzero((seen != keys) & (seen != 0))
+        while len(open_):
+            slot[open_] = (slot[open_] + 1) & ((1 << self.bits) - 1)
+            seen = self.key[slot[open_]]
+            open_ = open_[(seen != keys[open_]) & (seen != 0)]
+        return slot
+
+    def add(self, key: int, ids: list[int]) -> None:
+        slot = key >> (64 - self.bits)
+        while self.key[slot]:
+            slot = (slot + 1) & ((1 << self.bits) - 1)
+        self.key[slot], self.start[slot], self.count[slot] = key, len(self.id), len(ids)
+        self.id.extend(ids)
+        self.held += 1
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk of texts, and the offset of each text's first id."""
@@ -88,28 +114,25 @@ class PieceIds:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
-        codes, distinct = pd.factorize(span_hashes(data, starts, ends))
-        parts = list(map(self.known.get, keys := distinct.tolist()))
-        if None in parts:
-            missing = [i for i, p in enumerate(parts) if p is None]
-            if len(self.known) + len(missing) > self.keep:
-                self.known.clear()
-            seen = np.empty(len(distinct), np.int64)
-            seen[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-            seen, raw = seen[missing], data.tobytes()
-            for i, start, end, whole in zip(missing, starts[seen].tolist(), ends[seen].tolist(),
-                                            unsplit[seen].tolist(), strict=True):
-                if whole:
-                    parts[i] = array("I", self.of_text(raw[start:end].decode("utf-8", "replace"))).tobytes()
-                else:
-                    parts[i] = self.known[keys[i]] = array("I", self.of_piece(raw[start:end])).tobytes()
-        flat = np.frombuffer(b"".join(parts), np.uint32)
-        length = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        count = length[codes]
+        keys = span_hashes(data, starts, ends) | np.uint64(1)
+        slot = self.find(keys)
+        new = np.flatnonzero(self.key[slot] == 0)
+        if len(new):
+            if self.held + len(new) > 1 << (self.bits - 1) or len(self.id) > self.pool:
+                self.clear()
+                new = np.arange(len(keys))
+            fresh, first = np.unique(keys[new], return_index=True)
+            first, raw = new[first], data.tobytes()
+            for key, start, end, whole in zip(fresh.tolist(), starts[first].tolist(), ends[first].tolist(),
+                                              unsplit[first].tolist(), strict=True):
+                self.add(key, self.of_text(raw[start:end].decode("utf-8", "replace")) if whole
+                         else self.of_piece(raw[start:end]))
+            slot = self.find(keys)
+        count = self.count[slot].astype(np.int64)
         before = np.concatenate(([0], np.cumsum(count)))
-        take = np.repeat((np.cumsum(length) - length)[codes] - before[:-1], count)
+        take = np.repeat(self.start[slot] - before[:-1], count)
         take += np.arange(before[-1])
-        return flat[take], before[np.searchsorted(starts, offsets, "left")]
+        return np.frombuffer(self.id, np.uint32)[take], before[np.searchsorted(starts, offsets, "left")]
 
 
 @functools.lru_cache(maxsize=2)
@@ -135,6 +158,8 @@ def encoded(texts: pa.Array, pieces: PieceIds) -> Iterator[tuple[int, int, np.nd
     """(first row, end row, ids, offsets of the ids of each text), chunk by chunk."""
     for row, end, data, offsets in chunks(texts):
         yield row, end, *pieces.ids(data, offsets)
+    # A worker outlives its task; what earlier batches took should not stay with it.
+    pa.default_memory_pool().release_unused()
 
 
 def model_text(folder: str | None, name: str) -> str:
