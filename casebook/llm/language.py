@@ -29,8 +29,9 @@ FAMILIES = {
     "baltic": ("lt", "lv"),
 }
 UNKNOWN = "und"
-#: Most texts of one language that training reads.
-TEXTS_A_LANGUAGE = 1500
+#: Most texts of one language that training reads. Up to 1000, Spark cuts the rows
+#: of a frequent language in every partition before it ranks them.
+TEXTS_A_LANGUAGE = 1000
 
 _DIMS, _ORDERS = 4096, (1, 2, 3)
 _FOLD = np.full(256, 0x20, np.uint8)
