@@ -95,7 +95,7 @@ def by_path(rows: str) -> str:
 #: `@key value` annotation at the start of a paragraph.
 ANNOTATION_RE = r"^\s*@([\p{L}\p{N}_]+)(?:\s+(\S+))?"
 #: A paragraph that is only a bold label, such as `**Steps**`.
-LABEL_RE = r"^\*\*(.+?)\*\*$"
+LABEL_RE = r"^\*\*((?:(?!\*\*).)+)\*\*$"
 #: A checkbox at the start of a list item's paragraph.
 CHECKBOX_RE = r"^\s*\[([ xX])\]"
 

@@ -66,7 +66,11 @@ def cleaned_json(content: Column) -> Column:
 
 
 def is_valid_json(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull()
+    """Whether the text is exactly one JSON value, of any size and with nothing
+    after it: set into an array, it must be that array's only element."""
+    one = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), "v array<string>")["v"]
+    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"]
+    return F.coalesce((F.size(one) == 1) & alone.isNotNull(), F.lit(False))
 
 
 def parse_tree(text: Column, levels: int = MAX_SECTION_LEVELS) -> Column:

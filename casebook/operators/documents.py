@@ -60,9 +60,10 @@ def versions(resource: DataFrame, transform: DataFrame, path: DataFrame, ranked:
     if not ranked:
         return (v.withColumn("rn", F.lit(None).cast("int"))
                 .withColumn("n_versions", F.lit(None).cast("int")))
-    return rank_within(v, ["uri"], [F.col("last_modified_at").desc_nulls_last(),
-                                    F.col("uniform_resource_id").desc()],
-                       name="rn", count_name="n_versions")
+    ranked_ = rank_within(v, ["uri"], [F.col("last_modified_at").desc_nulls_last(),
+                                       F.col("uniform_resource_id").desc()],
+                          name="rn", count_name="n_versions")
+    return ranked_.withColumns({c: F.col(c).cast("int") for c in ("rn", "n_versions")})
 
 
 def version_history(resource: DataFrame, transform: DataFrame, path: DataFrame) -> DataFrame:

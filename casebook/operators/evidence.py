@@ -83,12 +83,12 @@ def evidence_history(classified_history: DataFrame) -> DataFrame:
 
     from casebook.operators.records import evidence_columns, first_fields
 
-    rows = classified_history.filter(F.col("role").isin("case", "evidence"))
+    # Fields are read first: section bodies would be the bulk of the window's shuffle.
+    rows = classified_history.filter(F.col("role").isin("case", "evidence")).withColumn("_f", first_fields("body")).drop("body")
     w = Window.partitionBy("uniform_resource_id", "item_id")
     title = F.min(F.when((F.col("role") == "case") & F.col("item_id").isNotNull(),
                          F.struct("ordinal", F.trim("title").alias("t")))).over(w)["t"]
     rows = rows.withColumn("test_case_title", title).filter(F.col("role") == "evidence")
-    rows = rows.withColumn("_f", first_fields("body"))
     return rows.select("uniform_resource_id", "uri", "ingested_at", "rn", "ordinal",
                        F.col("item_id").alias("test_case_id"), "test_case_title",
                        *evidence_columns("_f")).drop("issue_id")

@@ -102,7 +102,7 @@ def issue_fields(detail: DataFrame, project: str | None = None, testcase_id: str
         d = d.filter(F.col("testcase_id") == testcase_id)
     if issue_id is not None:
         d = d.filter(F.col("id") == issue_id)
-    created = F.date_format(F.try_to_timestamp(F.col("created_at")), "MM-dd-yyyy")
+    created = F.date_format(F.to_utc_timestamp(F.try_to_timestamp(F.col("created_at")), F.current_timezone()), "MM-dd-yyyy")
     none = F.lit(None).cast("string")
     def row(no: int, title: str, description, link):
         return F.struct(F.lit(no).alias("field_no"), F.lit(title).alias("title"),

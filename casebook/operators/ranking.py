@@ -14,23 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.session import durable, has_checkpoint_dir
+from casebook.session import durable
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rn",
                 count_name: str | None = None) -> DataFrame:
     """Add `name` = 1-based position of each row within its `keys` group in
-    `order`, which must break all ties. With `count_name`, also add the group size.
-
-    Without a checkpoint folder (spark.checkpoint.dir) the numbered rows cannot
-    be made durable, so the plain window form is used: the same result, but a
-    hot key is then numbered in one task."""
-    if not has_checkpoint_dir(df.sparkSession):
-        w = Window.partitionBy(*keys).orderBy(*order)
-        out = df.withColumn(name, F.row_number().over(w).cast("int"))
-        if count_name:
-            out = out.withColumn(count_name, F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("int"))
-        return out
+    `order`, which must break all ties. With `count_name`, also add the group size."""
     sorted_ = (df.repartitionByRange(*[F.col(k) for k in keys], *order)
                .sortWithinPartitions(*[F.col(k) for k in keys], *order))
     marked = (sorted_.withColumn("_pid", F.spark_partition_id())
@@ -44,8 +34,8 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
     cols = ["_pid", *keys, "_first", "_before"]
     if count_name:
         whole = Window.partitionBy(*keys)
-        firsts = firsts.withColumn(count_name, F.sum("_n").over(whole).cast("int"))
+        firsts = firsts.withColumn(count_name, F.sum("_n").over(whole))
         cols.append(count_name)
     out = marked.join(firsts.select(*cols), on=["_pid", *keys], how="inner")
-    rank = (F.col("_before") + F.col("_idx") - F.col("_first") + 1).cast("int")
+    rank = (F.col("_before") + F.col("_idx") - F.col("_first") + 1)
     return out.withColumn(name, rank).drop("_pid", "_idx", "_first", "_before")

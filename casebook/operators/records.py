@@ -160,9 +160,9 @@ def case_details(classified: DataFrame, case_id: str | None = None,
 
 def _paragraphs_after_first_block(body: str) -> str:
     ix = f"transform({body}, (gn, gi) -> named_struct('i', gi, 'p', gn.paragraph, 'c', gn.code_block IS NOT NULL))"
-    at = f"get(filter({ix}, ga -> ga.c), 0).i"
-    return (f"CASE WHEN {at} IS NOT NULL THEN "
-            f"transform(filter({ix}, gx -> gx.i > {at} AND gx.p IS NOT NULL), gx -> gx.p) END")
+    after = X.let("get(filter(gl, ga -> ga.c), 0).i", "gat", "CASE WHEN gat IS NOT NULL THEN "
+                  "transform(filter(gl, gx -> gx.i > gat AND gx.p IS NOT NULL), gx -> gx.p) END")
+    return X.let(ix, "gl", after)
 
 
 def paragraphs_after_first_block(body: str = "body") -> Column:
@@ -172,10 +172,10 @@ def paragraphs_after_first_block(body: str = "body") -> Column:
 
 def plan_body_paragraphs(body: str = "body") -> Column:
     """Paragraphs after the first own code block, up to the first starting with @id."""
-    paras = _paragraphs_after_first_block(body)
-    ix = f"transform({paras}, (hp, hi) -> named_struct('i', hi, 'p', hp))"
-    stop = f"get(filter({ix}, ha -> startswith(ha.p, '@id')), 0).i"
-    return F.expr(f"transform(filter({ix}, hx -> {stop} IS NULL OR hx.i < {stop}), hx -> hx.p)")
+    ix = f"transform({_paragraphs_after_first_block(body)}, (hp, hi) -> named_struct('i', hi, 'p', hp))"
+    before = X.let("get(filter(hl, ha -> startswith(ha.p, '@id')), 0).i", "hat",
+                   "transform(filter(hl, hx -> hat IS NULL OR hx.i < hat), hx -> hx.p)")
+    return F.expr(X.let(ix, "hl", before))
 
 
 def requirement_block(body: str = "body") -> Column:
@@ -221,31 +221,6 @@ def _numbered(df: DataFrame, keys: list[str], paras: Column) -> DataFrame:
     return x.select(*keys, (F.col("i") + 1).cast("int").alias("para_no"), "text")
 
 
-def requirement_paragraphs(classified: DataFrame, project: str, requirement: str) -> DataFrame:
-    p = (classified.filter((F.col("role") == "plan") & (F.col("project_name") == project))
-         .withColumn("_blk", requirement_block("body"))
-         .filter(field("_blk.f", "requirementid") == requirement))
-    p = p.select("uniform_resource_id", F.col("ordinal").alias("plan_ordinal"),
-                 F.col("item_id").alias("plan_id"), "body", "_blk")
-    return _numbered(p, ["uniform_resource_id", "plan_ordinal", "plan_id"],
-                     requirement_paragraph_list("body"))
-
-
-def suite_paragraphs(classified: DataFrame, project: str, suite_id: str) -> DataFrame:
-    s = classified.filter((F.col("role") == "suite") & (F.col("project_name") == project)
-                          & (F.col("item_id") == suite_id))
-    s = s.select("uniform_resource_id", F.col("ordinal").alias("suite_ordinal"), "body")
-    return _numbered(s, ["uniform_resource_id", "suite_ordinal"],
-                     paragraphs_after_first_block("body"))
-
-
-def plan_paragraphs(classified: DataFrame, project: str, plan_id: str) -> DataFrame:
-    s = classified.filter((F.col("role") == "plan") & (F.col("project_name") == project)
-                          & (F.col("item_id") == plan_id))
-    s = s.select("uniform_resource_id", F.col("ordinal").alias("plan_ordinal"), "body")
-    return _numbered(s, ["uniform_resource_id", "plan_ordinal"], plan_body_paragraphs("body"))
-
-
 def _markers(classified: DataFrame, version_key: str) -> DataFrame:
     return classified.filter(F.col("role").isin("case", "suite", "plan")).select(
         version_key, "ordinal", "role", "item_id", "title")
@@ -295,8 +270,9 @@ def case_count(classified: DataFrame) -> DataFrame:
     return g
 
 
-#: Markdown link `[label](target)`.
-LINK_RE = r"\[([^\]]*)\]\(([^)\s]*)\)"
+#: Markdown link `[label](target)`; the target may stand in angle brackets and
+#: be followed by a title in quotes.
+LINK_RE = r"""\[([^\]]*)\]\(\s*<?((?<=<)[^>]*|[^)\s]*)>?(?:\s+(?:"[^"]*"|'[^']*'))?\s*\)"""
 
 
 def evidence_links(classified: DataFrame, known_paths: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ from casebook.functions import sqlexpr as X
 
 ROLE_ENTRY = T.StructType([T.StructField("role", T.StringType()),
                            T.StructField("depth", T.IntegerType())])
-_FRONTMATTER = T.StructType([T.StructField("doc-classify", T.ArrayType(T.StructType([
-    T.StructField("select", T.StringType()), T.StructField("role", T.StringType())])))])
+#: Elements stay JSON text, so that an odd one costs only itself.
+_FRONTMATTER = T.StructType([T.StructField("doc-classify", T.ArrayType(T.StringType()))])
+_CLASSIFY = "`select` string, role string"
 
 
 def pin(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -35,8 +36,9 @@ def pin(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 def role_entries(frontmatter: Column) -> Column:
     """Distinct (role, depth) pairs of a version's `doc-classify` front matter."""
-    entries = F.from_json(frontmatter, _FRONTMATTER)["doc-classify"]
-    pairs = F.transform(entries, lambda e: F.struct(
+    texts = F.filter(F.from_json(frontmatter, _FRONTMATTER)["doc-classify"],
+                     lambda e: e.rlike(r'^\{.*"role"\s*:\s*"'))
+    pairs = F.transform(F.transform(texts, lambda e: F.from_json(e, _CLASSIFY)), lambda e: F.struct(
         e["role"].alias("role"),
         F.nullif(F.regexp_extract(e["select"], r'depth="(\d+)"', 1), F.lit(""))
         .try_cast("int").alias("depth")))

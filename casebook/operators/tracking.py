@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.session import durable
+
 #: Declared rules per table: primary key, unique keys, not-null columns, allowed values.
 RULES = {
     "github_issue": {
@@ -92,13 +94,36 @@ def apply_metric_defaults(metrics: DataFrame, as_of: str) -> DataFrame:
     return apply_defaults(metrics, as_of, {}, ["recorded_at"])
 
 
+def _without_conflicts(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows such that no two share an issue_id or a (repo_name, issue_number), and
+    every other row shares one with a row that is chosen.
+
+    In each round the rows that come first under both of their keys are chosen,
+    and the rows that share a key with them are set aside."""
+    order = F.struct(*cols)
+    keys = (["issue_id"], ["repo_name", "issue_number"])
+    left, chosen = durable(rows.distinct()), []
+    while not left.isEmpty():
+        first = left
+        for i, key in enumerate(keys):
+            least = left.groupBy(*key).agg(F.min(order).alias(f"_least{i}"))
+            first = first.join(least, key)
+        first = durable(first.filter((order == F.col("_least0")) & (order == F.col("_least1"))).select(*cols))
+        chosen.append(first)
+        for key in keys:
+            left = left.join(first.select(*key), key, "left_anti")
+        left = durable(left.select(*cols))
+    return reduce(DataFrame.union, chosen, left)
+
+
 def split_issue_batch(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows of an incoming issue batch.
 
     Accepted rows have a key the target does not hold (issue_id and
-    (repo_name, issue_number)), a title and a state of 'open' or 'closed'; one
-    row per issue_id and per (repo, number) is kept. Rejected rows carry the
-    first rule they break."""
+    (repo_name, issue_number)), a title and a state of 'open' or 'closed', and do
+    not share a key with each other. Every other row is rejected with the first
+    rule it breaks; exact repeats of an accepted row are that row. Merging the
+    batch again therefore adds nothing."""
     known_id = target.select("issue_id").distinct().withColumn("_known_id", F.lit(True))
     known_rn = (target.select("repo_name", "issue_number").distinct()
                 .withColumn("_known_rn", F.lit(True)))
@@ -108,14 +133,14 @@ def split_issue_batch(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
               .when(F.col("_known_rn").isNotNull(), "unique")
               .when(F.col("title").isNull(), "not_null:title")
               .when(F.col("state").isNull() | ~F.col("state").isin("open", "closed"), "check:state"))
-    b = b.withColumn("rule", reason)
     cols = batch.columns
-    ok = b.filter(F.col("rule").isNull()).select(*cols)
-    # One row per issue_id, then one per (repo, number): deterministic choice by the full row.
-    ok = ok.groupBy("issue_id").agg(F.min(F.struct(*cols)).alias("r")).select("r.*")
-    ok = ok.groupBy("repo_name", "issue_number").agg(F.min(F.struct(*cols)).alias("r")).select("r.*")
-    rejected = b.filter(F.col("rule").isNotNull()).select(*cols, "rule")
-    return ok, rejected
+    b = b.withColumn("rule", reason).select(*cols, "rule")
+    free = b.filter(F.col("rule").isNull()).select(*cols)
+    ok = _without_conflicts(free, cols)
+    taken = ok.select("issue_id").withColumn("_taken", F.lit(True))
+    beaten = (free.distinct().exceptAll(ok).join(taken, "issue_id", "left")
+              .select(*cols, F.when(F.col("_taken"), "pk").otherwise("unique").alias("rule")))
+    return ok, b.filter(F.col("rule").isNotNull()).unionByName(beaten)
 
 
 def merge_issue_batch(target: DataFrame, batch: DataFrame, as_of: str) -> DataFrame:

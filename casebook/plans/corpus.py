@@ -19,7 +19,7 @@ from casebook.operators import documents as docs
 from casebook.operators import evidence as ev
 from casebook.operators import records as rec
 from casebook.operators import sections as sec
-from casebook.session import durable, has_checkpoint_dir
+from casebook.session import durable
 from casebook.sources.tables import read_table
 
 DOC_COLUMNS = ["uniform_resource_id", "uniform_resource_transform_id", "uri", "file_basename",
@@ -68,13 +68,13 @@ class Corpus:
     def classified_hub(self) -> DataFrame:
         """Classified sections materialised once (in the shared checkpoint
         folder) for reports that read them several times, so the corpus is
-        parsed once per report; without a checkpoint folder, the plain frame."""
+        parsed once per report."""
         cl = self.classified()
         # Downstream reads the first block's fields and the own code blocks,
         # not whole bodies; keeping only those makes the table small.
         slim = cl.select(*[c for c in cl.columns if c != "body"], sec.first_fields("body").alias("_f"),
                          sec.own_code_blocks("body").alias("_codes"))
-        return durable(slim) if has_checkpoint_dir(self.spark) else slim
+        return durable(slim)
 
     def evidence_records(self) -> DataFrame:
         return rec.evidence_records(self.classified())

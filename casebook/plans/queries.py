@@ -142,7 +142,7 @@ def role_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_roles(spark: SparkSession, root: str, role_map_pairs: list[tuple[int, str]] | None = None) -> DataFrame:
-    return _c(spark, root).classified(role_pairs=role_map_pairs or DEFAULT_ROLE_MAP).select(
+    return _c(spark, root).classified(role_pairs=DEFAULT_ROLE_MAP if role_map_pairs is None else role_map_pairs).select(
         "uniform_resource_id", "ordinal", "depth", "title", "role", "item_id")
 
 

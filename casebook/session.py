@@ -51,11 +51,6 @@ def _is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-                or _is_local(spark))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data (spark.checkpoint.dir).
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.sqlexpr import CHECKBOX_RE
+from casebook.functions.sqlexpr import CHECKBOX_RE, lit
 from casebook.operators.sections import pin
 
 #: Opening fence: three or more backticks or tildes at the start of a line.
@@ -19,7 +19,7 @@ FENCE_OPEN_RE = r"^(`{3,}|~{3,})"
 #: Closing fence: only fence characters (and trailing blanks) on the line.
 FENCE_CLOSE_RE = r"^(`{3,}|~{3,})[ \t]*$"
 #: ATX heading: 1 to 6 `#` and a space.
-HEADING_RE = r"^(#{1,6}) (.*)$"
+HEADING_RE = r"(?s)^(#{1,6}) (.*)\z"
 
 _IV = "array<struct<o:int,c:int>>"
 
@@ -137,9 +137,9 @@ def markdown_nodes(resource: DataFrame) -> DataFrame:
              WHEN exists(_fs.spans, s -> s.o = mi) OR _fs.open = mi THEN 'fence_open'
              WHEN exists(_fs.spans, s -> s.c = mi) THEN 'fence_close'
              WHEN exists(_fs.spans, s -> mi > s.o AND mi < s.c) OR (_fs.open >= 0 AND mi > _fs.open) THEN 'code'
-             WHEN ml RLIKE {_sql_lit(HEADING_RE)} THEN 'heading'
+             WHEN ml RLIKE {lit(HEADING_RE)} THEN 'heading'
              WHEN trim(ml) = '' THEN 'blank'
-             WHEN ml RLIKE {_sql_lit(ITEM_RE)} THEN 'item'
+             WHEN ml RLIKE {lit(ITEM_RE)} THEN 'item'
              ELSE 'text' END))""")
     d = pin(d, kinds, "_k").drop("_lines", "_fs")
     starts = F.expr("""transform(_k, (mk, mi) -> named_struct('i', mk.i, 'line', mk.line, 'kind', mk.kind,
@@ -160,12 +160,12 @@ def markdown_nodes(resource: DataFrame) -> DataFrame:
                         "size(ls) - CASE WHEN ls[size(ls) - 1].line RLIKE '^(`{3,}|~{3,})[ \\t]*$' "
                         "AND size(ls) > 1 THEN 2 ELSE 1 END)")
     items = F.expr(f"""transform(ls, (x, k) -> named_struct('pos', k + 1,
-        'level', CAST(floor(length(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 1)) / 2) + 1 AS INT),
-        'checked', CASE WHEN regexp_extract(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 2), {_sql_lit(CHECKBOX_RE)}, 1) = ''
+        'level', CAST(floor(length(regexp_extract(x.line, {lit(ITEM_RE)}, 1)) / 2) + 1 AS INT),
+        'checked', CASE WHEN regexp_extract(regexp_extract(x.line, {lit(ITEM_RE)}, 2), {lit(CHECKBOX_RE)}, 1) = ''
                         THEN CAST(NULL AS BOOLEAN)
-                        ELSE lower(regexp_extract(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 2),
-                                                  {_sql_lit(CHECKBOX_RE)}, 1)) = 'x' END,
-        'text', trim(regexp_replace(regexp_extract(x.line, {_sql_lit(ITEM_RE)}, 2), {_sql_lit(CHECKBOX_RE)}, ''))))""")
+                        ELSE lower(regexp_extract(regexp_extract(x.line, {lit(ITEM_RE)}, 2),
+                                                  {lit(CHECKBOX_RE)}, 1)) = 'x' END,
+        'text', trim(regexp_replace(regexp_extract(x.line, {lit(ITEM_RE)}, 2), {lit(CHECKBOX_RE)}, ''))))""")
     kind = F.col("kind")
     out = nodes.select(
         "uniform_resource_id", "uri", "section_ordinal", "node_no",
@@ -190,7 +190,3 @@ def markdown_nodes(resource: DataFrame) -> DataFrame:
     return (out.join(secs, ["uniform_resource_id", "section_ordinal"], "left")
             .withColumn("parent_ordinal", F.when(F.col("kind") == "section", F.col("parent_ordinal")))
             .drop("node_no"))
-
-
-def _sql_lit(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"

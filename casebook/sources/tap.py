@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.tree import is_valid_json
+
 #: Streams whose records are kept (as selected for the tap).
 SELECTED_STREAMS = ["issues", "pull_requests", "commits", "comments", "releases"]
 
@@ -23,11 +25,12 @@ TEST_CASE_ID_RE = r"\*\*Test Case ID : \[(.*?)\]\*\*"
 def parse_messages(lines: DataFrame) -> DataFrame:
     """Every line with is_message, type, stream, record (compact JSON, keys as
     written) and value (compact JSON)."""
-    v = F.try_parse_json(F.col("line"))
-    t = F.try_variant_get(v, "$.type", "variant")
-    is_msg = (F.schema_of_variant(v).startswith("OBJECT")
-              & (F.coalesce(F.schema_of_variant(t), F.lit("")) == "STRING"))
     m = F.from_json(F.col("line"), _MESSAGE)
+    # Any value can be read as text; a string cannot be read as anything else.
+    text_only = m["type"].isNotNull()
+    for other in ("double", "boolean", "array<string>", "map<string,string>"):
+        text_only &= F.from_json(F.col("line"), f"type {other}")["type"].isNull()
+    is_msg = F.ltrim("line").startswith("{") & is_valid_json(F.col("line")) & text_only
     return lines.select("file", "line_no", "line", F.coalesce(is_msg, F.lit(False)).alias("is_message"),
                         m["type"].alias("type"), m["stream"].alias("stream"),
                         m["record"].alias("record_json"), m["value"].alias("value_json"))
