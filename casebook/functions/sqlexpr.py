@@ -1,5 +1,5 @@
-"""SQL text for the large higher-order expressions (section levels, block
-fields, list items, annotations).
+"""SQL text for the large higher-order expressions (block fields, list items,
+annotations).
 
 These expressions nest `transform`/`filter` lambdas several levels deep. Built
 through the Python Column API they cost thousands of calls into the JVM per
@@ -68,29 +68,6 @@ def delimit_glued(code: str) -> str:
     return f"regexp_replace({code}, {lit(GLUE_RE)}, '\\n')"
 
 
-# -- section trees ------------------------------------------------------------
-def first_level(tree: str) -> str:
-    return (f"filter(transform({tree}, (tn, ti) -> named_struct('path', array(ti), 's', tn.section)), "
-            f"tx -> tx.s IS NOT NULL)")
-
-
-def next_level(level: str) -> str:
-    return (f"filter(flatten(transform({level}, tp -> transform(tp.s.body, (tn, ti) -> named_struct("
-            f"'path', concat(tp.path, array(ti)), 's', tn.section)))), tx -> tx.s IS NOT NULL)")
-
-
-def level_rows(level: str) -> str:
-    body = ("transform(tx.s.body, tn -> named_struct('is_section', tn.section IS NOT NULL, "
-            "'paragraph', tn.paragraph, 'list', tn.list, 'code_block', tn.code_block))")
-    return (f"transform({level}, tx -> named_struct('path', tx.path, 'depth', tx.s.depth, "
-            f"'title', tx.s.title, 'body', {body}))")
-
-
-def by_path(rows: str) -> str:
-    return (f"array_sort({rows}, (ta, tb) -> CASE WHEN ta.path < tb.path THEN -1 "
-            f"WHEN ta.path > tb.path THEN 1 ELSE 0 END)")
-
-
 # -- own body content -----------------------------------------------------------
 #: `@key value` annotation at the start of a paragraph.
 ANNOTATION_RE = r"^\s*@([\p{L}\p{N}_]+)(?:\s+(\S+))?"
@@ -127,41 +104,14 @@ def first_fields(body: str) -> str:
     return f"coalesce({block_fields(first_code(body))}, {EMPTY_FIELDS})"
 
 
-def list_type_ddl(levels: int) -> str:
-    def t(level: int) -> str:
-        if level > levels:
-            return "string"
-        return f"array<struct<item:array<struct<paragraph:string,list:{t(level + 1)}>>>>"
-    return t(1)
-
-
-def list_item_rows(list_json: str, levels: int) -> str:
+def list_item_rows(items: str) -> str:
     """Items of one list at every nesting level in preorder:
-    array<struct<pos, level, checked, text>>. The list JSON is parsed once and
-    every level is computed once from the level above it."""
+    array<struct<pos, level, checked, text>>."""
     box = lit(CHECKBOX_RE)
-
-    def rows(lv: str) -> str:
-        return (f"transform({lv}, lx -> named_struct('path', lx.path, 'level', lx.level, "
-                f"'para', get(filter(lx.nodes, lq -> lq.paragraph IS NOT NULL), 0).paragraph))")
-
-    def nxt(lv: str) -> str:
-        return (f"flatten(transform({lv}, lp -> flatten(transform(lp.nodes, (ln, lj) -> "
-                f"transform(coalesce(ln.list, array()), (li, lk) -> named_struct("
-                f"'path', concat(lp.path, array(lj, lk)), 'level', lp.level + 1, 'nodes', li.item))))))")
-
-    names = [f"lv{k}" for k in range(1, levels + 1)]
-    allrows = by_path(f"concat({', '.join(rows(n) for n in names)})" if levels > 1 else rows(names[0]))
-    final = (f"transform({allrows}, (lx, lpos) -> named_struct('pos', lpos + 1, 'level', lx.level, "
-             f"'checked', CASE WHEN regexp_extract(lx.para, {box}, 1) = '' THEN CAST(NULL AS BOOLEAN) "
-             f"ELSE lower(regexp_extract(lx.para, {box}, 1)) = 'x' END, "
-             f"'text', regexp_replace(regexp_replace(lx.para, {box}, ''), {TRIM_WS}, '')))")
-    body = final
-    for k in range(levels, 1, -1):
-        body = let(nxt(names[k - 2]), names[k - 1], body)
-    first = (f"transform(lroot, (li, lk) -> named_struct('path', array(lk), 'level', 1, 'nodes', li.item))")
-    body = let(first, names[0], body)
-    return let(f"from_json({list_json}, {lit(list_type_ddl(levels))})", "lroot", body)
+    return (f"transform({items}, (lx, lpos) -> named_struct('pos', lpos + 1, 'level', lx.level, "
+            f"'checked', CASE WHEN regexp_extract(lx.paragraph, {box}, 1) = '' THEN CAST(NULL AS BOOLEAN) "
+            f"ELSE lower(regexp_extract(lx.paragraph, {box}, 1)) = 'x' END, "
+            f"'text', regexp_replace(regexp_replace(lx.paragraph, {box}, ''), {TRIM_WS}, '')))")
 
 
 def own_lists(body: str) -> str:

@@ -1,4 +1,4 @@
-"""Column expressions over the parser's JSON section trees.
+"""Section trees of parsed documents.
 
 A stored tree is a JSON array of nodes::
 
@@ -7,53 +7,102 @@ A stored tree is a JSON array of nodes::
     {"list": [{"item": [node, ...]}, ...]}
     {"code_block": {"code": "...", "type": "yaml", "<info>": "HFM"}}
 
-Child sections sit in their parent's body. Markdown headings have depths 1 to 6
-and a child heading is deeper than its parent, so a tree holds at most six
-levels of sections; the whole tree is parsed once with `from_json` against a
-nested schema of that many levels and flattened with higher-order array
-functions (casebook.functions.sqlexpr, used by casebook.operators.sections).
-No shuffle, no Python: a document is the unit of work and stays in one row
-until the final explode.
+Sections and lists nest to any level, which no fixed schema can hold, so a small
+Arrow function walks each tree and returns its sections as one flat array. A
+document is the unit of work and stays in its row: no shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-#: Section levels a tree can hold (Markdown heading depths 1..6).
-MAX_SECTION_LEVELS = 6
-#: Levels of nested lists read item by item; deeper lists are kept as raw JSON.
-MAX_LIST_LEVELS = 6
-
-_CODE = T.MapType(T.StringType(), T.StringType())
-
-
-def _node_type(level: int, levels: int) -> T.StructType:
-    if level > levels:
-        # below the deepest section level a section is kept as raw JSON text
-        return T.StructType([
-            T.StructField("section", T.StringType()),
-            T.StructField("paragraph", T.StringType()),
-            T.StructField("list", T.StringType()),
-            T.StructField("code_block", _CODE),
-        ])
-    body = T.ArrayType(_node_type(level + 1, levels))
-    return T.StructType([
-        T.StructField("section", T.StructType([
-            T.StructField("depth", T.IntegerType()),
-            T.StructField("title", T.StringType()),
-            T.StructField("body", body),
-        ])),
-        T.StructField("paragraph", T.StringType()),
-        T.StructField("list", T.StringType()),  # raw JSON, read by list_items
-        T.StructField("code_block", _CODE),      # map keeps the key order as written
-    ])
-
-
-def tree_schema(levels: int = MAX_SECTION_LEVELS) -> T.ArrayType:
-    return T.ArrayType(_node_type(1, levels))
+
+#: Own nodes of a section; a list holds its items of all levels, each before its children.
+BODY = ("array<struct<is_section: boolean, paragraph: string, "
+        "list: array<struct<level: int, paragraph: string>>, code_block: map<string, string>>>")
+#: Sections in document order; `path` gives the node positions from the root down.
+SECTIONS = (f"array<struct<ordinal: int, path: array<int>, depth: int, title: string, "
+            f"parent_ordinal: int, end_ordinal: int, body: {BODY}>>")
+
+_NODE = pa.struct([
+    ("is_section", pa.bool_()), ("paragraph", pa.string()),
+    ("list", pa.list_(pa.struct([("level", pa.int32()), ("paragraph", pa.string())]))),
+    ("code_block", pa.map_(pa.string(), pa.string()))])
+_SECTIONS = pa.list_(pa.struct([
+    ("ordinal", pa.int32()), ("path", pa.list_(pa.int32())), ("depth", pa.int32()), ("title", pa.string()),
+    ("parent_ordinal", pa.int32()), ("end_ordinal", pa.int32()), ("body", pa.list_(_NODE))]))
+
+
+def _text(value: object) -> str | None:
+    """A JSON value as text; half of a surrogate pair becomes a question mark."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+
+
+def _part(node: object, key: str, kind: type) -> object:
+    """`node[key]` if it has the expected kind, else None."""
+    value = node.get(key) if isinstance(node, dict) else None
+    return value if isinstance(value, kind) else None
+
+
+def _items(entries: list, level: int, out: list) -> list:
+    for entry in entries:
+        nodes = _part(entry, "item", list)
+        if nodes is None:
+            continue
+        texts = (n["paragraph"] for n in nodes if isinstance(n, dict) and n.get("paragraph") is not None)
+        out.append((level, _text(next(texts, None))))
+        for node in nodes:
+            _items(_part(node, "list", list) or [], level + 1, out)
+    return out
+
+
+def _node(node: object) -> tuple:
+    entries, code = _part(node, "list", list), _part(node, "code_block", dict)
+    return (_part(node, "section", dict) is not None,
+            _text(node.get("paragraph")) if isinstance(node, dict) else None,
+            None if entries is None else _items(entries, 1, []),
+            None if code is None else [(_text(k), _text(v)) for k, v in code.items()])
+
+
+def _walk(nodes: list, path: list[int], parent: int | None, out: list) -> list:
+    for position, node in enumerate(nodes):
+        section = _part(node, "section", dict)
+        if section is None:
+            continue
+        here, ordinal = [*path, position], len(out) + 1
+        body, depth = _part(section, "body", list) or [], section.get("depth")
+        row = {"ordinal": ordinal, "path": here, "title": _text(section.get("title")), "parent_ordinal": parent,
+               "depth": depth if type(depth) is int and abs(depth) < 2 ** 31 else None,
+               "body": [_node(n) for n in body]}
+        out.append(row)
+        _walk(body, here, ordinal, out)
+        row["end_ordinal"] = len(out)
+    return out
+
+
+def sections_of(text: str | None) -> list[dict]:
+    """Sections of one tree; a node of an unknown form costs only itself, and
+    text that is null or no JSON has no sections."""
+    try:
+        tree = json.loads(text or "[]")
+    except ValueError:
+        return []
+    return _walk(tree if isinstance(tree, list) else [tree], [], None, [])
+
+
+def _flatten(texts: pa.Array) -> pa.Array:
+    return pa.array((sections_of(t.as_py()) for t in texts), _SECTIONS)
+
+
+def flat_sections(text: Column) -> Column:
+    """Sections of each tree (see SECTIONS)."""
+    return F.arrow_udf(_flatten, SECTIONS)(text)
 
 
 def cleaned_json(content: Column) -> Column:
@@ -71,9 +120,3 @@ def is_valid_json(text: Column) -> Column:
     one = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), "v array<string>")["v"]
     alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"]
     return F.coalesce((F.size(one) == 1) & alone.isNotNull(), F.lit(False))
-
-
-def parse_tree(text: Column, levels: int = MAX_SECTION_LEVELS) -> Column:
-    """Parse cleaned JSON into the nested node schema (an object root becomes a
-    one-element array)."""
-    return F.from_json(text, tree_schema(levels))

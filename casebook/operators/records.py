@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from casebook.functions import sqlexpr as X
 from casebook.functions.fields import lower_trim, strict_date
-from casebook.functions.tree import MAX_LIST_LEVELS
 from casebook.operators.sections import first_code, first_fields, own_code_blocks
 
 
@@ -114,7 +113,7 @@ def _after_label_paragraph(body: str, label: str) -> str:
 
 def _after_label_list(body: str, label: str) -> str:
     ix = f"transform({body}, (kn, ki) -> named_struct('i', ki, 'p', kn.paragraph, 'l', kn.list))"
-    top = f"filter({X.list_item_rows('kl', MAX_LIST_LEVELS)}, kt -> kt.level = 1)"
+    top = f"filter({X.list_item_rows('kl')}, kt -> kt.level = 1)"
     pick = X.let("get(filter(kix, kx -> kx.i > kat AND kx.l IS NOT NULL), 0).l", "kl",
                  f"CASE WHEN kat IS NOT NULL AND kl IS NOT NULL THEN transform({top}, kt -> kt.text) END")
     return X.let(ix, "kix", X.let(f"get(filter(kix, ka -> ka.p = {X.lit(label)}), 0).i", "kat", pick))
@@ -282,7 +281,7 @@ def evidence_links(classified: DataFrame, known_paths: DataFrame) -> DataFrame:
     column `path`."""
     e = classified.filter(F.col("role") == "evidence").select(
         "uniform_resource_id", "ordinal", F.col("item_id").alias("test_case_id"), "body")
-    items = f"flatten(transform({X.own_lists('body')}, el -> {X.list_item_rows('el.list', MAX_LIST_LEVELS)}))"
+    items = f"flatten(transform({X.own_lists('body')}, el -> {X.list_item_rows('el.list')}))"
     link = X.lit(LINK_RE)
     links = F.expr(f"flatten(transform({items}, et -> arrays_zip("
                    f"regexp_extract_all(et.text, {link}, 1), regexp_extract_all(et.text, {link}, 2))))")
@@ -299,23 +298,11 @@ def evidence_links(classified: DataFrame, known_paths: DataFrame) -> DataFrame:
 
 
 def evidence_nesting_violations(classified: DataFrame) -> DataFrame:
-    """Evidence sections with at least one descendant section.
-
-    In document order a section's descendants are the sections right after it,
-    up to the next section nested at the same or a shallower level. That end is
-    found with one window per nesting level over the document's sections (no
-    pairing of sections)."""
-    from casebook.functions.tree import MAX_SECTION_LEVELS
-
-    w = Window.partitionBy("uniform_resource_id").orderBy("ordinal")
-    after = w.rangeBetween(1, Window.unboundedFollowing)
-    level = F.size("path")
-    ends = [F.min(F.when(level <= lv, F.col("ordinal"))).over(after) for lv in range(1, MAX_SECTION_LEVELS + 1)]
-    s = classified.select("uniform_resource_id", "uri", "ordinal", "path", "title", "role", "item_id")
-    s = (s.withColumn("_end", F.coalesce(F.get(F.array(*ends), level - 1),
-                                         F.max("ordinal").over(Window.partitionBy("uniform_resource_id")) + 1))
-         .withColumn("_next_title", F.first("title").over(after.rangeBetween(1, 1))))
-    v = s.filter((F.col("role") == "evidence") & (F.col("_end") - F.col("ordinal") > 1))
-    return v.select("uniform_resource_id", "uri", "ordinal", "item_id",
-                    (F.col("_end") - F.col("ordinal") - 1).cast("long").alias("n_children"),
-                    F.col("_next_title").alias("first_child_title"))
+    """Evidence sections with at least one section beneath them; in document
+    order these follow right after it."""
+    first = (classified.select("uniform_resource_id", (F.col("ordinal") - 1).alias("ordinal"),
+                               F.col("title").alias("first_child_title")).distinct())
+    parents = classified.filter((F.col("role") == "evidence") & (F.col("end_ordinal") > F.col("ordinal")))
+    return parents.join(first, ["uniform_resource_id", "ordinal"]).select(
+        "uniform_resource_id", "uri", "ordinal", "item_id",
+        (F.col("end_ordinal") - F.col("ordinal")).cast("long").alias("n_children"), "first_child_title")

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casebook.functions.tree import MAX_LIST_LEVELS, MAX_SECTION_LEVELS, parse_tree
-
 from casebook.functions import sqlexpr as X
+from casebook.functions.tree import flat_sections
 
 ROLE_ENTRY = T.StructType([T.StructField("role", T.StringType()),
                            T.StructField("depth", T.IntegerType())])
@@ -80,56 +79,34 @@ def first_fields(body: str = "body") -> Column:
 
 
 def explode_sections(df: DataFrame, json_col: str = "cleaned_json",
-                     roles: Column | None = None, levels: int = MAX_SECTION_LEVELS) -> DataFrame:
+                     roles: Column | None = None) -> DataFrame:
     """One row per section of each document row of `df`, in document order.
 
     Adds ordinal (1-based rank of path), path, depth, title, parent_ordinal,
-    own_paragraphs, body (own nodes) and item_id. With `roles` (an
-    array<struct<role, depth>> column per document), also role (one row per
-    matching role, NULL when none) and project_name (trimmed title of the
-    lowest-depth, then first, project section)."""
-    # Each level of the tree is evaluated once and kept as a column (one
-    # generator step per level), so the expression stays linear in the levels.
+    end_ordinal (the last section beneath it, or its own), own_paragraphs, body
+    (own nodes) and item_id. With `roles` (an array<struct<role, depth>> column
+    per document), also role (one row per matching role, NULL when none) and
+    project_name (trimmed title of the lowest-depth, then first, project section)."""
     keep = [F.col(c) for c in df.columns if c != json_col]
-    d = df.select(*keep, F.explode(F.array(parse_tree(F.col(json_col), levels))).alias("_t"))
-    d = d.select(*keep, F.explode(F.array(F.expr(X.first_level("_t")))).alias("_lv"))
-    d = d.select(*keep, F.expr(X.level_rows("_lv")).alias("_rows"),
-                 F.explode(F.array(F.expr(X.next_level("_lv")))).alias("_nx"))
-    for k in range(3, levels + 1):
-        d = d.select(*keep, F.concat("_rows", F.expr(X.level_rows("_nx"))).alias("_rows"),
-                     F.explode(F.array(F.expr(X.next_level("_nx")))).alias("_nx2")).withColumnRenamed("_nx2", "_nx")
-    d = d.select(*keep, F.explode(F.array(F.expr(X.by_path(f"concat(_rows, {X.level_rows('_nx')})")))).alias("_secs"))
-    d = d.select(*keep, "_secs", F.explode(F.array(F.expr("transform(_secs, sx -> sx.path)"))).alias("_paths"))
-    secs = F.expr(
-        "transform(_secs, (sx, si) -> named_struct('ordinal', si + 1, 'path', sx.path, 'depth', sx.depth, "
-        "'title', sx.title, 'parent_ordinal', CAST(nullif(array_position(_paths, "
-        "slice(sx.path, 1, size(sx.path) - 1)), 0) AS INT), 'body', sx.body))")
-    if roles is None:
-        d = d.select(*keep, secs.alias("_secs"))
-        extra = []
-    else:
-        d = d.select(*keep, secs.alias("_secs"), F.explode(F.array(roles)).alias("_roles"))
-        extra = [F.expr(
-            "trim(array_min(transform(filter(_secs, ps -> exists(_roles, pr -> pr.depth = ps.depth "
-            "AND pr.role = 'project')), ps -> named_struct('d', ps.depth, 'o', ps.ordinal, 't', ps.title))).t)")
-            .alias("project_name"), "_roles"]
-    rows = d.select(*keep, *extra, F.inline("_secs"))
-    base = [c for c in rows.columns if c != "_roles"]
+    # The explode keeps the walk of the tree to once per document.
+    d = df.select("*", F.explode(F.array(flat_sections(F.col(json_col)))).alias("_secs"))
+    own = [F.expr("size(filter(body, pn -> pn.paragraph IS NOT NULL))").alias("own_paragraphs"),
+           item_id("body").alias("item_id")]
     if roles is None:
-        rows = rows.select(*base, F.expr("size(filter(body, pn -> pn.paragraph IS NOT NULL))").alias("own_paragraphs"),
-                           item_id("body").alias("item_id"))
-    else:
-        rows = rows.select(*base, F.expr("size(filter(body, pn -> pn.paragraph IS NOT NULL))").alias("own_paragraphs"),
-                           item_id("body").alias("item_id"),
-                           F.explode_outer(F.expr("transform(filter(_roles, rr -> rr.depth = depth), rr -> rr.role)"))
-                           .alias("role"))
-    return rows
+        return d.select(*keep, F.inline("_secs")).select("*", *own)
+    d = d.select(*keep, "_secs", F.explode(F.array(roles)).alias("_roles"))
+    project = F.expr(
+        "trim(array_min(transform(filter(_secs, ps -> exists(_roles, pr -> pr.depth = ps.depth "
+        "AND pr.role = 'project')), ps -> named_struct('d', ps.depth, 'o', ps.ordinal, 't', ps.title))).t)")
+    rows = d.select(*keep, project.alias("project_name"), "_roles", F.inline("_secs"))
+    role = F.explode_outer(F.expr("transform(filter(_roles, rr -> rr.depth = depth), rr -> rr.role)"))
+    return rows.select(*[c for c in rows.columns if c != "_roles"], *own, role.alias("role"))
 
 
-def tree_sections(clean: DataFrame, levels: int = MAX_SECTION_LEVELS) -> DataFrame:
+def tree_sections(clean: DataFrame) -> DataFrame:
     """Sections of every transform whose cleaned JSON is valid (see clean_content)."""
     rows = explode_sections(clean.filter("is_valid").select(
-        "uniform_resource_transform_id", "uniform_resource_id", "cleaned_json"), levels=levels)
+        "uniform_resource_transform_id", "uniform_resource_id", "cleaned_json"))
     return rows.select("uniform_resource_transform_id", "uniform_resource_id", "ordinal", "path",
                        "depth", "title", "parent_ordinal", "own_paragraphs")
 
@@ -161,10 +138,10 @@ def section_paragraphs(sections: DataFrame, keys: list[str] | None = None) -> Da
     return p.select(*keys, (F.col("i") + 1).cast("int").alias("para_no"), "text")
 
 
-def list_item_rows(list_json: str, levels: int = MAX_LIST_LEVELS) -> Column:
-    """Items of one list (SQL text of its raw JSON) at every nesting level in
+def list_item_rows(items: str) -> Column:
+    """Items of one list (SQL text of its column) at every nesting level in
     preorder: array<struct<pos, level, checked, text>>."""
-    return F.expr(X.list_item_rows(list_json, levels))
+    return F.expr(X.list_item_rows(items))
 
 
 def own_lists(body: str = "body") -> Column:

@@ -2,6 +2,7 @@
 themselves. All inputs are made up for these tests."""
 
 import datetime
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from casebook.functions.sqlexpr import LABEL_RE
 from casebook.functions.tree import is_valid_json
 from casebook.operators.records import LINK_RE, plan_body_paragraphs
-from casebook.operators.sections import role_map
+from casebook.operators.sections import explode_sections, list_items, role_map
 from casebook.operators.tracking import merge_issue_batch, split_issue_batch
 from casebook.sources.markdown import ingest_markdown_plans
 from casebook.sources.tap import parse_messages, tap_bookmark
@@ -71,3 +72,34 @@ def test_merging_a_batch_twice_adds_nothing(spark):
     assert merge_issue_batch(once, batch, "2026-01-01 00:00:00").count() == 3
     _, rejected = split_issue_batch(empty, batch)
     assert [(r.issue_id, r.issue_number, r.rule) for r in rejected.collect()] == [("i2", 1, "pk")]
+
+
+def _sections(spark, tree):
+    df = spark.createDataFrame([("a", json.dumps(tree))], "uniform_resource_id string, cleaned_json string")
+    return explode_sections(df)
+
+
+def test_an_odd_node_costs_only_itself(spark):
+    part = lambda title, *body: {"section": {"depth": 1, "title": title, "body": list(body)}}
+    tree = ["text", part("one", "text", {"paragraph": "@id A"}, 7, None, {"list": "x"}, {"code_block": 3}), {"section": 5},
+            part("two", {"section": {"depth": "deep", "title": 9, "body": "none"}})]
+    got = _sections(spark, tree).orderBy("ordinal").collect()
+    assert [(r.path, r.depth, r.title, r.parent_ordinal, r.end_ordinal, r.own_paragraphs, r.item_id) for r in got] == [
+        ([1], 1, "one", None, 1, 1, "A"), ([3], 1, "two", None, 3, 0, None), ([3, 0], None, "9", 2, 3, 0, None)]
+
+
+def test_sections_and_lists_of_any_depth(spark):
+    section, items = {"paragraph": "end"}, None
+    for level in range(12, 0, -1):
+        section = {"section": {"depth": level, "title": f"t{level}", "body": [section]}}
+        items = [{"item": [{"paragraph": f"[x] i{level}"}, *([{"list": items}] if items else [])]}]
+    got = _sections(spark, [section]).orderBy("ordinal").collect()
+    assert [(r.depth, r.parent_ordinal) for r in got] == [(n, n - 1 or None) for n in range(1, 13)]
+    listed = list_items(_sections(spark, [{"section": {"depth": 1, "title": "t", "body": [{"list": items}]}}]),
+                        ["uniform_resource_id"]).orderBy("pos").collect()
+    assert [(r.level, r.checked, r.text) for r in listed] == [(n, True, f"i{n}") for n in range(1, 13)]
+
+
+def test_text_that_is_no_tree_has_no_sections(spark):
+    df = spark.createDataFrame([(None,), ("",), ("[",), ("3",), ('[{"section":{"title":"\\ud800"}}]',)], "cleaned_json string")
+    assert [r.title for r in explode_sections(df).collect()] == ["?"]
