@@ -1,14 +1,15 @@
 """Evidence state: latest per case, decided cycles, history, changes and as-of.
 
 "Latest" means the greatest cycle compared as text (so 1.10 < 1.9, as authors'
-tools order them), ties going to the later section. Picks use `max_by` over a
+tools order them) or, where asked, as a version (1.9 < 1.10), ties going to the
+later section. Picks use `max_by` over a
 struct key, which aggregates map-side; comparisons across versions of a file use
 the skew-safe `rank_within` plus equi-joins instead of windows over a hot key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.ranking import rank_within
@@ -16,15 +17,29 @@ from casebook.operators.ranking import rank_within
 EVIDENCE_FIELDS = ["cycle", "cycle_date", "severity", "assignee", "status", "issue_id"]
 
 
-def latest_evidence(evidence: DataFrame) -> DataFrame:
+def cycle_order(cycle: Column) -> Column:
+    """Sort key of a cycle as a version: its numbers part by part, a missing part
+    lowest (1 < 1.9 < 1.10 = 1.010); NULL for other text than dotted numbers.
+    Numbers of any size compare by their length, then as text."""
+    text = F.trim(cycle)
+    digits = F.transform(F.split(text, r"\."), lambda part: F.regexp_replace(part, r"^0+(?=\d)", ""))
+    return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)*$"), F.transform(digits, lambda d: F.struct(F.length(d).alias("n"), d.alias("d"))))
+
+
+def _recency(cycle: Column, version_order: bool) -> Column:
+    keys = [cycle_order(cycle).alias("v")] if version_order else []
+    return F.struct(*keys, cycle.alias("c"), F.col("ordinal"))
+
+
+def latest_evidence(evidence: DataFrame, version_order: bool = False) -> DataFrame:
     e = evidence.filter(F.col("test_case_id").isNotNull())
     cols = ["ordinal", "project_name", *EVIDENCE_FIELDS]
     g = e.groupBy("uniform_resource_id", "test_case_id").agg(
-        F.max_by(F.struct(*cols), F.struct("cycle", "ordinal")).alias("v"))
+        F.max_by(F.struct(*cols), _recency(F.col("cycle"), version_order)).alias("v"))
     return g.select("uniform_resource_id", "test_case_id", *[F.col("v")[c].alias(c) for c in cols])
 
 
-def case_status(classified: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def case_status(classified: DataFrame, version_order: bool = False) -> DataFrame:
     """One row per (document, case id): the first case section with that @id and
     its latest evidence (NULLs when it has none). Cases and evidence are reduced
     in a single aggregation by (document, case id)."""
@@ -41,7 +56,7 @@ def case_status(classified: DataFrame, records: DataFrame | None = None) -> Data
         F.first("uri").alias("uri"), F.first("file_basename").alias("file_basename"),
         F.first("project_name").alias("project_name"),
         F.min_by(F.when(is_case, case), F.when(is_case, F.col("ordinal"))).alias("c"),
-        F.max_by(F.when(is_ev, ev), F.when(is_ev, F.struct(ev["cycle"].alias("c"), F.col("ordinal"))))
+        F.max_by(F.when(is_ev, ev), F.when(is_ev, _recency(ev["cycle"], version_order)))
         .alias("e"),
         F.max(is_case.cast("int")).alias("_has_case"))
     g = g.filter(F.col("_has_case") == 1)

@@ -82,12 +82,12 @@ class Corpus:
     def case_records(self) -> DataFrame:
         return rec.case_records(self.classified())
 
-    def case_status(self) -> DataFrame:
+    def case_status(self, version_order: bool = False) -> DataFrame:
         """One row per (document, case id): the rebuilt case-status table."""
-        return ev.case_status(self.classified())
+        return ev.case_status(self.classified(), version_order)
 
-    def latest_evidence(self) -> DataFrame:
-        return ev.latest_evidence(self.evidence_records())
+    def latest_evidence(self, version_order: bool = False) -> DataFrame:
+        return ev.latest_evidence(self.evidence_records(), version_order)
 
     # -- every version -----------------------------------------------------
     def versions(self, ranked: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators import documents as docs
 from casebook.operators import evidence as ev
+from casebook.operators import findings as fnd
 from casebook.operators import issues as iss
 from casebook.operators import metrics as met
 from casebook.operators import records as rec
@@ -274,24 +275,29 @@ def evidence_nesting_violations(spark: SparkSession, root: str) -> DataFrame:
     return rec.evidence_nesting_violations(_c(spark, root).classified())
 
 
-def evidence_links(spark: SparkSession, root: str) -> DataFrame:
-    """Attachment links under evidence sections, flagged when no ingested file matches."""
-    c = _c(spark, root)
-    known = c.resource.select(F.col("uri").alias("path"))
+def _known_paths(spark: SparkSession, root: str) -> DataFrame:
+    known = read_table(spark, root, "uniform_resource").select(F.col("uri").alias("path"))
     if table_exists(spark, root, "run_result"):
         known = known.unionByName(read_table(spark, root, "run_result").select(F.col("uri").alias("path")))
-    return rec.evidence_links(c.classified(), known)
+    return known
+
+
+def evidence_links(spark: SparkSession, root: str) -> DataFrame:
+    """Attachment links under evidence sections, flagged when no ingested file matches."""
+    return rec.evidence_links(_c(spark, root).classified(), _known_paths(spark, root))
 
 
 # -- evidence state ------------------------------------------------------
-def rebuild_evidence_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The case-status table: one row per case with its latest evidence."""
-    return _c(spark, root).case_status()
+def rebuild_evidence_tables(spark: SparkSession, root: str, version_order: bool = False) -> DataFrame:
+    """The case-status table: one row per case with its latest evidence.
+    Cycles compare as text, with `version_order` as versions (1.9 < 1.10)."""
+    return _c(spark, root).case_status(version_order)
 
 
-def latest_evidence(spark: SparkSession, root: str) -> DataFrame:
-    """The evidence with the highest cycle for every case of every current document."""
-    return _c(spark, root).latest_evidence()
+def latest_evidence(spark: SparkSession, root: str, version_order: bool = False) -> DataFrame:
+    """The evidence with the highest cycle for every case of every current document.
+    Cycles compare as text, with `version_order` as versions (1.9 < 1.10)."""
+    return _c(spark, root).latest_evidence(version_order)
 
 
 def case_evidence_json(spark: SparkSession, root: str) -> DataFrame:
@@ -443,29 +449,29 @@ def ingest_markdown_plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- metrics ---------------------------------------------------------------
-def success_rate(spark: SparkSession, root: str) -> DataFrame:
+def success_rate(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
     """Per project, passed and failed cases and their share of all cases."""
-    return met.success_rate(_c(spark, root).case_status())
+    return met.success_rate(_optional(_c(spark, root).case_status(), "project_name", project))
 
 
-def decided_percentage(spark: SparkSession, root: str) -> DataFrame:
+def decided_percentage(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
     """Per project, passed versus failed share among decided evidence."""
-    return met.decided_percentage(decided_case_status(spark, root))
+    return met.decided_percentage(_optional(decided_case_status(spark, root), "project_name", project))
 
 
-def execution_share(spark: SparkSession, root: str) -> DataFrame:
+def execution_share(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
     """Per project, automated and manual cases and their share."""
-    return met.execution_share(_c(spark, root).case_records())
+    return met.execution_share(_optional(_c(spark, root).case_records(), "project_name", project))
 
 
-def cycle_summary(spark: SparkSession, root: str) -> DataFrame:
+def cycle_summary(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
     """Evidence records per cycle, cycle date and project."""
-    return met.cycle_summary(_c(spark, root).evidence_records())
+    return met.cycle_summary(_optional(_c(spark, root).evidence_records(), "project_name", project))
 
 
-def failure_pass_rate(spark: SparkSession, root: str) -> DataFrame:
+def failure_pass_rate(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
     """Per project, percent of distinct cases failed or reopened, and its complement."""
-    return met.failure_pass_rate(_c(spark, root).case_status())
+    return met.failure_pass_rate(_optional(_c(spark, root).case_status(), "project_name", project))
 
 
 def assignee_rollup(spark: SparkSession, root: str, project: str | None = None,
@@ -495,10 +501,10 @@ def assignee_productivity(spark: SparkSession, root: str, project: str | None =
     return met.assignee_productivity(_c(spark, root).latest_evidence(), project)
 
 
-def project_dashboard(spark: SparkSession, root: str) -> DataFrame:
+def project_dashboard(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
     """One row of home-page cards per project."""
     c = _c(spark, root)
-    cl = c.classified_hub()
+    cl = _optional(c.classified_hub(), "project_name", project)
     return met.project_dashboard(ev.case_status(cl), iss.embedded_issues(cl), rec.suite_records(cl),
                                  rec.plan_records(cl))
 
@@ -536,9 +542,9 @@ def cases_by_status(spark: SparkSession, root: str, group: str = "all",
 
 
 def cases_by_cycle(spark: SparkSession, root: str, cycle: str | None = None,
-                   status: str | None = None) -> DataFrame:
-    """Evidence with its case's title and requirement, optionally for one cycle and status."""
-    cl = _c(spark, root).classified_hub()
+                   status: str | None = None, project: str | None = None) -> DataFrame:
+    """Evidence with its case's title and requirement, optionally for one cycle, status and project."""
+    cl = _optional(_c(spark, root).classified_hub(), "project_name", project)
     e = _optional(_optional(rec.evidence_records(cl), "cycle", cycle), "status", status)
     e = e.filter(F.col("test_case_id").isNotNull()).select(
         "uniform_resource_id", F.col("ordinal").alias("evidence_ordinal"), "test_case_id", "cycle",
@@ -604,6 +610,34 @@ def default_project(spark: SparkSession, root: str, requested: str | None = None
     return met.default_project(project_options(spark, root), requested)
 
 
+# -- findings --------------------------------------------------------------
+def flaky_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Automated cases that both pass and fail within one cycle, with flips, streaks and main error."""
+    return fnd.flaky_cases(read_table(spark, root, "run_result"))
+
+
+def cycle_regressions(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+    """Cases that passed in one cycle and failed in the next, and whether they passed again later."""
+    return fnd.cycle_regressions(_optional(_c(spark, root).evidence_records(), "project_name", project))
+
+
+def audit_rewritten_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded results that a later version of their file altered or deleted."""
+    c = _c(spark, root)
+    return fnd.rewritten_evidence(c.evidence_records_history(ranked=False), c.versions(ranked=False))
+
+
+def reconcile_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Failures without an open defect, open defects of passed cases and defects of unknown cases."""
+    cl = _c(spark, root).classified_hub()
+    return fnd.reconcile_defects(ev.case_status(cl), iss.embedded_issues(cl), load_issue_detail(spark, root))
+
+
+def validate_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Breaches of the authoring rules in current documents, one row each."""
+    return fnd.plan_breaches(_c(spark, root).classified(), _known_paths(spark, root))
+
+
 # -- incremental forms -------------------------------------------------------
 def incremental_case_status(spark: SparkSession, root: str) -> DataFrame:
     """Latest evidence per (uri, case) kept by a stream of versions (see
