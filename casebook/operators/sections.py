@@ -103,6 +103,13 @@ def explode_sections(df: DataFrame, json_col: str = "cleaned_json",
     return rows.select(*[c for c in rows.columns if c != "_roles"], *own, role.alias("role"))
 
 
+def slim_sections(classified: DataFrame) -> DataFrame:
+    """Sections with the fields of their first own block (`_f`) and their own code
+    blocks (`_codes`) in place of the body: what most reports read."""
+    return classified.select(*[c for c in classified.columns if c != "body"], first_fields("body").alias("_f"),
+                             own_code_blocks("body").alias("_codes"))
+
+
 def tree_sections(clean: DataFrame) -> DataFrame:
     """Sections of every transform whose cleaned JSON is valid (see clean_content)."""
     rows = explode_sections(clean.filter("is_valid").select(

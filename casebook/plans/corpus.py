@@ -4,7 +4,8 @@
 frames every report builds on: current documents (newest version per file),
 their classified sections, case and evidence records, the case-status table,
 and the same for every ingested version (history). Frames are lazily built
-DataFrames; nothing is collected.
+DataFrames; nothing is collected. With `hub`, the folder of a stored hub (see
+casebook.streaming.report_hub), current sections come from there, unparsed.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from casebook.operators import records as rec
 from casebook.operators import sections as sec
 from casebook.session import durable
 from casebook.sources.tables import read_table
+from casebook.streaming.report_hub import read_hub
 
 DOC_COLUMNS = ["uniform_resource_id", "uniform_resource_transform_id", "uri", "file_basename",
                "last_modified_at", "ingested_at"]
 
 
 class Corpus:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, hub: str | None = None):
         self.spark = spark
         self.root = root
+        self.hub = hub
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -66,25 +69,24 @@ class Corpus:
         return sec.explode_sections(snap, roles=roles)
 
     def classified_hub(self) -> DataFrame:
-        """Classified sections materialised once (in the shared checkpoint
-        folder) for reports that read them several times, so the corpus is
-        parsed once per report."""
-        cl = self.classified()
-        # Downstream reads the first block's fields and the own code blocks,
-        # not whole bodies; keeping only those makes the table small.
-        slim = cl.select(*[c for c in cl.columns if c != "body"], sec.first_fields("body").alias("_f"),
-                         sec.own_code_blocks("body").alias("_codes"))
-        return durable(slim)
+        """Classified sections without their bodies: the stored hub if there is
+        one, else materialised once (in the shared checkpoint folder), so that a
+        report that reads them several times parses the corpus once."""
+        return read_hub(self.spark, self.hub) if self.hub else durable(sec.slim_sections(self.classified()))
+
+    def _fields(self) -> DataFrame:
+        """Classified sections for reports that read them once."""
+        return read_hub(self.spark, self.hub) if self.hub else self.classified()
 
     def evidence_records(self) -> DataFrame:
-        return rec.evidence_records(self.classified())
+        return rec.evidence_records(self._fields())
 
     def case_records(self) -> DataFrame:
-        return rec.case_records(self.classified())
+        return rec.case_records(self._fields())
 
     def case_status(self, version_order: bool = False) -> DataFrame:
         """One row per (document, case id): the rebuilt case-status table."""
-        return ev.case_status(self.classified(), version_order)
+        return ev.case_status(self._fields(), version_order)
 
     def latest_evidence(self, version_order: bool = False) -> DataFrame:
         return ev.latest_evidence(self.evidence_records(), version_order)

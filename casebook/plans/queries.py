@@ -3,7 +3,8 @@ a DataFrame over the tables below `root` (`<root>/<table>.parquet`).
 
 These are the entry points a data team schedules or calls from a page. Optional
 parameters default to "all" (no filter); required dates default to fixed values
-so a run never depends on the clock.
+so a run never depends on the clock. Reports with a parameter `hub` read current
+sections from that stored hub (casebook.streaming.report_hub) if it is given.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ from casebook.sources import markdown as md
 from casebook.sources import runs as rr
 from casebook.sources import tap as tp
 from casebook.sources.tables import empty_table, read_table, table_exists
+from casebook.streaming.report_hub import refresh_report_hub as build_hub
 
 DEFAULT_AS_OF_DATE = "2026-01-01"
 DEFAULT_AS_OF_TIME = "2026-01-01 00:00:00"
 DEFAULT_ROLE_MAP = [(1, "plan"), (2, "suite"), (3, "case"), (4, "evidence")]
 
 
-def _c(spark: SparkSession, root: str) -> Corpus:
-    return Corpus(spark, root)
+def _c(spark: SparkSession, root: str, hub: str | None = None) -> Corpus:
+    return Corpus(spark, root, hub)
 
 
 # -- sources and documents ------------------------------------------------
@@ -152,9 +154,9 @@ def project_sections(spark: SparkSession, root: str) -> DataFrame:
     return rec.project_sections(_c(spark, root).classified())
 
 
-def evidence_records(spark: SparkSession, root: str) -> DataFrame:
+def evidence_records(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """One typed evidence record per evidence section of current documents."""
-    return _c(spark, root).evidence_records()
+    return _c(spark, root, hub).evidence_records()
 
 
 def evidence_records_history(spark: SparkSession, root: str) -> DataFrame:
@@ -164,9 +166,9 @@ def evidence_records_history(spark: SparkSession, root: str) -> DataFrame:
         "project_name", "test_case_id", "cycle", "cycle_date", "severity", "assignee", "status", "issue_id")
 
 
-def case_records(spark: SparkSession, root: str) -> DataFrame:
+def case_records(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """One record per test-case section of current documents with its metadata fields."""
-    return _c(spark, root).case_records()
+    return _c(spark, root, hub).case_records()
 
 
 def suite_records(spark: SparkSession, root: str) -> DataFrame:
@@ -257,9 +259,9 @@ def plan_case_membership(spark: SparkSession, root: str) -> DataFrame:
     return rec.plan_case_membership(_c(spark, root).classified())
 
 
-def case_count(spark: SparkSession, root: str) -> DataFrame:
+def case_count(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """Per current document: project, strategy/plan/suite titles and number of cases."""
-    c = _c(spark, root)
+    c = _c(spark, root, hub)
     cl = c.classified_hub()
     counted = rec.case_count(cl).drop("uri", "project_name")
     d = c.snapshot().select("uniform_resource_id", "uri")
@@ -288,26 +290,26 @@ def evidence_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- evidence state ------------------------------------------------------
-def rebuild_evidence_tables(spark: SparkSession, root: str, version_order: bool = False) -> DataFrame:
+def rebuild_evidence_tables(spark: SparkSession, root: str, version_order: bool = False, hub: str | None = None) -> DataFrame:
     """The case-status table: one row per case with its latest evidence.
     Cycles compare as text, with `version_order` as versions (1.9 < 1.10)."""
-    return _c(spark, root).case_status(version_order)
+    return _c(spark, root, hub).case_status(version_order)
 
 
-def latest_evidence(spark: SparkSession, root: str, version_order: bool = False) -> DataFrame:
+def latest_evidence(spark: SparkSession, root: str, version_order: bool = False, hub: str | None = None) -> DataFrame:
     """The evidence with the highest cycle for every case of every current document.
     Cycles compare as text, with `version_order` as versions (1.9 < 1.10)."""
-    return _c(spark, root).latest_evidence(version_order)
+    return _c(spark, root, hub).latest_evidence(version_order)
 
 
-def case_evidence_json(spark: SparkSession, root: str) -> DataFrame:
+def case_evidence_json(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """All evidence of each case of a current document as one ordered list."""
-    return ev.case_evidence_json(_c(spark, root).evidence_records())
+    return ev.case_evidence_json(_c(spark, root, hub).evidence_records())
 
 
-def decided_case_status(spark: SparkSession, root: str) -> DataFrame:
+def decided_case_status(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """Evidence rows of each case's highest decided cycle (passed, failed, reopen)."""
-    return ev.decided_case_status(_c(spark, root).evidence_records())
+    return ev.decided_case_status(_c(spark, root, hub).evidence_records())
 
 
 def evidence_history(spark: SparkSession, root: str) -> DataFrame:
@@ -344,9 +346,9 @@ def embedded_issues(spark: SparkSession, root: str) -> DataFrame:
     return iss.embedded_issues(_c(spark, root).classified())
 
 
-def open_issue_age(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE) -> DataFrame:
+def open_issue_age(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF_DATE, hub: str | None = None) -> DataFrame:
     """Age in days of each open embedded defect at `as_of`, with the case it belongs to."""
-    c = _c(spark, root)
+    c = _c(spark, root, hub)
     cl = c.classified_hub()
     return iss.open_issue_age(iss.embedded_issues(cl), rec.case_records(cl), as_of)
 
@@ -449,45 +451,45 @@ def ingest_markdown_plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- metrics ---------------------------------------------------------------
-def success_rate(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def success_rate(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Per project, passed and failed cases and their share of all cases."""
-    return met.success_rate(_optional(_c(spark, root).case_status(), "project_name", project))
+    return met.success_rate(_optional(_c(spark, root, hub).case_status(), "project_name", project))
 
 
-def decided_percentage(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def decided_percentage(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Per project, passed versus failed share among decided evidence."""
-    return met.decided_percentage(_optional(decided_case_status(spark, root), "project_name", project))
+    return met.decided_percentage(_optional(decided_case_status(spark, root, hub), "project_name", project))
 
 
-def execution_share(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def execution_share(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Per project, automated and manual cases and their share."""
-    return met.execution_share(_optional(_c(spark, root).case_records(), "project_name", project))
+    return met.execution_share(_optional(_c(spark, root, hub).case_records(), "project_name", project))
 
 
-def cycle_summary(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def cycle_summary(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Evidence records per cycle, cycle date and project."""
-    return met.cycle_summary(_optional(_c(spark, root).evidence_records(), "project_name", project))
+    return met.cycle_summary(_optional(_c(spark, root, hub).evidence_records(), "project_name", project))
 
 
-def failure_pass_rate(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def failure_pass_rate(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Per project, percent of distinct cases failed or reopened, and its complement."""
-    return met.failure_pass_rate(_optional(_c(spark, root).case_status(), "project_name", project))
+    return met.failure_pass_rate(_optional(_c(spark, root, hub).case_status(), "project_name", project))
 
 
 def assignee_rollup(spark: SparkSession, root: str, project: str | None = None,
-                    assignee: str | None = None) -> DataFrame:
+                    assignee: str | None = None, hub: str | None = None) -> DataFrame:
     """Per assignee, total, passed, failed and closed cases."""
-    return met.assignee_rollup(_c(spark, root).case_status(), project, assignee)
+    return met.assignee_rollup(_c(spark, root, hub).case_status(), project, assignee)
 
 
-def requirement_traceability(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def requirement_traceability(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Per requirement, cases tracing to it and how many passed, failed or closed."""
-    return met.requirement_traceability(_c(spark, root).case_status(), project)
+    return met.requirement_traceability(_c(spark, root, hub).case_status(), project)
 
 
-def unassigned_rollup(spark: SparkSession, root: str) -> DataFrame:
+def unassigned_rollup(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """Counts of cases whose latest evidence has no assignee."""
-    return met.unassigned_rollup(_c(spark, root).case_status())
+    return met.unassigned_rollup(_c(spark, root, hub).case_status())
 
 
 def cycle_history(spark: SparkSession, root: str, date_from: str = "2024-01-01",
@@ -496,23 +498,23 @@ def cycle_history(spark: SparkSession, root: str, date_from: str = "2024-01-01",
     return met.cycle_history(_c(spark, root).evidence_records_history(ranked=False), date_from, date_to, project)
 
 
-def assignee_productivity(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def assignee_productivity(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Cases whose latest evidence each assignee holds."""
-    return met.assignee_productivity(_c(spark, root).latest_evidence(), project)
+    return met.assignee_productivity(_c(spark, root, hub).latest_evidence(), project)
 
 
-def project_dashboard(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def project_dashboard(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """One row of home-page cards per project."""
-    c = _c(spark, root)
+    c = _c(spark, root, hub)
     cl = _optional(c.classified_hub(), "project_name", project)
     return met.project_dashboard(ev.case_status(cl), iss.embedded_issues(cl), rec.suite_records(cl),
                                  rec.plan_records(cl))
 
 
 def suite_case_totals(spark: SparkSession, root: str, project: str | None = None,
-                      uri: str | None = None) -> DataFrame:
+                      uri: str | None = None, hub: str | None = None) -> DataFrame:
     """Suites with their document-wide and own case counts."""
-    cl = _c(spark, root).classified_hub()
+    cl = _c(spark, root, hub).classified_hub()
     if uri is not None:
         cl = cl.filter(F.col("uri") == uri)
     per_doc = (cl.filter(F.col("role") == "case").groupBy("uniform_resource_id")
@@ -520,15 +522,15 @@ def suite_case_totals(spark: SparkSession, root: str, project: str | None = None
     return met.suite_case_totals(rec.suite_records(cl), per_doc, rec.suite_case_membership(cl), project)
 
 
-def plan_suite_totals(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def plan_suite_totals(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Plans with the number of suites in their document."""
-    cl = _c(spark, root).classified_hub()
+    cl = _c(spark, root, hub).classified_hub()
     return met.plan_suite_totals(rec.plan_records(cl), rec.suite_records(cl), project)
 
 
-def requirement_evidence_matrix(spark: SparkSession, root: str) -> DataFrame:
+def requirement_evidence_matrix(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """Requirement to case to latest evidence to automated runs, gaps visible."""
-    c = _c(spark, root)
+    c = _c(spark, root, hub)
     cl = c.classified_hub()
     return met.requirement_evidence_matrix(rec.case_records(cl), ev.latest_evidence(rec.evidence_records(cl)),
                                            read_table(spark, root, "run_result"))
@@ -536,15 +538,15 @@ def requirement_evidence_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 # -- listings and page parameters -------------------------------------------
 def cases_by_status(spark: SparkSession, root: str, group: str = "all",
-                    project: str | None = None) -> DataFrame:
+                    project: str | None = None, hub: str | None = None) -> DataFrame:
     """Cases of a status group (all, passed, failed, defects, todo, reopened)."""
-    return met.cases_by_status(_c(spark, root).case_status(), group, project)
+    return met.cases_by_status(_c(spark, root, hub).case_status(), group, project)
 
 
 def cases_by_cycle(spark: SparkSession, root: str, cycle: str | None = None,
-                   status: str | None = None, project: str | None = None) -> DataFrame:
+                   status: str | None = None, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Evidence with its case's title and requirement, optionally for one cycle, status and project."""
-    cl = _optional(_c(spark, root).classified_hub(), "project_name", project)
+    cl = _optional(_c(spark, root, hub).classified_hub(), "project_name", project)
     e = _optional(_optional(rec.evidence_records(cl), "cycle", cycle), "status", status)
     e = e.filter(F.col("test_case_id").isNotNull()).select(
         "uniform_resource_id", F.col("ordinal").alias("evidence_ordinal"), "test_case_id", "cycle",
@@ -558,26 +560,26 @@ def cases_by_cycle(spark: SparkSession, root: str, cycle: str | None = None,
 
 
 def cases_by_requirement(spark: SparkSession, root: str, requirement: str | None = None,
-                         status: str | None = None) -> DataFrame:
+                         status: str | None = None, hub: str | None = None) -> DataFrame:
     """Cases tracing to one requirement (all by default), optionally with one status."""
-    s = _optional(_optional(_c(spark, root).case_status(), "requirement_id", requirement),
+    s = _optional(_optional(_c(spark, root, hub).case_status(), "requirement_id", requirement),
                   "test_case_status", status)
     return s.select("uniform_resource_id", "test_case_id", "test_case_title", "project_name", "requirement_id",
                     "test_case_status")
 
 
 def cases_by_assignee(spark: SparkSession, root: str, assignee: str | None = None,
-                      status: str | None = None) -> DataFrame:
+                      status: str | None = None, hub: str | None = None) -> DataFrame:
     """Cases whose latest evidence belongs to an assignee, optionally with one status."""
-    s = _optional(_optional(_c(spark, root).case_status(), "latest_assignee", assignee),
+    s = _optional(_optional(_c(spark, root, hub).case_status(), "latest_assignee", assignee),
                   "test_case_status", status)
     return s.select("uniform_resource_id", "test_case_id", "test_case_title", "project_name", "latest_assignee",
                     "test_case_status")
 
 
-def cases_by_execution(spark: SparkSession, root: str, execution_type: str = "Automation") -> DataFrame:
+def cases_by_execution(spark: SparkSession, root: str, execution_type: str = "Automation", hub: str | None = None) -> DataFrame:
     """Automated or manual cases with their current status."""
-    cl = _c(spark, root).classified_hub()
+    cl = _c(spark, root, hub).classified_hub()
     cs = rec.case_records(cl).filter(F.lower("execution_type") == execution_type.lower())
     st = ev.case_status(cl).select(F.col("uniform_resource_id").alias("status_uniform_resource_id"),
                                    "test_case_id", "project_name", "test_case_status")
@@ -587,9 +589,9 @@ def cases_by_execution(spark: SparkSession, root: str, execution_type: str = "Au
 
 
 def paged_case_listing(spark: SparkSession, root: str, group: str = "all", project: str | None = None,
-                       limit: int = 50, offset: int = 0) -> DataFrame:
+                       limit: int = 50, offset: int = 0, hub: str | None = None) -> DataFrame:
     """One page of a case listing in a stable order, with the total row count."""
-    rows = met.cases_by_status(_c(spark, root).case_status(), group, project)
+    rows = met.cases_by_status(_c(spark, root, hub).case_status(), group, project)
     page = met.paged(rows, ["test_case_id", "uniform_resource_id"], limit, offset)
     return page.select("row_no", "uniform_resource_id", "test_case_id", "test_case_title", "test_case_status",
                        "total_rows")
@@ -600,9 +602,9 @@ def project_options(spark: SparkSession, root: str) -> DataFrame:
     return met.project_options(rec.project_sections(_c(spark, root).classified()))
 
 
-def assignee_options(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def assignee_options(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Choices for an assignee selector: ALL first, then every assignee."""
-    return met.assignee_options(_c(spark, root).case_status(), project)
+    return met.assignee_options(_c(spark, root, hub).case_status(), project)
 
 
 def default_project(spark: SparkSession, root: str, requested: str | None = None) -> DataFrame:
@@ -616,9 +618,9 @@ def flaky_cases(spark: SparkSession, root: str) -> DataFrame:
     return fnd.flaky_cases(read_table(spark, root, "run_result"))
 
 
-def cycle_regressions(spark: SparkSession, root: str, project: str | None = None) -> DataFrame:
+def cycle_regressions(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
     """Cases that passed in one cycle and failed in the next, and whether they passed again later."""
-    return fnd.cycle_regressions(_optional(_c(spark, root).evidence_records(), "project_name", project))
+    return fnd.cycle_regressions(_optional(_c(spark, root, hub).evidence_records(), "project_name", project))
 
 
 def audit_rewritten_evidence(spark: SparkSession, root: str) -> DataFrame:
@@ -627,9 +629,9 @@ def audit_rewritten_evidence(spark: SparkSession, root: str) -> DataFrame:
     return fnd.rewritten_evidence(c.evidence_records_history(ranked=False), c.versions(ranked=False))
 
 
-def reconcile_defects(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_defects(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """Failures without an open defect, open defects of passed cases and defects of unknown cases."""
-    cl = _c(spark, root).classified_hub()
+    cl = _c(spark, root, hub).classified_hub()
     return fnd.reconcile_defects(ev.case_status(cl), iss.embedded_issues(cl), load_issue_detail(spark, root))
 
 
@@ -646,6 +648,12 @@ def incremental_case_status(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root)
 
 
+def refresh_report_hub(spark: SparkSession, root: str) -> DataFrame:
+    """The stored hub of current sections with their fields, built by a stream of
+    versions (see casebook.streaming.report_hub)."""
+    return build_hub(spark, root)
+
+
 def discover_roles(spark: SparkSession, root: str) -> DataFrame:
     """Inferred heading roles of the newest version of every file (documents
     with their own map are included and flagged, so the inference can be

@@ -1,8 +1,9 @@
 """Latest evidence per (file, case) kept current as versions arrive as a stream.
 
-Versions (uniform_resource rows) arrive in any order and batch size. Each
-micro-batch is parsed and classified like a rebuild, reduced to one candidate
-per (uri, case) from each version, and merged into the status table by key.
+Versions, their parser output and their path rows arrive in any order and batch
+size. A version counts from the batch that completes it: it is parsed and
+classified like a rebuild, reduced to one candidate per (uri, case), and merged
+into the status table by key.
 The winner is decided by content, not arrival: greatest cycle (as text), then
 the version's last_modified_at, then its id, then the later section. The pick
 is associative, so the stream ends in the same table as the batch form.
@@ -19,26 +20,25 @@ from casebook.operators import documents as docs
 from casebook.operators import sections as sec
 from casebook.operators.records import evidence_columns, first_fields
 from casebook.session import checkpoint_root
-from casebook.sources.tables import SCHEMAS, read_table, table_path
+from casebook.sources.tables import read_table
 from casebook.streaming.state import KeyedState
+from casebook.streaming.versions import VersionInbox, version_stream
 
 KEYS = ["uri", "test_case_id"]
 ORDER = ["latest_cycle", "last_modified_at", "uniform_resource_id", "ordinal"]
 COLUMNS = ["uri", "test_case_id", "uniform_resource_id", "test_case_title", "project_name", "latest_cycle",
            "test_case_status", "severity", "latest_assignee"]
-_META = ["uniform_resource_id", "uri", "created_at", "last_modified_at", "frontmatter"]
 
 
-def status_candidates(versions: DataFrame, transform: DataFrame, path: DataFrame) -> DataFrame:
+def status_candidates(resource: DataFrame, transform: DataFrame, path: DataFrame) -> DataFrame:
+    """Candidates of all complete versions in the three tables."""
+    return version_candidates(docs.with_cleaned_json(docs.versions(resource, transform, path, ranked=False), transform))
+
+
+def version_candidates(versions: DataFrame) -> DataFrame:
     """One candidate per (version, case id) that has evidence in the version:
     its latest evidence there, with the case title and project of that version."""
-    v = (versions.filter(F.col("last_modified_at").isNotNull())
-         .select("uniform_resource_id", "uri", "last_modified_at", F.col("created_at").alias("ingested_at"),
-                 "frontmatter")
-         .join(transform.groupBy("uniform_resource_id").agg(
-             F.min("uniform_resource_transform_id").alias("uniform_resource_transform_id")), "uniform_resource_id")
-         .join(path.select("uniform_resource_id", "file_basename"), "uniform_resource_id"))
-    d = docs.with_cleaned_json(v, transform)
+    d = versions.filter("last_modified_at IS NOT NULL")
     cl = sec.explode_sections(d, roles=sec.role_entries(F.col("frontmatter")))
     rows = (cl.filter(F.col("role").isin("case", "evidence") & F.col("item_id").isNotNull())
             .withColumn("_f", first_fields("body")))
@@ -69,26 +69,19 @@ def case_status_batch(spark: SparkSession, root: str) -> DataFrame:
     return reduce_status(cands).select(*COLUMNS)
 
 
-def version_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """uniform_resource versions as a file stream (new Parquet files arrive)."""
-    r = spark.readStream.schema(SCHEMAS["uniform_resource"]).option("basePath", root)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(table_path(root, "uniform_resource") + "*").select(*_META)
-
-
 def run_incremental_case_status(spark: SparkSession, root: str, state_path: str, checkpoint: str,
                                 source: DataFrame | None = None) -> DataFrame:
-    """Process all versions available under `root` (or the given streaming
-    `source`), merging each micro-batch into the status table at `state_path`,
+    """Process all versions available under `root` (or in the given `source`, see
+    version_stream), merging each micro-batch into the status table at `state_path`,
     and return the table. A restart with the same checkpoint resumes after the
     last committed batch; a replayed batch rewrites identical rows."""
-    transform = read_table(spark, root, "uniform_resource_transform")
-    path = read_table(spark, root, "fs_path_entry")
-    state = KeyedState(spark, state_path, KEYS, ORDER)
+    inbox = VersionInbox(spark, f"{state_path}/inbox")
+    state = KeyedState(spark, f"{state_path}/status", KEYS, ORDER)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        state.merge(status_candidates(batch, transform, path), batch_id)
+        done = inbox.completed(batch, batch_id)
+        if done is not None:
+            state.merge(version_candidates(done), batch_id)
 
     src = source if source is not None else version_stream(spark, root)
     q = (src.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)

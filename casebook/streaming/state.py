@@ -3,12 +3,12 @@
 Each micro-batch merges its rows into the table by key with an associative,
 commutative pick (`max_by` over an ordering struct), so the result does not
 depend on arrival order or batch sizes, and replaying a batch changes nothing.
-Every merge writes a complete new version of the table to
-`<path>/v=<batch_id>`; the newest complete version is the table. A batch that
-is replayed after a failure overwrites its own version with the same rows.
 
-On a cluster with a transactional table format, the same pick would be a MERGE
-into that table; here the versions are plain Parquet folders.
+Keys are spread over a fixed number of buckets by hash. A merge writes only the
+buckets that its rows fall into, to `<path>/v=<batch_id>`; the table is the newest
+complete version of every bucket. Every sixteenth batch writes all buckets, so a
+reader never looks at more than sixteen versions. A batch that is replayed after
+a failure overwrites its own version with the same rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.session import durable
+
+BUCKETS = 64
+FULL_EVERY = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -23,19 +28,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of complete versions under `path` (those with _SUCCESS)."""
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers n of the folders `<path>/<prefix><n>`."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids of complete versions under `path` (those with _SUCCESS)."""
+    def complete(v: int) -> bool:
+        fs, marker = _fs(spark, f"{path}/v={v:012d}/_SUCCESS")
+        return fs.exists(marker)
+    return [v for v in _folders(spark, path, "v=") if complete(v)]
 
 
 class KeyedState:
@@ -48,11 +55,18 @@ class KeyedState:
     def _version_path(self, batch_id: int) -> str:
         return f"{self.path}/v={batch_id:012d}"
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        versions = [v for v in committed_versions(self.spark, self.path) if before is None or v < before]
-        if not versions:
-            return None
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The table (as it was before a batch, or only some buckets); None if there is nothing."""
+        newest: dict[int, str] = {}
+        for v in reversed(committed_versions(self.spark, self.path)):
+            if before is not None and v >= before:
+                continue
+            for b in _folders(self.spark, self._version_path(v), "_bucket="):
+                newest.setdefault(b, f"{self._version_path(v)}/_bucket={b}")
+            if v % FULL_EVERY == 0:
+                break
+        paths = [p for b, p in newest.items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key: the row with the greatest ordering struct."""
@@ -60,7 +74,14 @@ class KeyedState:
         g = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.struct(*self.order)).alias("_v"))
         return g.select(*self.keys, *[F.col("_v")[c].alias(c) for c in cols])
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        prev = self.read(before=batch_id)
+    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """Merge `rows` into the table; returns the buckets they fall into, as rewritten."""
+        rows = durable(rows)        # computed once for the list of buckets and the merge
+        bucket = F.pmod(F.hash(*self.keys), F.lit(BUCKETS))
+        touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+        prev = self.read(batch_id, None if batch_id % FULL_EVERY == 0 else touched)
         merged = rows if prev is None else prev.unionByName(rows.select(*prev.columns))
-        self.reduce(merged).write.mode("overwrite").parquet(self._version_path(batch_id))
+        (self.reduce(merged).withColumn("_bucket", bucket).repartition("_bucket")
+         .write.mode("overwrite").partitionBy("_bucket").parquet(self._version_path(batch_id)))
+        paths = [f"{self._version_path(batch_id)}/_bucket={b}" for b in sorted(touched)]
+        return self.spark.read.parquet(*paths) if paths else None

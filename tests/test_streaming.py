@@ -11,7 +11,10 @@ import pytest
 from casebook.sources.tables import SCHEMAS, read_table
 from casebook.sources import tap as tp
 from casebook.streaming import case_status as cs
+from casebook.plans import queries as q
+from casebook.streaming import report_hub as hub
 from casebook.streaming import tap as ts
+from casebook.streaming.versions import VersionInbox, version_stream as arriving
 
 
 def rows(df, cols=None):
@@ -26,7 +29,7 @@ def split_table(src_root, name, dst_root, parts, seed):
     random.Random(seed).shuffle(idx)
     t = t.take(idx)
     d = os.path.join(dst_root, f"{name}.parquet")
-    os.makedirs(d)
+    os.makedirs(d, exist_ok=True)
     n = t.num_rows
     for k in range(parts):
         pq.write_table(t.slice(k * n // parts, (k + 1) * n // parts - k * n // parts),
@@ -66,8 +69,8 @@ def test_replay_and_restart_change_nothing(spark, staged):
     assert rows(again) == before
     # merging a batch a second time is harmless: the pick is idempotent
     from casebook.streaming.state import KeyedState, committed_versions
-    state = KeyedState(spark, f"{work}/state", cs.KEYS, cs.ORDER)
-    last = committed_versions(spark, f"{work}/state")[-1]
+    state = KeyedState(spark, f"{work}/state/status", cs.KEYS, cs.ORDER)
+    last = committed_versions(spark, f"{work}/state/status")[-1]
     cands = cs.status_candidates(read_table(spark, src, "uniform_resource"),
                                  read_table(spark, src, "uniform_resource_transform"),
                                  read_table(spark, src, "fs_path_entry"))
@@ -108,3 +111,41 @@ def test_tap_stream_equals_batch(spark, staged):
     # a restart with the same checkpoint reads nothing new and keeps the tables
     ts.run_tap_ingest(spark, f"{work}/out", f"{work}/ck", ts.tap_stream(spark, root, 1))
     assert rows(ts.read_issues(spark, f"{work}/out"), want_issues.columns) == rows(want_issues)
+
+
+def test_parser_output_after_its_version(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.01")
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    names = ["uniform_resource", "fs_path_entry", "uniform_resource_transform"]
+    for name in names:
+        os.makedirs(os.path.join(root, f"{name}.parquet"))
+    for name in names:      # one table a run: versions are complete only in the last
+        split_table(src, name, root, 3, seed=5)
+        got = cs.run_incremental_case_status(spark, root, f"{work}/state", f"{work}/ck1", source=arriving(spark, root))
+        hub.refresh_hub(spark, f"{work}/hub", f"{work}/ck2", arriving(spark, root))
+    assert rows(got) == rows(cs.case_status_batch(spark, src))
+    stored = hub.read_hub(spark, f"{work}/hub")
+    want = q.classified_sections(spark, src)
+    assert rows(stored, want.columns) == rows(want)
+    for report in (q.success_rate, q.execution_share, q.cycle_summary, q.project_dashboard):
+        from_hub = report(spark, src, hub=f"{work}/hub")
+        assert rows(from_hub) == rows(report(spark, src))
+    plan = q.success_rate(spark, src, hub=f"{work}/hub")._jdf.queryExecution().toString()
+    assert "_flatten" not in plan and "from_json" not in plan
+
+
+def test_inbox_hands_a_version_out_once(spark):
+    """The documents are made up for this test."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = VersionInbox(spark, f"{work}/inbox")
+    part = lambda **k: spark.createDataFrame([(k.get("id", "v"), k.get("resource"), k.get("transform"), k.get("path"))], (
+        "uniform_resource_id string, resource struct<uri: string, last_modified_at: timestamp, ingested_at: timestamp, "
+        "frontmatter: string>, transform struct<id: string, content: string>, file_basename string"))
+    ids = lambda df: [r.uniform_resource_transform_id for r in df.collect()]
+    assert ids(inbox.completed(part(transform=("t2", "'[]'")), 0)) == []
+    assert ids(inbox.completed(part(path="f"), 1)) == []
+    for _ in range(2):      # a replayed batch gives the same versions
+        assert ids(inbox.completed(part(resource=("u", None, None, None)), 2)) == ["t2"]
+    assert ids(inbox.completed(part(transform=("t2", "'[]'")), 3)) == []
+    assert ids(inbox.completed(part(transform=("t3", "'[]'")), 4)) == []
+    assert ids(inbox.completed(part(transform=("t1", "'[]'")), 5)) == ["t1"]
