@@ -21,6 +21,8 @@ def build_session(master: str | None = None, app: str = "casebook",
         # Parsing JSON and Markdown costs CPU per byte; let small compressed
         # shuffle partitions stay separate tasks instead of merging to 1 MB.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Rows that go to Python hold whole documents.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
