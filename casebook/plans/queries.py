@@ -145,6 +145,7 @@ def role_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_roles(spark: SparkSession, root: str, role_map_pairs: list[tuple[int, str]] | None = None) -> DataFrame:
+    """Sections of current documents under the given (depth, role) pairs instead of their own map."""
     return _c(spark, root).classified(role_pairs=DEFAULT_ROLE_MAP if role_map_pairs is None else role_map_pairs).select(
         "uniform_resource_id", "ordinal", "depth", "title", "role", "item_id")
 

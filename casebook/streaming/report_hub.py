@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators import sections as sec
-from casebook.operators.records import case_columns, evidence_columns
+from casebook.operators.records import evidence_columns, field
 from casebook.session import checkpoint_root
 from casebook.streaming.state import KeyedState
 from casebook.streaming.versions import VersionInbox, version_stream
@@ -57,9 +57,9 @@ def read_hub(spark: SparkSession, hub: str) -> DataFrame:
 
 def hub_rows(sections: DataFrame) -> DataFrame:
     """The hub as a flat table, one row per section and role."""
-    fields = [c for c, n in zip(case_columns("_f"), ["requirement_id", "", "", "execution_type"]) if n]
     return sections.select("uniform_resource_id", "uri", "ordinal", "depth", "title", "role", "item_id", "project_name",
-                           *fields, *evidence_columns("_f"))
+                           field("_f", "requirementid").alias("requirement_id"),
+                           field("_f", "execution-type").alias("execution_type"), *evidence_columns("_f"))
 
 
 def refresh_report_hub(spark: SparkSession, root: str) -> DataFrame:
