@@ -77,14 +77,17 @@ class PieceIds:
     one text that is not split yet.
 
     Known pieces are in a hash table of arrays, which takes some 40 bytes a piece.
-    It starts anew when it holds `1 << bits` / 2 pieces or `pool` ids."""
+    It has `1 << bits` slots, or more for a chunk with many pieces, and starts anew
+    when half of them are taken or it holds `pool` ids."""
 
     def __init__(self, of_piece: Callable[[bytes], list[int]], of_text: Callable[[str], list[int]],
                  bits: int = 21, pool: int = 1 << 23):
-        self.of_piece, self.of_text, self.bits, self.pool = of_piece, of_text, bits, pool
+        self.of_piece, self.of_text, self.least_bits, self.pool = of_piece, of_text, bits, pool
         self.clear()
 
-    def clear(self) -> None:
+    def clear(self, pieces: int = 0) -> None:
+        """Forget all pieces and make room for at least `pieces` new ones."""
+        self.bits = max(self.least_bits, (2 * pieces).bit_length())
         self.key = np.zeros(1 << self.bits, np.uint64)      # 0: free
         self.start, self.count = (np.zeros(1 << self.bits, np.int32) for _ in range(2))
         self.held, self.id = 0, array("I")
@@ -118,10 +121,12 @@ class PieceIds:
         slot = self.find(keys)
         new = np.flatnonzero(self.key[slot] == 0)
         if len(new):
-            if self.held + len(new) > 1 << (self.bits - 1) or len(self.id) > self.pool:
-                self.clear()
+            full = self.held + len(new) > 1 << (self.bits - 1) or len(self.id) > self.pool
+            if full:
                 new = np.arange(len(keys))
             fresh, first = np.unique(keys[new], return_index=True)
+            if full:
+                self.clear(len(fresh))
             first, raw = new[first], data.tobytes()
             for key, start, end, whole in zip(fresh.tolist(), starts[first].tolist(), ends[first].tolist(),
                                               unsplit[first].tolist(), strict=True):

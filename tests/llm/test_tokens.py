@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import signal
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 
 from casebook.llm.packing import Room, best_fit, pack_documents
 from casebook.llm.piece_bpe import encode_and_decode
-from casebook.llm.pieces import SPLIT_PATTERN, encoded, model_text, tokenizer_ids
+from casebook.llm.pieces import SPLIT_PATTERN, PieceIds, encoded, model_text, tokenizer_ids
 from casebook.llm.range_coder import CorruptBlock, decode_block, encode_block
 from casebook.llm.token_files import read_token_files, write_token_files
 
@@ -47,6 +48,17 @@ def test_ids_equal_the_library(texts, tokenizer):
             assert ids[offsets[k]:offsets[k + 1]].tolist() == want[row + k], texts[row + k]
 
 
+def test_a_text_can_have_more_pieces_than_the_table_has_slots():
+    pieces = PieceIds(list, lambda text: list(text.encode()), bits=4)
+    texts = ["a b", " ".join(map(str, range(500))), "a b c", " ".join(map(str, range(90)))]
+    for text in texts:
+        # A table without a free slot would be searched for ever.
+        signal.alarm(60)
+        (_, _, ids, _), = encoded(pa.array([text]), pieces)
+        signal.alarm(0)
+        assert bytes(ids.tolist()) == text.encode()
+
+
 def test_round_trip_equals_tiktoken(spark, texts):
     import tiktoken
     ranks = model_text(None, "byte_bpe_50k.tiktoken")
