@@ -66,7 +66,7 @@ def _scan(queries, k: int, width: int, shift: int, wide: str, floats: bool) -> C
                 own = names[:, None] == ids[None, :]
                 low = np.where(own, _NONE, product - below[:, None])
                 if len(ids) > k:
-                    floor = np.maximum(kth, -np.partition(-low, k - 1, axis=1)[:, k - 1])
+                    floor = np.maximum(kth, np.partition(low, -k, axis=1)[:, -k])
                 else:
                     floor = kth
                 product += above[:, None]

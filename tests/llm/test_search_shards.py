@@ -34,6 +34,17 @@ def test_top_k_equals_brute_force(spark, size, dims, top, scan):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == brute(rows, 5)
 
 
+def test_top_k_of_large_vectors_that_lie_apart(spark):
+    rows = [(i, v) for i, v in enumerate(np.random.default_rng(2).normal(0, 3e6, (2048, 64)).astype(int).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
+    got = {(r.query_id, r["rank"]): r.vec_id for r in exact_top_k(frame, F.col("vec_id") % 5 == 0).collect()}
+    v = np.array([v for _, v in rows])
+    score = v[::5] @ v.T
+    score[np.arange(len(score)), np.arange(0, len(v), 5)] = np.iinfo(np.int64).min
+    best = np.argsort(-score.astype(float), axis=1)[:, :5]
+    assert got == {(5 * q, r + 1): i for q, row in enumerate(best.tolist()) for r, i in enumerate(row)}
+
+
 def test_top_k_of_no_vectors(spark):
     frame = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert exact_top_k(frame, F.col("vec_id") % 5 == 0).count() == 0
