@@ -42,7 +42,7 @@ def band_plan(threshold: float, recall: float, longest: int = 128) -> tuple[int,
 def word_runs(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `n` words, A-Z folded, and the offsets of each text's
     first run. A text with fewer words has one run of all of them, or none."""
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_spans(data, offsets, characters=True)
     words = span_hashes(data, starts, ends, FOLDED)
     first = np.searchsorted(starts, offsets)
     count = np.diff(first)
@@ -170,8 +170,9 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, threshold: float = 0.8, reca
 
     One row per input row: doc_id, class_id (the smallest id that can be reached
     over links, its own if there is none), n_links (rows that it is linked to) and
-    class_size. Words are runs of letters and digits, A-Z folded; a shorter text has
-    one run of all its words. Texts with the same runs are linked. A null text, or
+    class_size. Words are what stands between punctuation and white space, A-Z folded;
+    in scripts without blanks between words, such as Chinese or Thai, each character
+    is a word. A shorter text has one run of all its words. Texts with the same runs are linked. A null text, or
     one without words, has no links. `doc_id` names a row: rows that repeat an id
     count as copies if their texts agree, else they share a class. A row with a null id is linked to
     rows with the same word runs only. An empty table gives no rows."""

@@ -7,6 +7,8 @@ cost per byte is a few array operations and no text becomes a Python string.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,11 +72,53 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end bytes of every word: a longest run of word bytes in a text."""
+#: Code points of scripts that put no blanks between words: Thai and Lao, Myanmar,
+#: Khmer, kana, Bopomofo and Chinese characters.
+_UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3005, 0x3008), (0x3021, 0x302A), (0x3031, 0x3130),
+             (0x31A0, 0x31C0), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0),
+             (0x1AFF0, 0x1B170), (0x20000, 0x40000))
+_JOINED, _BETWEEN, _ALONE = 0, 1, 2
+
+
+@functools.cache
+def _roles() -> np.ndarray:
+    """For each code point: part of a word, between words, or a word of its own."""
+    role = np.full(0x110000, _JOINED, np.uint8)
+    for first, end in _UNSPACED:
+        role[first:end] = _ALONE
+    kinds = ((c, unicodedata.category(chr(c))) for c in range(0x80, 0x20000))
+    between = [c for c, kind in kinds if kind[0] in "PZ" or kind == "Cc"]
+    role[[*between, 0x200B, 0xFEFF]] = _BETWEEN     # the last two are blanks without width
+    return role
+
+
+def _split_characters(data: np.ndarray, inside: np.ndarray, cut: np.ndarray) -> None:
+    """Take separators beyond ASCII out of `inside`, and `cut` around characters that
+    are words of their own."""
+    lead = np.flatnonzero(data >= 0xC2)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    code = data[lead].astype(np.int64) & (0x7F >> size)
+    for j in range(1, 4):
+        more = size > j
+        code[more] = code[more] << 6 | data[lead[more] + j] & 0x3F
+    role = _roles()[code]
+    for j in range(4):
+        inside[lead[(role == _BETWEEN) & (size > j)] + j] = False
+    alone = role == _ALONE
+    cut[lead[alone]] = True
+    cut[lead[alone] + size[alone]] = True
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, characters: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end bytes of every word: a longest run of word bytes in a text.
+
+    With `characters`, punctuation and white space beyond ASCII separate words too,
+    and each character of a script without blanks between words is a word."""
     inside = WORD[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    if characters and ((data == 0xC2) | (data > 0xC3)).any():      # after C3 come Latin letters
+        _split_characters(data, inside, cut)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1] | cut[1:-1]
     last[:-1] &= ~inside[1:] | cut[1:-1]
