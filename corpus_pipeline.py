@@ -42,16 +42,31 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.filter(quality_of(F.col("text"), model) >= 0.5)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number `_row` for each row, rising in their order, as ids can be
+    null or repeated. Written, as numbers must not change between two uses."""
+    path = f"{checkpoint_root(docs.sparkSession)}/rows-{uuid.uuid4()}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text, and one row of each document."""
-    kept = exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """One row of each text: the longest, then the one with the smallest id."""
+    # The place in the input spreads the rows of a frequent id over the partitions.
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    rows = numbered(placed.orderBy(F.asc_nulls_last("doc_id"), "_place").drop("_place"))
+    kept = exact_duplicates(rows, id_col="_row").filter("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each class of near duplicates: the one with the smallest id."""
+    rows = numbered(docs)
+    classes = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "class_id")
+    # Ids are compared here, so that no text has to be sorted by id.
+    first = F.min(F.struct(F.isnull("doc_id").alias("without"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -47,3 +47,19 @@ def test_stages_keep_the_columns(spark, root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, path).columns == docs.columns
         assert stage(spark, docs.limit(0), path).count() == 0
+
+
+def test_texts_without_an_id_of_their_own_stay(spark, root):
+    def left(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, root[0]).collect()), key=str)
+
+    words = [f"w{i}" for i in range(200)]
+    base = " ".join(words)
+    # The row without an id is the longest of its group of equal texts.
+    rows = [(None, "only here"), (None, "same  text"), (1, "same text"), (2, "same text"), (7, "same text"), (7, "other text")]
+    assert left(corpus_pipeline.one_of_equal_texts, rows) == [(7, "other text"), (None, "only here"), (None, "same  text")]
+    rows = [(None, "only here"), (None, base + " a"), (None, base + " b"), (7, "other text"), (7, " ".join(words[::-1])),
+            (8, " ".join(words[::-1]) + " a")]
+    got = left(corpus_pipeline.one_of_near_duplicates, rows)
+    assert [i for i, _ in got] == [7, 7, None, None] and (None, "only here") in got
