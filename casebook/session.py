@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -77,3 +79,11 @@ def durable(df: DataFrame) -> DataFrame:
     a lost executor cannot recompute it differently."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` as a Parquet table in the checkpoint folder. Unlike a checkpoint, its true
+    size is known to later joins, which broadcast it if it is small and shuffle it if not."""
+    path = f"{checkpoint_root(df.sparkSession)}/stored-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

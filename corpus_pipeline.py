@@ -19,19 +19,18 @@ from casebook.llm.packing import pack_documents
 from casebook.llm.pieces import model_text
 from casebook.llm.quality import fit_quality_model, quality_of
 from casebook.llm.queries import BYTE_BPE, END_ID, held_out
-from casebook.session import checkpoint_root
+from casebook.session import checkpoint_root, stored
 from casebook.sources.tables import table_path
 
-#: Languages less certain than this are rejected; with two candidates the better
-#: one always reaches 0.5.
-LEAST_CERTAIN = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that can be told."""
+    """Documents in a language that can be told about as surely as those of labelled
+    texts; all documents with a letter, if no text has a label to learn from."""
     model = fit_language_model(docs.filter(~held_out(4, 2)))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_of(F.col("text"), model))
-    sure = (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= LEAST_CERTAIN)
+    sure = (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= model.usual)
     return found.filter(sure).drop("_found")
 
 
@@ -43,30 +42,32 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """`docs` with a number `_row` for each row, rising in their order, as ids can be
-    null or repeated. Written, as numbers must not change between two uses."""
-    path = f"{checkpoint_root(docs.sparkSession)}/rows-{uuid.uuid4()}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    """`docs` with a number `_row` for each row, as ids can be null or repeated.
+    Written, as numbers must not change between two uses."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def without(rows: DataFrame, lost: DataFrame) -> DataFrame:
+    """The numbered `rows` but for those in `lost`. What goes is little beside the
+    texts that stay, so it is joined on its own: while it is small, no text moves."""
+    return rows.join(stored(lost), "_row", "left_anti").drop("_row")
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each text: the longest, then the one with the smallest id."""
-    # The place in the input spreads the rows of a frequent id over the partitions.
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
-    rows = numbered(placed.orderBy(F.asc_nulls_last("doc_id"), "_place").drop("_place"))
-    kept = exact_duplicates(rows, id_col="_row").filter("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    rows = numbered(docs)
+    return without(rows, exact_duplicates(rows, row_col="_row").filter("NOT kept").select(F.col("row").alias("_row")))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each class of near duplicates: the one with the smallest id."""
     rows = numbered(docs)
-    classes = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "class_id")
-    # Ids are compared here, so that no text has to be sorted by id.
-    first = F.min(F.struct(F.isnull("doc_id").alias("without"), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").drop("_row")
+    classes = stored(near_duplicates(rows, id_col="_row").filter("class_size > 1")
+                     .select(F.col("doc_id").alias("_row"), "class_id"))
+    members = classes.join(rows.select("_row", "doc_id"), "_row")
+    place = F.struct(F.isnull("doc_id").alias("without"), "doc_id", "_row")
+    first = members.groupBy("class_id").agg(F.min(place)["_row"].alias("_row"))
+    return without(rows, classes.join(first, "_row", "left_anti").select("_row"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
