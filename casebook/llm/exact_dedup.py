@@ -19,15 +19,18 @@ from casebook.session import durable
 IGNORED = " \t\n\v\f\r"
 
 
-def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None,
                      fan_in: int = 16) -> DataFrame:
     """Find texts that are equal without white space and choose one of each.
 
     One row per input row: doc_id, keep_id (the document that stays: the longest
     original text, then the smallest id), group_size, kept and text_sha256 of the
     text without white space. Null counts as an empty text; empty texts form one
-    group. A null id never stays while another id has an equally long text. Rows
-    that repeat both id and text are all marked alike. An empty table gives none."""
+    group. A null id never stays while another id has an equally long text. Of rows
+    that repeat both id and length, one is kept. An empty table gives none.
+
+    `row_col` names a column with a different number for every row, which is then
+    returned as `row` and decides between equal ids by the smaller number."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     bare = text
     for c in IGNORED:
@@ -36,20 +39,22 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     digests = durable(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.length(text).alias("n"),
         F.unhex(F.sha2(bare, 256)).alias("digest"), F.xxhash64(bare).alias("checked"),
-        F.spark_partition_id().alias("run")))
+        F.spark_partition_id().alias("run"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row")))
     key = ["digest", "checked"]
     # The complement turns "smallest id" into "greatest", so one maximum decides.
-    runs = digests.groupBy("run", *key).agg(
-        F.max(F.struct("n", F.bitwise_not("doc_id").alias("id"))).alias("best"), F.count(F.lit(1)).alias("copies"))
+    first = F.struct("n", F.bitwise_not("doc_id").alias("id"), F.bitwise_not("row").alias("row"))
+    runs = digests.groupBy("run", *key).agg(F.max(first).alias("best"), F.count(F.lit(1)).alias("copies"))
     merged, width = runs, (digests.agg(F.max("run")).first()[0] or 0) + 1
     while width > 1:
         merged = (merged.withColumn("run", F.floor(F.col("run") / fan_in)).groupBy("run", *key)
                   .agg(F.max("best").alias("best"), F.sum("copies").alias("copies")))
         width = -(-width // fan_in)
-    groups = merged.select(*key, F.bitwise_not("best.id").alias("keep_id"), F.col("copies").alias("group_size"))
+    groups = merged.select(*key, F.bitwise_not("best.id").alias("keep_id"), F.bitwise_not("best.row").alias("keep_row"),
+                           F.col("copies").alias("group_size"))
     # The decision goes back through the runs, so rows of a frequent text are
     # joined run by run and not in one task.
     decided = runs.select("run", *key).join(groups, key)
     return digests.join(decided, ["run", *key]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"), *(["row"] if row_col else []))

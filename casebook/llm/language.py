@@ -30,7 +30,7 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 #: Most texts of one language that training reads.
-TEXTS_A_LANGUAGE = 1000
+TEXTS_A_LANGUAGE = 1500
 
 _DIMS, _ORDERS = 4096, (1, 2, 3)
 _FOLD = np.full(256, 0x20, np.uint8)
@@ -90,6 +90,8 @@ class Vote:
 class LanguageModel:
     families: Vote
     languages: dict[str, Vote]
+    #: Certainty that 999 of 1000 texts of a known language reach.
+    usual: float = 0.0
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and certainty of every text."""
@@ -132,8 +134,12 @@ def fit_language_model(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     x = np.concatenate(x) if x else np.zeros((0, _DIMS), np.float32)
     family = np.array([_family(name) for name in labels], object)
     families = sorted(set(family))
-    return LanguageModel(Vote.fit(x, family, families), {
+    model = LanguageModel(Vote.fit(x, family, families), {
         f: Vote.fit(x[family == f], labels[family == f], sorted(set(labels[family == f]))) for f in families})
+    names, scores = model.predict(rows["text"].combine_chunks())
+    lettered = scores[np.array(names, object) != UNKNOWN]
+    model.usual = float(np.quantile(lettered, 0.001)) if len(lettered) else 0.0
+    return model
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.components import connected_components
 from casebook.llm.textbytes import FOLDED, chunks, mix, span_hashes, word_spans
-from casebook.session import durable
+from casebook.session import durable, stored
 
 #: Most texts that are compared at once.
 BLOCK = 512
@@ -191,8 +191,9 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, threshold: float = 0.8, reca
     width = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("k"))
     placed = members.join(width, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("k")).cast("int"))
     placed = placed.select("id", "component", "copies", "block", F.explode(F.expr("sequence(0, k - 1)")).alias("other"))
-    placed = placed.select("component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                           "block", "id", "copies")
+    # Stored, so that texts need not be shuffled to find a few candidates among them.
+    placed = stored(placed.select("component", F.least("block", "other").alias("left"),
+                                  F.greatest("block", "other").alias("right"), "block", "id", "copies"))
     found = durable(placed.join(texts.withColumnRenamed("doc_id", "id"), "id")
                     .select("component", "left", "right", "block", "id", "copies", "text")
                     .repartition("component", "left", "right").sortWithinPartitions("component", "left", "right", "id")

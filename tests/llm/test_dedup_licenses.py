@@ -36,7 +36,11 @@ def test_duplicates_of_odd_tables(spark):
     assert exact_duplicates(frame(spark, ["x"]).limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "t"), (3, "t"), (3, "t"), (9, "t")], "doc_id long, text string")
     got = sorted(((r.doc_id or -1, r.keep_id, r.kept, r.group_size) for r in exact_duplicates(rows).collect()))
-    assert got == [(-1, 3, False, 4), (3, 3, True, 4), (3, 3, True, 4), (9, 3, False, 4)]
+    assert got == [(-1, 3, False, 4), (3, 3, False, 4), (3, 3, True, 4), (9, 3, False, 4)]
+    # One id with two equally long forms of a text: one row stays, the one with the smaller number.
+    rows = spark.createDataFrame([(5, "a b", 8), (5, "ab ", 4), (5, "a", 1)], "doc_id long, text string, number long")
+    got = {r.row: r.kept for r in exact_duplicates(rows, row_col="number").collect()}
+    assert got == {8: False, 4: True, 1: True}
 
 
 def brute_places(text):

@@ -63,3 +63,9 @@ def test_texts_without_an_id_of_their_own_stay(spark, root):
             (8, " ".join(words[::-1]) + " a")]
     got = left(corpus_pipeline.one_of_near_duplicates, rows)
     assert [i for i, _ in got] == [7, 7, None, None] and (None, "only here") in got
+
+
+def test_documents_stay_where_no_language_is_known(spark, root):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 34", None), (4, "\u00e9", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, root[0]).collect()) == [1, 4]
