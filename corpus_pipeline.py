@@ -84,13 +84,23 @@ STAGES = [
 ]
 
 
+#: Documents that go to a Python worker at once; they are whole texts.
+TEXTS_A_BATCH = 1000
+
+
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the table `documents` below `root`; the results of the
     stages go to a new folder beside the checkpoints."""
     docs = spark.read.parquet(table_path(root, "documents"))
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, root).write.parquet(path)
-        docs = spark.read.parquet(path)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), TEXTS_A_BATCH) if int(before) > 0 else TEXTS_A_BATCH)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{number}"
+            stage(spark, docs, root).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return docs
