@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm.chat import chat_digests, format_chats
 from casebook.llm.exact_dedup import exact_duplicates
 from casebook.llm.language import fit_language_model, identify_languages
 from casebook.llm.licenses import license_scan
@@ -22,7 +23,7 @@ from casebook.llm.quality import fit_quality_model, score_quality
 from casebook.llm.shards import assign_shards
 from casebook.llm.token_files import read_token_files, write_token_files
 from casebook.llm.vector_search import exact_top_k
-from casebook.session import checkpoint_root
+from casebook.session import checkpoint_root, stored
 from casebook.sources.tables import table_path
 
 BYTE_BPE, BYTE_BPE_RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
@@ -109,3 +110,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return pack_documents(_table(spark, root, "documents"), model_text(tokenizers, BYTE_BPE), end_id=END_ID)
+
+
+def formatted_conversations(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Format all conversations, store them, and list what the stored ids say."""
+    model = model_text(tokenizers, BYTE_BPE)
+    return chat_digests(stored(format_chats(turns, model)), model)
