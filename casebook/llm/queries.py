@@ -20,9 +20,11 @@ from casebook.llm.packing import pack_documents
 from casebook.llm.piece_bpe import encode_and_decode
 from casebook.llm.pieces import model_text
 from casebook.llm.quality import fit_quality_model, score_quality
+from casebook.llm.ranked_search import ranked_search
 from casebook.llm.shards import assign_shards
 from casebook.llm.token_files import read_token_files, write_token_files
 from casebook.llm.vector_search import exact_top_k
+from casebook.llm.whitening import whiten
 from casebook.session import checkpoint_root, stored
 from casebook.sources.tables import table_path
 
@@ -49,13 +51,17 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", test.alias("held_out"), "score", "predicted")
 
 
+def _stepped_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Finite embeddings with their components in whole steps of 1/256."""
+    finite = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < 'Infinity')"
+    return _table(spark, root, "embeddings").filter(finite).select(
+        "vec_id", F.expr("transform(embedding, x -> CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT))").alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest of all embeddings for every 50th, by exact inner product of
     components in steps of 1/256."""
-    finite = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < 'Infinity')"
-    vectors = _table(spark, root, "embeddings").filter(finite).select(
-        "vec_id", F.expr("transform(embedding, x -> CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT))").alias("vector"))
-    return exact_top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+    return exact_top_k(_stepped_embeddings(spark, root), F.col("vec_id") % 50 == 0, 5)
 
 
 def token_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -116,3 +122,13 @@ def formatted_conversations(turns: DataFrame, tokenizers: str | None = None) ->
     """Format all conversations, store them, and list what the stored ids say."""
     model = model_text(tokenizers, BYTE_BPE)
     return chat_digests(stored(format_chats(turns, model)), model)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, to look for leaked items."""
+    return ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 20)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four main components of every embedding, uncorrelated and of variance 1."""
+    return whiten(_stepped_embeddings(spark, root), 4)
