@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casebook.functions.structured import read_json
+
 #: Own nodes of a section; a list holds its items of all levels, each before its children.
 BODY = ("array<struct<is_section: boolean, paragraph: string, "
         "list: array<struct<level: int, paragraph: string>>, code_block: map<string, string>>>")
@@ -37,10 +39,14 @@ _SECTIONS = pa.list_(pa.struct([
 
 
 def _text(value: object) -> str | None:
-    """A JSON value as text; half of a surrogate pair becomes a question mark."""
+    """A JSON value as text (null, if it nests too deep); half of a surrogate pair
+    becomes a question mark."""
     if value is None:
         return None
-    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    try:
+        text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    except RecursionError:
+        return None
     return text if text.isascii() else text.encode("utf-8", "replace").decode()
 
 
@@ -50,15 +56,17 @@ def _part(node: object, key: str, kind: type) -> object:
     return value if isinstance(value, kind) else None
 
 
-def _items(entries: list, level: int, out: list) -> list:
-    for entry in entries:
+def _items(entries: list) -> list[tuple]:
+    out, todo = [], [(1, entry) for entry in reversed(entries)]
+    while todo:
+        level, entry = todo.pop()
         nodes = _part(entry, "item", list)
         if nodes is None:
             continue
         texts = (n["paragraph"] for n in nodes if isinstance(n, dict) and n.get("paragraph") is not None)
         out.append((level, _text(next(texts, None))))
-        for node in nodes:
-            _items(_part(node, "list", list) or [], level + 1, out)
+        inner = [child for node in nodes for child in _part(node, "list", list) or []]
+        todo += [(level + 1, child) for child in reversed(inner)]
     return out
 
 
@@ -66,34 +74,52 @@ def _node(node: object) -> tuple:
     entries, code = _part(node, "list", list), _part(node, "code_block", dict)
     return (_part(node, "section", dict) is not None,
             _text(node.get("paragraph")) if isinstance(node, dict) else None,
-            None if entries is None else _items(entries, 1, []),
+            None if entries is None else _items(entries),
             None if code is None else [(_text(k), _text(v)) for k, v in code.items()])
 
 
-def _walk(nodes: list, path: list[int], parent: int | None, out: list) -> list:
-    for position, node in enumerate(nodes):
+def _walk(nodes: list) -> list[dict]:
+    out, todo = [], [(enumerate(nodes), [], None)]      # open levels: what is left, path, section
+    while todo:
+        left, path, parent = todo[-1]
+        position, node = next(left, (None, None))
+        if position is None:
+            todo.pop()
+            if parent:
+                parent["end_ordinal"] = len(out)
+            continue
         section = _part(node, "section", dict)
         if section is None:
             continue
-        here, ordinal = [*path, position], len(out) + 1
-        body, depth = _part(section, "body", list) or [], section.get("depth")
-        row = {"ordinal": ordinal, "path": here, "title": _text(section.get("title")), "parent_ordinal": parent,
+        here, body, depth = [*path, position], _part(section, "body", list) or [], section.get("depth")
+        row = {"ordinal": len(out) + 1, "path": here, "title": _text(section.get("title")),
+               "parent_ordinal": parent and parent["ordinal"],
                "depth": depth if type(depth) is int and abs(depth) < 2 ** 31 else None,
                "body": [_node(n) for n in body]}
         out.append(row)
-        _walk(body, here, ordinal, out)
-        row["end_ordinal"] = len(out)
+        todo.append((enumerate(body), here, row))
     return out
 
 
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
+
+def _tree(text: str) -> object:
+    try:
+        return json.loads(text, parse_constant=_no_number)
+    except RecursionError:
+        return read_json(text, word=json.loads)
+
+
 def sections_of(text: str | None) -> list[dict]:
     """Sections of one tree; a node of an unknown form costs only itself, and
     text that is null or no JSON has no sections."""
     try:
-        tree = json.loads(text or "[]")
+        tree = _tree(text or "[]")
     except ValueError:
         return []
-    return _walk(tree if isinstance(tree, list) else [tree], [], None, [])
+    return _walk(tree if isinstance(tree, list) else [tree])
 
 
 def _flatten(texts: pa.Array) -> pa.Array:
@@ -114,9 +140,15 @@ def cleaned_json(content: Column) -> Column:
     return F.replace(inner, F.lit("\\x22"), F.lit('"'))
 
 
+#: Standard JSON only, of any size and depth.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": str(2 ** 31 - 1),
+               "maxStringLen": str(2 ** 31 - 1), "maxNumLen": str(2 ** 31 - 1)}
+
+
 def is_valid_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value, of any size and with nothing
-    after it: set into an array, it must be that array's only element."""
-    one = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), "v array<string>")["v"]
-    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string")["v"]
-    return F.coalesce((F.size(one) == 1) & alone.isNotNull(), F.lit(False))
+    """Whether the text is exactly one JSON value: it can stand both as a list's
+    element and as a field's value, which two values or a stray bracket cannot."""
+    def reads(before: str, after: str) -> Column:
+        whole = F.concat(F.lit(before), text, F.lit(after))
+        return F.from_json(whole, "_none int, _bad string", STRICT_JSON | {"columnNameOfCorruptRecord": "_bad"})["_bad"].isNull()
+    return text.isNotNull() & reads('{"v":[', "]}") & reads('{"v":', "}")

@@ -31,11 +31,15 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str =
                                                F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     firsts = firsts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    cols = ["_pid", *keys, "_first", "_before"]
     if count_name:
-        whole = Window.partitionBy(*keys)
-        firsts = firsts.withColumn(count_name, F.sum("_n").over(whole))
-        cols.append(count_name)
-    out = marked.join(firsts.select(*cols), on=["_pid", *keys], how="inner")
+        firsts = firsts.withColumn(count_name, F.sum("_n").over(Window.partitionBy(*keys)))
+    # Keys are compared null-safe, so that rows without a key keep their place too.
+    names = {k: f"_key{i}" for i, k in enumerate(keys)}
+    firsts = firsts.select(F.col("_pid").alias("_part"), *[F.col(k).alias(n) for k, n in names.items()],
+                           "_first", "_before", *([count_name] if count_name else []))
+    same = F.col("_pid") == F.col("_part")
+    for k, n in names.items():
+        same &= F.col(k).eqNullSafe(F.col(n))
+    out = marked.join(firsts, same).drop("_part", *names.values())
     rank = (F.col("_before") + F.col("_idx") - F.col("_first") + 1)
     return out.withColumn(name, rank).drop("_pid", "_idx", "_first", "_before")

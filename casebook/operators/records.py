@@ -269,9 +269,18 @@ def case_count(classified: DataFrame) -> DataFrame:
     return g
 
 
-#: Markdown link `[label](target)`; the target may stand in angle brackets and
-#: be followed by a title in quotes.
-LINK_RE = r"""\[([^\]]*)\]\(\s*<?((?<=<)[^>]*|[^)\s]*)>?(?:\s+(?:"[^"]*"|'[^']*'))?\s*\)"""
+def _balanced(depth: int) -> str:
+    """Pattern of text without blanks whose parentheses close, nested up to `depth`."""
+    inner = r"[^()\s]++"
+    for _ in range(depth):
+        inner = rf"[^()\s]++|\((?:{inner})*+\)"
+    return rf"(?:{inner})*+"
+
+
+#: Markdown link `[label](target)`; the target may hold parentheses that close, or stand
+#: in angle brackets, and be followed by a title in quotes.
+LINK_RE = (r"""\[([^\]]*)\]\(\s*(?:<(?=[^<>]*>))?((?<=<)[^<>]*|""" + _balanced(8)
+           + r""")>?(?:\s+(?:"[^"]*"|'[^']*'))?\s*\)""")
 
 
 def evidence_links(classified: DataFrame, known_paths: DataFrame) -> DataFrame:

@@ -131,6 +131,9 @@ def split_issue_batch(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, D
          .join(known_rn, ["repo_name", "issue_number"], "left"))
     reason = (F.when(F.col("_known_id").isNotNull(), "pk")
               .when(F.col("_known_rn").isNotNull(), "unique")
+              .when(F.col("issue_id").isNull(), "not_null:issue_id")
+              .when(F.col("repo_name").isNull(), "not_null:repo_name")
+              .when(F.col("issue_number").isNull(), "not_null:issue_number")
               .when(F.col("title").isNull(), "not_null:title")
               .when(F.col("state").isNull() | ~F.col("state").isin("open", "closed"), "check:state"))
     cols = batch.columns

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from casebook.operators import documents as docs
 from casebook.operators import evidence as ev
 from casebook.operators import issues as iss
+from casebook.operators import metadata as meta
 from casebook.operators import records as rec
+from casebook.operators import sections as sec
 from casebook.operators import tracking as trk
 from casebook.plans.corpus import Corpus
 from casebook.sources import markdown as md
@@ -61,6 +63,15 @@ def ingest_runs(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, Da
     return runs.read(), steps.read()
 
 
+def write_section_metadata(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Metadata of all sections, and the blocks set aside because they are not valid."""
+    clean = docs.clean_content(read_table(spark, root, "uniform_resource_transform")).filter("is_valid")
+    entries = meta.metadata_entries(sec.explode_sections(clean.select("uniform_resource_transform_id", "cleaned_json")))
+    entries.write.mode("overwrite").parquet(f"{out}/metadata_entries")
+    stored = spark.read.parquet(f"{out}/metadata_entries")
+    return meta.valid_values(stored), meta.invalid_blocks(stored)
+
+
 def write_issue_detail(spark: SparkSession, root: str, out: str) -> DataFrame:
     from casebook.plans.queries import load_issue_detail
     load_issue_detail(spark, root).write.mode("overwrite").parquet(f"{out}/issue_detail")

@@ -16,6 +16,7 @@ from casebook.operators import documents as docs
 from casebook.operators import evidence as ev
 from casebook.operators import findings as fnd
 from casebook.operators import issues as iss
+from casebook.operators import metadata as meta
 from casebook.operators import metrics as met
 from casebook.operators import records as rec
 from casebook.operators import sections as sec
@@ -70,6 +71,12 @@ def annotations(spark: SparkSession, root: str) -> DataFrame:
     return sec.annotations(_all_sections(spark, root))
 
 
+def section_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """All metadata of each section: every annotation on a line, and nested values of
+    yaml, json and json5 blocks."""
+    return meta.section_metadata(_all_sections(spark, root))
+
+
 def code_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Fenced code blocks of each section's own body with language and info word."""
     return sec.code_blocks(_all_sections(spark, root))

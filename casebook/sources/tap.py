@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.tree import is_valid_json
+from casebook.functions.tree import STRICT_JSON, is_valid_json
 
 #: Streams whose records are kept (as selected for the tap).
 SELECTED_STREAMS = ["issues", "pull_requests", "commits", "comments", "releases"]
@@ -25,7 +25,7 @@ TEST_CASE_ID_RE = r"\*\*Test Case ID : \[(.*?)\]\*\*"
 def parse_messages(lines: DataFrame) -> DataFrame:
     """Every line with is_message, type, stream, record (compact JSON, keys as
     written) and value (compact JSON)."""
-    m = F.from_json(F.col("line"), _MESSAGE)
+    m = F.from_json(F.col("line"), _MESSAGE, STRICT_JSON)
     # Any value can be read as text; a string cannot be read as anything else.
     text_only = m["type"].isNotNull()
     for other in ("double", "boolean", "array<string>", "map<string,string>"):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.functions.sqlexpr import LABEL_RE
-from casebook.functions.tree import is_valid_json
+from casebook.functions.tree import is_valid_json, sections_of
+from casebook.operators.ranking import rank_within
 from casebook.operators.records import LINK_RE, plan_body_paragraphs
 from casebook.operators.sections import explode_sections, list_items, role_map
 from casebook.operators.tracking import merge_issue_batch, split_issue_batch
@@ -103,3 +104,49 @@ def test_sections_and_lists_of_any_depth(spark):
 def test_text_that_is_no_tree_has_no_sections(spark):
     df = spark.createDataFrame([(None,), ("",), ("[",), ("3",), ('[{"section":{"title":"\\ud800"}}]',)], "cleaned_json string")
     assert [r.title for r in explode_sections(df).collect()] == ["?"]
+
+
+def test_only_standard_json_is_valid(spark):
+    deep = "[" * 30_000
+    good = ['{"a": [1]}', "1", ' "x" ', "null", deep + "]" * 30_000, '{"a": "' + "x" * 100_000 + '"}']
+    bad = ["['a']", "{'a':1}", "[NaN]", "[Infinity]", "", "1,2", '1,"x":2', "1}", "1]", "[01]", "{a:1}", '[1] {"b":2}', deep]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*good, *bad, None])], "i int, t string")
+    got = [r.ok for r in df.select("i", is_valid_json(F.col("t")).alias("ok")).orderBy("i").collect()]
+    assert got == [True] * len(good) + [False] * (len(bad) + 1)
+
+
+def test_a_damaged_document_costs_only_itself():
+    assert sections_of("[" * 100_000) == sections_of("[NaN]") == []
+    nested = '{"section": {"depth": 1, "title": "t", "body": ['
+    assert [s["title"] for s in sections_of("[" + nested + '{"list": ' + "[" * 60_000 + "]" * 60_000 + "}]}}]")] == ["t"]
+    found = sections_of("[" + nested * 2000 + "]}}" * 2000 + "]")
+    assert (len(found), found[0]["end_ordinal"], found[-1]["parent_ordinal"]) == (2000, 2000, 1999)
+
+
+def test_log_lines_are_no_messages(spark):
+    """The log lines are made up."""
+    lines = ['{"type": "STATE", "value": {"n": 1}}', "{'type': 'STATE', 'value': {'n': 2}}", '{"type": "STATE", "value": NaN}']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    assert [(r.line_no, r.bookmark_json) for r in tap_bookmark(parse_messages(df)).collect()] == [(0, '{"n":1}')]
+
+
+def test_link_targets_with_parentheses(spark):
+    texts = {"[log](shot(1).png)": ["shot(1).png"], "[a](b(c(d))e 't') [x](<y (z>)": ["b(c(d))e", "y (z"], "[a](b(c)": [],
+             "([a](b))": ["b"], "[a]()": [""], "[a](" + "x" * 50_000 + ")": ["x" * 50_000]}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(F.regexp_extract_all("t", F.lit(LINK_RE), F.lit(2))).collect()] == list(texts.values())
+
+
+def test_rows_without_a_key_keep_their_rank(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "k string, t int")
+    got = rank_within(df, ["k"], [F.col("t").asc()], count_name="n").collect()
+    assert sorted((r.k or "", r.t, r.rn, r.n) for r in got) == [("", 1, 1, 2), ("", 2, 2, 2), ("a", 5, 1, 1)]
+
+
+def test_issues_without_a_key_are_rejected(spark):
+    schema = "issue_id string, repo_name string, issue_number long, title string, state string, created_at timestamp, updated_at timestamp"
+    batch = spark.createDataFrame([("i1", None, 1, "t", "open", None, None), (None, "r", 2, "t", "open", None, None),
+                                   ("i3", "r", None, "t", "open", None, None), ("i4", "r", 4, "t", "open", None, None)], schema)
+    ok, rejected = split_issue_batch(spark.createDataFrame([], schema), batch)
+    assert [r.issue_id for r in ok.collect()] == ["i4"]
+    assert sorted(r.rule for r in rejected.collect()) == ["not_null:issue_id", "not_null:issue_number", "not_null:repo_name"]
