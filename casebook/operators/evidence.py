@@ -89,24 +89,32 @@ def decided_case_status(evidence: DataFrame) -> DataFrame:
                     "status", "assignee", "severity")
 
 
-def evidence_history(classified_history: DataFrame) -> DataFrame:
-    """Every version's evidence with the title of the first case section of the
-    same version that carries the row's case id. One pass over the classified
-    sections: the title comes from a window over (version, case id), which is
-    bounded by a document."""
+def titled_evidence(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Evidence of every version (plus `extra` section columns) with the title of the
+    first case section of the same version that carries the row's case id. One pass over
+    the classified sections: the title comes from a window over (version, case id), which
+    is bounded by a document."""
     from pyspark.sql import Window
 
     from casebook.operators.records import evidence_columns, first_fields
 
-    # Fields are read first: section bodies would be the bulk of the window's shuffle.
-    rows = classified_history.filter(F.col("role").isin("case", "evidence")).withColumn("_f", first_fields("body")).drop("body")
+    rows = classified.filter(F.col("role").isin("case", "evidence"))
+    if "_f" not in rows.columns:
+        # Fields are read first: section bodies would be the bulk of the window's shuffle.
+        rows = rows.withColumn("_f", first_fields("body")).drop("body")
     w = Window.partitionBy("uniform_resource_id", "item_id")
     title = F.min(F.when((F.col("role") == "case") & F.col("item_id").isNotNull(),
                          F.struct("ordinal", F.trim("title").alias("t")))).over(w)["t"]
     rows = rows.withColumn("test_case_title", title).filter(F.col("role") == "evidence")
-    return rows.select("uniform_resource_id", "uri", "ingested_at", "rn", "ordinal",
-                       F.col("item_id").alias("test_case_id"), "test_case_title",
-                       *evidence_columns("_f")).drop("issue_id")
+    return rows.select("uniform_resource_id", *extra, "uri", "ingested_at", "ordinal",
+                       F.col("item_id").alias("test_case_id"), "test_case_title", *evidence_columns("_f"))
+
+
+def evidence_history(classified_history: DataFrame) -> DataFrame:
+    """Every version's evidence with the version's rank and the case title."""
+    return titled_evidence(classified_history, ("rn",)).select(
+        "uniform_resource_id", "uri", "ingested_at", "rn", "ordinal", "test_case_id", "test_case_title",
+        *[c for c in EVIDENCE_FIELDS if c != "issue_id"])
 
 
 def version_states(records_history: DataFrame) -> DataFrame:
@@ -150,28 +158,37 @@ def evidence_changes(states: DataFrame, latest_time: DataFrame) -> DataFrame:
                     "cycle", "status", "severity", "prev_cycle", "prev_status", "prev_severity")
 
 
-def evidence_as_of(states: DataFrame, times: DataFrame) -> DataFrame:
-    """For every ingestion time T and (uri, case): the state from the newest
-    version of the uri ingested at or before T that holds the case.
-
-    Each distinct ingestion time of a (uri, case) keeps its newest version; that
-    state holds from its time up to the next such time. Times are numbered once
-    (a small, time-sized table), every state is expanded over the time indexes it
-    covers, and the grid rows come from an equi-join on the index: output-linear,
-    no cross join and no range join."""
-    per_time = states.groupBy("uri", "test_case_id", "ingested_at").agg(
+def state_intervals(states: DataFrame) -> DataFrame:
+    """When each state was valid: from its version's ingestion (valid_from) to that of the
+    next version of the file that holds the case (valid_to, null for the last one). Of
+    versions ingested at the same time only the last one's state was ever valid."""
+    lasting = states.groupBy("uri", "test_case_id", F.col("ingested_at").alias("valid_from")).agg(
         F.max_by(F.struct("uniform_resource_id", *EVIDENCE_FIELDS),
                  F.struct("last_modified_at", "uniform_resource_id")).alias("s"))
+    ranked = rank_within(lasting, ["uri", "test_case_id"], [F.col("valid_from").asc()], name="k")
+    after = ranked.select("uri", "test_case_id", (F.col("k") - 1).alias("k"), F.col("valid_from").alias("valid_to"))
+    return ranked.join(after, ["uri", "test_case_id", "k"], "left").select(
+        "uri", "test_case_id", F.col("s.uniform_resource_id").alias("uniform_resource_id"), "valid_from", "valid_to",
+        *[F.col("s")[c].alias(c) for c in EVIDENCE_FIELDS])
+
+
+def intervals_as_of(intervals: DataFrame, times: DataFrame) -> DataFrame:
+    """For every ingestion time T the states valid then.
+
+    Times are numbered once (a small, time-sized table), every state is expanded over the
+    time numbers it covers, and the rows come from an equi-join on the number:
+    output-linear, no cross join and no range join."""
     t = rank_within(times.select("ingested_at").distinct().withColumn("_g", F.lit(0)),
                     ["_g"], [F.col("ingested_at").asc()], name="t", count_name="n_t").drop("_g")
-    pt = per_time.join(t, "ingested_at")
-    pt = rank_within(pt, ["uri", "test_case_id"], [F.col("t").asc()], name="k")
-    nxt = pt.select("uri", "test_case_id", (F.col("k") - 1).alias("k"), F.col("t").alias("t_next"))
-    spans = (pt.join(nxt, ["uri", "test_case_id", "k"], "left")
-             .withColumn("t_end", F.coalesce(F.col("t_next") - 1, F.col("n_t"))))
-    grid = spans.select("uri", "test_case_id", "ingested_at", "s",
-                        F.explode(F.sequence("t", "t_end")).alias("t"))
+    start = t.select(F.col("ingested_at").alias("valid_from"), "t", "n_t")
+    end = t.select(F.col("ingested_at").alias("valid_to"), (F.col("t") - 1).alias("t_end"))
+    spans = intervals.join(start, "valid_from").join(end, "valid_to", "left")
+    grid = spans.withColumn("t", F.explode(F.sequence("t", F.coalesce("t_end", "n_t"))))
     out = grid.join(t.select("t", F.col("ingested_at").alias("as_of")), "t")
-    return out.select("as_of", "uri", "test_case_id",
-                      F.col("s.uniform_resource_id").alias("uniform_resource_id"), "ingested_at",
-                      *[F.col("s")[c].alias(c) for c in EVIDENCE_FIELDS])
+    return out.select("as_of", "uri", "test_case_id", "uniform_resource_id", F.col("valid_from").alias("ingested_at"), *EVIDENCE_FIELDS)
+
+
+def evidence_as_of(states: DataFrame, times: DataFrame) -> DataFrame:
+    """For every ingestion time T and (uri, case): the state from the newest
+    version of the uri ingested at or before T that holds the case."""
+    return intervals_as_of(state_intervals(states), times)

@@ -5,7 +5,8 @@ frames every report builds on: current documents (newest version per file),
 their classified sections, case and evidence records, the case-status table,
 and the same for every ingested version (history). Frames are lazily built
 DataFrames; nothing is collected. With `hub`, the folder of a stored hub (see
-casebook.streaming.report_hub), current sections come from there, unparsed.
+casebook.streaming.report_hub), current sections and the history of all cases come from
+there, unparsed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from casebook.operators import records as rec
 from casebook.operators import sections as sec
 from casebook.session import durable
 from casebook.sources.tables import read_table
-from casebook.streaming.report_hub import read_hub
+from casebook.streaming import report_hub as store
 
 DOC_COLUMNS = ["uniform_resource_id", "uniform_resource_transform_id", "uri", "file_basename",
                "last_modified_at", "ingested_at"]
@@ -72,11 +73,11 @@ class Corpus:
         """Classified sections without their bodies: the stored hub if there is
         one, else materialised once (in the shared checkpoint folder), so that a
         report that reads them several times parses the corpus once."""
-        return read_hub(self.spark, self.hub) if self.hub else durable(sec.slim_sections(self.classified()))
+        return store.read_hub(self.spark, self.hub) if self.hub else durable(sec.slim_sections(self.classified()))
 
     def _fields(self) -> DataFrame:
         """Classified sections for reports that read them once."""
-        return read_hub(self.spark, self.hub) if self.hub else self.classified()
+        return store.read_hub(self.spark, self.hub) if self.hub else self.classified()
 
     def evidence_records(self) -> DataFrame:
         return rec.evidence_records(self._fields())
@@ -106,6 +107,17 @@ class Corpus:
         return rec.evidence_records(self.classified_history(ranked),
                                     extra=("uniform_resource_transform_id", "rn", "last_modified_at"))
 
+    def evidence_of_all_versions(self) -> DataFrame:
+        """Evidence records of every version, without ranks."""
+        return store.stored_evidence(self.spark, self.hub) if self.hub else self.evidence_records_history(ranked=False)
+
+    def evidence_as_of(self) -> DataFrame:
+        """State of every case at every ingestion time."""
+        if self.hub:
+            return ev.intervals_as_of(store.read_history(self.spark, self.hub), store.stored_times(self.spark, self.hub))
+        times = docs.ingestion_times(self.resource, self.transform, self.path)
+        return ev.evidence_as_of(ev.version_states(self.evidence_of_all_versions()), times)
+
     def latest_ingestion(self) -> DataFrame:
         v = (self.resource.select("uniform_resource_id", "created_at")
              .join(self.transform.select("uniform_resource_id"), "uniform_resource_id", "left_semi")

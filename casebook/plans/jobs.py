@@ -2,7 +2,7 @@
 ingestion, issue detail, issue-batch merge and Markdown ingestion.
 
 Jobs take an input root and an output folder (a shared location on a cluster).
-Each writes complete tables with overwrite or as a new version, so a job that
+Each writes complete tables or appends only rows that are new, so a job that
 is run again, or re-run after a lost executor, leaves the same tables.
 """
 
@@ -21,13 +21,16 @@ from casebook.operators import tracking as trk
 from casebook.plans.corpus import Corpus
 from casebook.sources import markdown as md
 from casebook.sources import runs as rr
-from casebook.sources.tables import read_table
-from casebook.streaming.state import KeyedState, committed_versions
+from casebook.sources.tables import path_exists, read_table
 
 
-def _next_version(spark: SparkSession, path: str) -> int:
-    v = committed_versions(spark, path)
-    return (v[-1] + 1) if v else 0
+def _append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the `rows` whose key the table at `path` does not have; returns the table."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def rebuild_hub_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:
@@ -56,11 +59,8 @@ def ingest_runs(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, Da
     """Merge run result files into the `runs` and `run_steps` tables by run id;
     files already ingested (or read twice) add no rows."""
     raw = read_table(spark, root, "run_result")
-    runs = KeyedState(spark, f"{out}/runs", ["uniform_resource_id"], ["uri"])
-    steps = KeyedState(spark, f"{out}/run_steps", ["uniform_resource_id", "step"], ["start_time"])
-    runs.merge(rr.ingest_run_results(raw), _next_version(spark, f"{out}/runs"))
-    steps.merge(rr.run_steps(raw), _next_version(spark, f"{out}/run_steps"))
-    return runs.read(), steps.read()
+    return (_append_new(rr.ingest_run_results(raw), f"{out}/runs", "uniform_resource_id"),
+            _append_new(rr.run_steps(raw), f"{out}/run_steps", "uniform_resource_id"))
 
 
 def write_section_metadata(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
@@ -81,20 +81,17 @@ def write_issue_detail(spark: SparkSession, root: str, out: str) -> DataFrame:
 def merge_issue_batch(spark: SparkSession, root: str, out: str, as_of: str,
                       batch: DataFrame | None = None) -> DataFrame:
     """Insert the batch's new issues into the tracking table kept under `out`
-    (initially github_issue); rejected rows go to a quarantine table with the
-    rule they break. Merging the same batch again adds nothing."""
+    (initially github_issue); the batch's rejected rows replace the quarantine table,
+    with the rule they break. Merging the same batch again adds nothing."""
     path = f"{out}/github_issue"
-    versions = committed_versions(spark, path)
-    target = (spark.read.parquet(f"{path}/v={versions[-1]:012d}") if versions
-              else read_table(spark, root, "github_issue"))
+    if not path_exists(spark, path):
+        read_table(spark, root, "github_issue").write.parquet(path)
+    target = spark.read.parquet(path)
     batch = batch if batch is not None else read_table(spark, root, "issue_batch")
     ok, rejected = trk.split_issue_batch(target, batch)
-    nxt = _next_version(spark, path)
-    rejected.withColumn("batch_version", F.lit(nxt)).write.mode("overwrite").parquet(
-        f"{out}/issue_quarantine/batch_version={nxt}")
-    merged = target.unionByName(trk.apply_issue_defaults(ok, as_of).select(*target.columns))
-    merged.write.mode("overwrite").parquet(f"{path}/v={nxt:012d}")
-    return spark.read.parquet(f"{path}/v={nxt:012d}")
+    rejected.write.mode("overwrite").parquet(f"{out}/issue_quarantine")
+    trk.apply_issue_defaults(ok, as_of).select(*target.columns).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def ingest_markdown(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:

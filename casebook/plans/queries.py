@@ -26,7 +26,7 @@ from casebook.sources import markdown as md
 from casebook.sources import runs as rr
 from casebook.sources import tap as tp
 from casebook.sources.tables import empty_table, read_table, table_exists
-from casebook.streaming.report_hub import refresh_report_hub as build_hub
+from casebook.streaming import report_hub
 
 DEFAULT_AS_OF_DATE = "2026-01-01"
 DEFAULT_AS_OF_TIME = "2026-01-01 00:00:00"
@@ -332,11 +332,9 @@ def evidence_changes(spark: SparkSession, root: str) -> DataFrame:
                                c.latest_ingestion())
 
 
-def evidence_as_of(spark: SparkSession, root: str) -> DataFrame:
+def evidence_as_of(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """For every ingestion time, each case's state in the newest version ingested by then."""
-    c = _c(spark, root)
-    times = docs.ingestion_times(c.resource, c.transform, c.path)
-    return ev.evidence_as_of(ev.version_states(c.evidence_records_history(ranked=False)), times)
+    return _c(spark, root, hub).evidence_as_of()
 
 
 def project_history(spark: SparkSession, root: str) -> DataFrame:
@@ -501,9 +499,9 @@ def unassigned_rollup(spark: SparkSession, root: str, hub: str | None = None) ->
 
 
 def cycle_history(spark: SparkSession, root: str, date_from: str = "2024-01-01",
-                  date_to: str = "2025-12-31", project: str | None = None) -> DataFrame:
+                  date_to: str = "2025-12-31", project: str | None = None, hub: str | None = None) -> DataFrame:
     """Per cycle and date in a range, distinct evidence states over all versions."""
-    return met.cycle_history(_c(spark, root).evidence_records_history(ranked=False), date_from, date_to, project)
+    return met.cycle_history(_c(spark, root, hub).evidence_of_all_versions(), date_from, date_to, project)
 
 
 def assignee_productivity(spark: SparkSession, root: str, project: str | None = None, hub: str | None = None) -> DataFrame:
@@ -659,7 +657,13 @@ def incremental_case_status(spark: SparkSession, root: str) -> DataFrame:
 def refresh_report_hub(spark: SparkSession, root: str) -> DataFrame:
     """The stored hub of current sections with their fields, built by a stream of
     versions (see casebook.streaming.report_hub)."""
-    return build_hub(spark, root)
+    return report_hub.refresh_report_hub(spark, root)
+
+
+def refresh_case_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each state of each case was valid, kept in the stored hub so that reports
+    on the past parse nothing."""
+    return report_hub.refresh_case_history(spark, root)
 
 
 def discover_roles(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,9 @@ def build_session(master: str | None = None, app: str = "casebook",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Rows that go to Python hold whole documents.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        # Streams keep waiting parts of versions, whole texts among them, on disk.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -74,11 +74,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder `path` (in any Hadoop file system)."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether table `name` exists below `root` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    """Whether table `name` exists below `root`."""
+    return path_exists(spark, table_path(root, name))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Latest evidence per (file, case) kept current as versions arrive as a stream.
 
-Versions, their parser output and their path rows arrive in any order and batch
-size. A version counts from the batch that completes it: it is parsed and
-classified like a rebuild, reduced to one candidate per (uri, case), and merged
-into the status table by key.
-The winner is decided by content, not arrival: greatest cycle (as text), then
-the version's last_modified_at, then its id, then the later section. The pick
-is associative, so the stream ends in the same table as the batch form.
+Versions are taken into a report hub, which parses each of them once. A second stream
+reads the hub's new evidence and keeps the winner of every case in its state. The
+winner is decided by content, not arrival: greatest cycle (as text), then the version's
+last_modified_at, then its id, then the later section. The pick is associative, so
+the stream ends in the same table as the batch form.
 """
 
 from __future__ import annotations
@@ -18,11 +16,12 @@ from pyspark.sql import functions as F
 
 from casebook.operators import documents as docs
 from casebook.operators import sections as sec
-from casebook.operators.records import evidence_columns, first_fields
+from casebook.operators.evidence import titled_evidence
 from casebook.session import checkpoint_root
 from casebook.sources.tables import read_table
-from casebook.streaming.state import KeyedState
-from casebook.streaming.versions import VersionInbox, version_stream
+from casebook.streaming.batches import greatest, read_batches, write_batch
+from casebook.streaming.report_hub import refresh_hub
+from casebook.streaming.versions import version_stream
 
 KEYS = ["uri", "test_case_id"]
 ORDER = ["latest_cycle", "last_modified_at", "uniform_resource_id", "ordinal"]
@@ -30,71 +29,47 @@ COLUMNS = ["uri", "test_case_id", "uniform_resource_id", "test_case_title", "pro
            "test_case_status", "severity", "latest_assignee"]
 
 
-def status_candidates(resource: DataFrame, transform: DataFrame, path: DataFrame) -> DataFrame:
-    """Candidates of all complete versions in the three tables."""
-    return version_candidates(docs.with_cleaned_json(docs.versions(resource, transform, path, ranked=False), transform))
+def status_candidates(evidence: DataFrame) -> DataFrame:
+    """Evidence records of any versions as candidates for the latest state of their case."""
+    return evidence.filter("last_modified_at IS NOT NULL AND test_case_id IS NOT NULL").select(
+        "uri", "test_case_id", "uniform_resource_id", "test_case_title", "project_name", F.col("cycle").alias("latest_cycle"),
+        F.col("status").alias("test_case_status"), "severity", F.col("assignee").alias("latest_assignee"), "last_modified_at", "ordinal")
 
 
-def version_candidates(versions: DataFrame) -> DataFrame:
-    """One candidate per (version, case id) that has evidence in the version:
-    its latest evidence there, with the case title and project of that version."""
-    d = versions.filter("last_modified_at IS NOT NULL")
-    cl = sec.explode_sections(d, roles=sec.role_entries(F.col("frontmatter")))
-    rows = (cl.filter(F.col("role").isin("case", "evidence") & F.col("item_id").isNotNull())
-            .withColumn("_f", first_fields("body")))
-    is_case, is_ev = F.col("role") == "case", F.col("role") == "evidence"
-    ev = F.struct(*evidence_columns("_f"), F.col("ordinal"))
-    g = rows.groupBy("uniform_resource_id", F.col("item_id").alias("test_case_id")).agg(
-        F.first("uri").alias("uri"), F.first("last_modified_at").alias("last_modified_at"),
-        F.first("project_name").alias("project_name"),
-        F.min_by(F.when(is_case, F.trim("title")), F.when(is_case, F.col("ordinal"))).alias("test_case_title"),
-        F.max_by(F.when(is_ev, ev), F.when(is_ev, F.struct(ev["cycle"], F.col("ordinal")))).alias("e"))
-    g = g.filter(F.col("e").isNotNull())
-    return g.select("uri", "test_case_id", "uniform_resource_id", "test_case_title", "project_name",
-                    F.col("e.cycle").alias("latest_cycle"), F.col("e.status").alias("test_case_status"),
-                    F.col("e.severity").alias("severity"), F.col("e.assignee").alias("latest_assignee"),
-                    "last_modified_at", F.col("e.ordinal").alias("ordinal"))
-
-
-def reduce_status(candidates: DataFrame, state: KeyedState | None = None) -> DataFrame:
-    keyed = state or KeyedState(candidates.sparkSession, "", KEYS, ORDER)
-    return keyed.reduce(candidates)
+def batch_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates of all complete versions below `root`."""
+    resource, transform, path = (read_table(spark, root, n) for n in ("uniform_resource", "uniform_resource_transform", "fs_path_entry"))
+    versions = docs.with_cleaned_json(docs.versions(resource, transform, path, ranked=False), transform)
+    sections = sec.explode_sections(versions, roles=sec.role_entries(F.col("frontmatter")))
+    return status_candidates(titled_evidence(sections, ("last_modified_at", "project_name")))
 
 
 def case_status_batch(spark: SparkSession, root: str) -> DataFrame:
     """The same table computed in one pass over all versions."""
-    cands = status_candidates(read_table(spark, root, "uniform_resource"),
-                              read_table(spark, root, "uniform_resource_transform"),
-                              read_table(spark, root, "fs_path_entry"))
-    return reduce_status(cands).select(*COLUMNS)
+    return greatest(batch_candidates(spark, root), KEYS, ORDER).select(*COLUMNS)
 
 
 def run_incremental_case_status(spark: SparkSession, root: str, state_path: str, checkpoint: str,
                                 source: DataFrame | None = None) -> DataFrame:
     """Process all versions available under `root` (or in the given `source`, see
-    version_stream), merging each micro-batch into the status table at `state_path`,
-    and return the table. A restart with the same checkpoint resumes after the
-    last committed batch; a replayed batch rewrites identical rows."""
-    inbox = VersionInbox(spark, f"{state_path}/inbox")
-    state = KeyedState(spark, f"{state_path}/status", KEYS, ORDER)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        done = inbox.completed(batch, batch_id)
-        if done is not None:
-            state.merge(version_candidates(done), batch_id)
-
-    src = source if source is not None else version_stream(spark, root)
-    q = (src.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    out = state.read()
-    if out is None:
-        return spark.createDataFrame([], case_status_batch(spark, root).schema)
-    return out.select(*COLUMNS)
+    version_stream) and return the status table kept at `state_path`. A restart with the
+    same checkpoint resumes after the last committed batch; a replay changes nothing."""
+    hub, status = f"{state_path}/hub", f"{state_path}/status"
+    refresh_hub(spark, hub, f"{checkpoint}/versions", version_stream(spark, root) if source is None else source)
+    stored = read_batches(spark, f"{hub}/evidence")
+    if stored is not None:
+        arriving = spark.readStream.schema(stored.schema).parquet(f"{hub}/evidence")
+        (greatest(status_candidates(arriving), KEYS, ORDER).writeStream.outputMode("update")
+         .foreachBatch(lambda changed, batch_id: write_batch(changed, status, batch_id))
+         .option("checkpointLocation", f"{checkpoint}/status").trigger(availableNow=True).start().awaitTermination())
+    changes = read_batches(spark, status)
+    if changes is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in COLUMNS))
+    return greatest(changes, KEYS, ["batch"]).select(*COLUMNS)
 
 
 def incremental_case_status(spark: SparkSession, root: str) -> DataFrame:
-    """Run the stream over the versions under `root` into a fresh state folder
-    below the shared checkpoint folder and return the status table."""
+    """Run the streams over the versions under `root` into a fresh folder below the
+    shared checkpoint folder and return the status table."""
     base = f"{checkpoint_root(spark)}/incremental_case_status/{uuid.uuid4().hex}"
     return run_incremental_case_status(spark, root, f"{base}/state", f"{base}/checkpoint")

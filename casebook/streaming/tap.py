@@ -2,11 +2,11 @@
 
 New log files arrive as Parquet files of (file, line_no, line). Every
 micro-batch writes its records partitioned by stream (one table per selected
-stream), sets malformed lines aside in a quarantine table, and merges the
-resume bookmark and the issues table by key. Outputs of a batch are written
-under that batch's id, so a replayed batch overwrites itself; the bookmark and
-issues tables use an order-independent pick (last by file, line_no), so a
-restart from the checkpoint ends in the same tables as one pass.
+stream), sets malformed lines aside in a quarantine table, and keeps the batch's
+last bookmark and its last record of every issue. Outputs of a batch are written
+under that batch's id, so a replayed batch overwrites itself; readers pick the last
+bookmark and records of all batches (by file, line_no), so a restart from the
+checkpoint ends in the same tables as one pass.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casebook.sources import tap as tp
 from casebook.sources.tables import SCHEMAS, table_path
-from casebook.streaming.state import KeyedState
+from casebook.streaming.batches import greatest, read_batches, write_batch
 
 
 def tap_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,22 +26,14 @@ def tap_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None
     return r.parquet(table_path(root, "tap_message") + "*")
 
 
-def bookmark_state(spark: SparkSession, out: str) -> KeyedState:
-    return KeyedState(spark, f"{out}/bookmark", ["_one"], ["file", "line_no"])
-
-
-def issues_state(spark: SparkSession, out: str) -> KeyedState:
-    return KeyedState(spark, f"{out}/issues", ["id"], ["file", "line_no"])
-
-
 def process_tap_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                       streams: list[str] | None = None) -> None:
     m = tp.parse_messages(batch)
     recs = tp.stream_records(m, streams)
     recs.write.mode("overwrite").partitionBy("stream").parquet(f"{out}/records/batch_id={batch_id}")
     tp.malformed_lines(m).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-    bookmark_state(spark, out).merge(tp.tap_bookmark(m).withColumn("_one", F.lit(0)), batch_id)
-    issues_state(spark, out).merge(tp.issue_rows(recs), batch_id)
+    write_batch(tp.tap_bookmark(m), f"{out}/bookmark", batch_id)
+    write_batch(tp.upsert_issues(tp.issue_rows(recs)), f"{out}/issues", batch_id)
 
 
 def run_tap_ingest(spark: SparkSession, out: str, checkpoint: str, source: DataFrame,
@@ -58,9 +50,12 @@ def read_records(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_bookmark(spark: SparkSession, out: str) -> DataFrame | None:
-    b = bookmark_state(spark, out).read()
-    return None if b is None else b.select("file", "line_no", "bookmark_json")
+    """The last bookmark of all batches: zero or one row."""
+    b = read_batches(spark, f"{out}/bookmark")
+    return None if b is None else greatest(b.drop("batch").withColumn("_all", F.lit(0)), ["_all"], ["file", "line_no"]).drop("_all")
 
 
 def read_issues(spark: SparkSession, out: str) -> DataFrame | None:
-    return issues_state(spark, out).read()
+    """One row per issue, from its last record in all batches."""
+    i = read_batches(spark, f"{out}/issues")
+    return None if i is None else tp.upsert_issues(i.drop("batch"))

@@ -1,6 +1,7 @@
 """Incremental forms against their batch forms: any batch split, any arrival
 order, replay and restart give the same tables."""
 
+import datetime
 import os
 import random
 import tempfile
@@ -8,13 +9,16 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from casebook.session import durable
 from casebook.sources.tables import read_table
 from casebook.sources import tap as tp
 from casebook.streaming import case_status as cs
 from casebook.plans import queries as q
 from casebook.streaming import report_hub as hub
 from casebook.streaming import tap as ts
-from casebook.streaming.versions import VersionInbox, version_stream as arriving
+from casebook.streaming.batches import write_batch
+from casebook.streaming.versions import complete_versions, version_stream as arriving
+from tests import brute
 
 
 def rows(df, cols=None):
@@ -67,24 +71,18 @@ def test_replay_and_restart_change_nothing(spark, staged):
     again = cs.run_incremental_case_status(spark, root, f"{work}/state", f"{work}/ck",
                                            source=cs.version_stream(spark, root, 2))
     assert rows(again) == before
-    # merging a batch a second time is harmless: the pick is idempotent
-    from casebook.streaming.state import KeyedState, committed_versions
-    state = KeyedState(spark, f"{work}/state/status", cs.KEYS, cs.ORDER)
-    last = committed_versions(spark, f"{work}/state/status")[-1]
-    cands = cs.status_candidates(read_table(spark, src, "uniform_resource"),
-                                 read_table(spark, src, "uniform_resource_transform"),
-                                 read_table(spark, src, "fs_path_entry"))
-    state.merge(cands, last + 1)
-    assert rows(state.read().select(*cs.COLUMNS)) == before
+    # A replayed batch replaces its own folder.
+    stored = spark.read.parquet(f"{work}/state/status/batch=0")
+    rows_before = rows(stored)
+    write_batch(durable(stored), f"{work}/state/status", 0)
+    assert rows(spark.read.parquet(f"{work}/state/status/batch=0")) == rows_before
 
 
 def test_latest_wins_by_cycle_not_arrival(spark, staged):
     src, _ = staged
     want = cs.case_status_batch(spark, src)
     # every winner has the greatest cycle (as text) among its key's candidates
-    cands = cs.status_candidates(read_table(spark, src, "uniform_resource"),
-                                 read_table(spark, src, "uniform_resource_transform"),
-                                 read_table(spark, src, "fs_path_entry"))
+    cands = cs.batch_candidates(spark, src)
     top = {}
     for r in cands.collect():
         k = (r.uri, r.test_case_id)
@@ -134,18 +132,48 @@ def test_parser_output_after_its_version(spark, data_dir):
     assert "_flatten" not in plan and "from_json" not in plan
 
 
-def test_inbox_hands_a_version_out_once(spark):
+def test_versions_are_handed_out_once(spark):
     """The documents are made up for this test."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    inbox = VersionInbox(spark, f"{work}/inbox")
-    part = lambda **k: spark.createDataFrame([(k.get("id", "v"), k.get("resource"), k.get("transform"), k.get("path"))], (
-        "uniform_resource_id string, resource struct<uri: string, last_modified_at: timestamp, ingested_at: timestamp, "
-        "frontmatter: string>, transform struct<id: string, content: string>, file_basename string"))
-    ids = lambda df: [r.uniform_resource_transform_id for r in df.collect()]
-    assert ids(inbox.completed(part(transform=("t2", "'[]'")), 0)) == []
-    assert ids(inbox.completed(part(path="f"), 1)) == []
-    for _ in range(2):      # a replayed batch gives the same versions
-        assert ids(inbox.completed(part(resource=("u", None, None, None)), 2)) == ["t2"]
-    assert ids(inbox.completed(part(transform=("t2", "'[]'")), 3)) == []
-    assert ids(inbox.completed(part(transform=("t3", "'[]'")), 4)) == []
-    assert ids(inbox.completed(part(transform=("t1", "'[]'")), 5)) == ["t1"]
+    schema = "uniform_resource_id string, resource string, file_basename string, transform_id string, content string"
+    seen = []
+
+    def arrive(*part):
+        seen.clear()
+        spark.createDataFrame([("v", *part)], schema).write.mode("append").parquet(f"{work}/in")
+        (complete_versions(spark.readStream.schema(schema).parquet(f"{work}/in")).writeStream
+         .foreachBatch(lambda done, _: seen.extend((r.uniform_resource_transform_id, r.cleaned_json, r.last_modified_at) for r in done.collect()))
+         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start().awaitTermination())
+        return list(seen)
+
+    resource = '{"uri":"u","last_modified_at":1700000000123457,"ingested_at":1,"frontmatter":null}'
+    time = datetime.datetime.fromtimestamp(1700000000, datetime.timezone.utc).astimezone().replace(tzinfo=None, microsecond=123457)
+    assert arrive(None, None, "t2", "'[2]'") == [] == arrive(None, "f", None, None)
+    assert arrive(resource, None, None, None) == [("t2", "[2]", time)]
+    assert arrive(None, None, "t2", "'[2]'") == arrive(None, None, "t3", "'[3]'") == arrive(resource, "f", None, None) == []
+    assert arrive(None, None, "t1", "'[1]'") == [("t1", "[1]", time)]
+
+
+def test_history_is_kept_without_parsing_again(spark, data_dir):
+    """Versions that arrive in any order end in the history that all versions give, and
+    reports on the past read it with unchanged rows."""
+    src = os.path.join(data_dir, "sf0.01")
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name, parts, seed in (("uniform_resource", 3, 4), ("uniform_resource_transform", 2, 9), ("fs_path_entry", 1, 2)):
+        split_table(src, name, root, parts, seed)
+    stored = f"{work}/hub"
+    hub.refresh_hub(spark, stored, f"{work}/ck", arriving(spark, root, 1))
+    history = hub.read_history(spark, stored)
+    want = {}
+    for (uri, case), versions in brute.version_states(brute.Corpus(src)).items():
+        last = {v[2]: v for v in versions}      # of equal times the last one counts
+        times = sorted(last)
+        want |= {(uri, case, t): (last[t][1], after, *last[t][3]) for t, after in zip(times, [*times[1:], None], strict=True)}
+    naive = lambda t: t and t.replace(tzinfo=None)
+    got = {(r[0], r[1], naive(r.valid_from)): (r.uniform_resource_id, naive(r.valid_to), *r[5:]) for r in history.collect()}
+    assert got == {(u, c, naive(t)): (v[0], naive(v[1]), *v[2:]) for (u, c, t), v in want.items()} and got
+    for report in (q.evidence_as_of, q.cycle_history):
+        from_hub = report(spark, src, hub=stored)
+        assert rows(from_hub) == rows(report(spark, src))
+        plan = from_hub._jdf.queryExecution().toString()
+        assert "_flatten" not in plan and "from_json" not in plan
