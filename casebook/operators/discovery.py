@@ -39,7 +39,8 @@ def _signal(f: str = "_f") -> F.Column:
 
 def discover_role_map(sections: DataFrame, doc_key: str = "uniform_resource_id") -> DataFrame:
     """(doc, depth, role) inferred from the sections of each document."""
-    s = sections.withColumn("_f", first_fields("body")).withColumn("_sig", _signal())
+    s = sections if "_f" in sections.columns else sections.withColumn("_f", first_fields("body"))
+    s = s.withColumn("_sig", _signal())
     votes = (s.groupBy(doc_key, "depth", "_sig").agg(F.count(F.lit(1)).alias("n"))
              .groupBy(doc_key, "depth")
              .agg(F.max_by(F.col("_sig"), F.struct(F.col("_sig").isNotNull(), "n")).alias("sig")))

@@ -130,7 +130,7 @@ def version_states(records_history: DataFrame) -> DataFrame:
                     *[F.col("s")[c].alias(c) for c in EVIDENCE_FIELDS])
 
 
-def _version_order() -> list:
+def ingestion_order() -> list:
     return [F.col("ingested_at").asc(), F.col("last_modified_at").asc_nulls_first(),
             F.col("uniform_resource_id").asc()]
 
@@ -141,7 +141,7 @@ def evidence_changes(states: DataFrame, latest_time: DataFrame) -> DataFrame:
 
     `latest_time` is a one-row frame with column `ingested_at`: the greatest
     ingestion time of all versions."""
-    ranked = rank_within(states, ["uri", "test_case_id"], _version_order(), name="k")
+    ranked = rank_within(states, ["uri", "test_case_id"], ingestion_order(), name="k")
     batch = ranked.join(F.broadcast(latest_time.select("ingested_at")), "ingested_at", "left_semi")
     last = batch.groupBy("uri", "test_case_id").agg(F.max("k").alias("k"))
     cur = ranked.join(last, ["uri", "test_case_id", "k"], "left_semi")

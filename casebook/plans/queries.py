@@ -12,16 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.functions.tree import is_valid_json
 from casebook.operators import documents as docs
+from casebook.operators import drift
 from casebook.operators import evidence as ev
 from casebook.operators import findings as fnd
 from casebook.operators import issues as iss
 from casebook.operators import metadata as meta
 from casebook.operators import metrics as met
 from casebook.operators import records as rec
+from casebook.operators import regression_sets as sets
+from casebook.operators import revisions as rev
 from casebook.operators import sections as sec
 from casebook.operators import tracking as trk
 from casebook.plans.corpus import Corpus
+from casebook.session import durable
 from casebook.sources import markdown as md
 from casebook.sources import runs as rr
 from casebook.sources import tap as tp
@@ -282,7 +287,7 @@ def case_count(spark: SparkSession, root: str, hub: str | None = None) -> DataFr
 
 def evidence_nesting_violations(spark: SparkSession, root: str) -> DataFrame:
     """Evidence sections that wrongly have sections beneath them."""
-    return rec.evidence_nesting_violations(_c(spark, root).classified())
+    return rec.evidence_nesting_violations(_c(spark, root).classified_hub())
 
 
 def _known_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +322,7 @@ def case_evidence_json(spark: SparkSession, root: str, hub: str | None = None) -
 
 def decided_case_status(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
     """Evidence rows of each case's highest decided cycle (passed, failed, reopen)."""
-    return ev.decided_case_status(_c(spark, root, hub).evidence_records())
+    return ev.decided_case_status(rec.evidence_records(_c(spark, root, hub).classified_hub()))
 
 
 def evidence_history(spark: SparkSession, root: str) -> DataFrame:
@@ -346,6 +351,14 @@ def project_history(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("uniform_resource_id").alias("n_versions"))
 
 
+def plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cases that each new version of a plan added, removed or edited."""
+    c = _c(spark, root)
+    valid = c.history_docs(ranked=False).filter(is_valid_json(F.col("cleaned_json")))
+    cases = rev.version_cases(sec.explode_sections(valid, roles=sec.role_entries(F.col("frontmatter"))))
+    return rev.plan_changes(valid, cases)
+
+
 # -- issues --------------------------------------------------------------
 def embedded_issues(spark: SparkSession, root: str) -> DataFrame:
     """Defect blocks written inside current documents, tied to their test case."""
@@ -666,6 +679,16 @@ def refresh_case_history(spark: SparkSession, root: str) -> DataFrame:
     return report_hub.refresh_case_history(spark, root)
 
 
+def smallest_test_set(spark: SparkSession, root: str) -> DataFrame:
+    """Few test cases of each project that cover all its requirements and planned steps."""
+    return sets.smallest_test_set(sets.covering_cases(_c(spark, root).classified()))
+
+
+def execution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Passed automated runs that did not carry out the steps their case plans."""
+    return drift.execution_drift(_c(spark, root).classified(), read_table(spark, root, "run_result"))
+
+
 def discover_roles(spark: SparkSession, root: str) -> DataFrame:
     """Inferred heading roles of the newest version of every file (documents
     with their own map are included and flagged, so the inference can be
@@ -682,7 +705,7 @@ def discover_roles(spark: SparkSession, root: str) -> DataFrame:
     docs_ = docs.with_cleaned_json(newest.select("uri", "v.*"), c.transform)
     s = sec.explode_sections(docs_.withColumn(
         "has_declared_map", F.size(sec.role_entries(F.col("frontmatter"))) > 0).drop("frontmatter"))
-    return infer(s).select("uniform_resource_id", "uri", "ordinal", "depth", "title", "item_id", "role",
+    return infer(durable(sec.slim_sections(s))).select("uniform_resource_id", "uri", "ordinal", "depth", "title", "item_id", "role",
                            "has_declared_map")
 
 

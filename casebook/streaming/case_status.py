@@ -55,7 +55,7 @@ def run_incremental_case_status(spark: SparkSession, root: str, state_path: str,
     version_stream) and return the status table kept at `state_path`. A restart with the
     same checkpoint resumes after the last committed batch; a replay changes nothing."""
     hub, status = f"{state_path}/hub", f"{state_path}/status"
-    refresh_hub(spark, hub, f"{checkpoint}/versions", version_stream(spark, root) if source is None else source)
+    refresh_hub(spark, hub, f"{checkpoint}/versions", version_stream(spark, root) if source is None else source, history=False)
     stored = read_batches(spark, f"{hub}/evidence")
     if stored is not None:
         arriving = spark.readStream.schema(stored.schema).parquet(f"{hub}/evidence")

@@ -28,9 +28,10 @@ from casebook.streaming.versions import complete_versions, version_stream
 VERSION = ["uri", "uniform_resource_id", "uniform_resource_transform_id", "file_basename", "last_modified_at", "ingested_at"]
 
 
-def refresh_hub(spark: SparkSession, hub: str, checkpoint: str, source: DataFrame) -> None:
-    """Take in all parts of versions that `source` (see version_stream) has. A
-    restart resumes after the last committed batch; a replay changes nothing."""
+def refresh_hub(spark: SparkSession, hub: str, checkpoint: str, source: DataFrame, history: bool = True) -> None:
+    """Take in all parts of versions that `source` (see version_stream) has, and write
+    the history anew, unless it is not wanted. A restart resumes after the last
+    committed batch; a replay changes nothing."""
     def take_in(done: DataFrame, batch_id: int) -> None:
         done = done.persist(StorageLevel.DISK_ONLY)     # read twice below, but handed out by the state only once
         s = sec.slim_sections(sec.explode_sections(done, roles=sec.role_entries(F.col("frontmatter"))))
@@ -45,7 +46,7 @@ def refresh_hub(spark: SparkSession, hub: str, checkpoint: str, source: DataFram
 
     (complete_versions(source).writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
-    if (states := stored_states(spark, hub)) is not None:
+    if history and (states := stored_states(spark, hub)) is not None:
         # From all stored states, so that a late version also mends the interval before its own.
         ev.state_intervals(states).write.mode("overwrite").parquet(f"{hub}/history")
 
