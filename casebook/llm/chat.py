@@ -53,7 +53,7 @@ def _encoder(model: str, first: int, number: np.dtype):
     control = lambda *which: np.array(which, np.int64) + first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = tokenizer_ids(model)
+        pieces = tokenizer_ids(model, special=False)
 
         def frame(role: str) -> tuple[np.ndarray, np.ndarray]:
             if role == "user":

@@ -3,7 +3,8 @@
 Every run of k words of a text is hashed and joined to the places where the same
 run stands in a notice. A match votes for its diagonal: place in the text minus
 place in the notice. A notice that is present puts its votes on one diagonal, or
-on a few neighbouring ones where words were added or left out.
+on a few neighbouring ones where words were added or left out. The span that they mark
+is then verified word by word: what counts are the notice's words that stand in it.
 """
 
 from __future__ import annotations
@@ -39,6 +40,15 @@ NOTICES = {
     " documentation files to deal in the software without restriction": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted provided that"
     " the following conditions are met": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
+    " granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following"
+    " disclaimer": "bsd",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed"
+    " on an as is basis without warranties or conditions of any kind either express or implied": "apache",
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied"
+    " warranty of merchantability or fitness for a particular purpose see the gnu general public license for more"
+    " details": "gpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution": "cc-by",
 }
@@ -64,27 +74,27 @@ def _template_places(spark: SparkSession, phrases: dict[str, str], notices: dict
     rows = [(i, text.split(), label, i < len(phrases))
             for i, (text, label) in enumerate([*phrases.items(), *notices.items()])]
     if not rows:
-        return spark.createDataFrame([], "run long, tplace int, template int, label string, phrase boolean, n_runs int"), set()
+        return spark.createDataFrame([], "run long, tplace int, template int, label string, phrase boolean, k int, n int"), set()
     sizes = {min(_LONGEST_RUN, len(words)) for _, words, _, _ in rows}
     t = spark.createDataFrame(rows, "template int, words array<string>, label string, phrase boolean")
     every = None
     for k in sorted(sizes):
         part = t.filter(F.least(F.size("words"), F.lit(_LONGEST_RUN)) == k).select(
-            "template", "label", "phrase", (F.size("words") - (k - 1)).alias("n_runs"),
+            "template", "label", "phrase", F.lit(k).alias("k"), F.size("words").alias("n"),
             F.expr(f"inline({let('transform(words, w -> xxhash64(w))', 'hs', _runs('hs', k))})"))
         every = part if every is None else every.union(part)
     return every.withColumnRenamed("place", "tplace"), sizes
 
 
 def license_scan(docs: DataFrame, *, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                 least_cover: float = 0.75, slack: int = 3,
+                 least_cover: float = 0.9, slack: int = 3,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scan every whole text for license phrases and notices.
 
     One row per input row: doc_id, n_words, n_base (places where a phrase stands
     word by word), first_word and last_word (the smallest and greatest of them,
     from 0, null if none), base_labels, labels (also of notices of which at least
-    `least_cover` stands in the text on diagonals up to `slack` words apart) and
+    `least_cover` of the words stand in the text on diagonals up to `slack` words apart) and
     score, the greatest cover of any phrase or notice. Labels are distinct, sorted
     and joined by commas. A null text is empty and has no words; repeated rows get
     a result each, and an empty table gives none. Templates are parameters, so the
@@ -99,18 +109,21 @@ def license_scan(docs: DataFrame, *, phrases: dict[str, str] = PHRASES, notices:
     rows = texts.select("row", "doc_id", F.expr(
         f"inline({let(f'transform({_words('text')}, w -> xxhash64(w))', 'hs', f'concat({runs})')})"))
     own = docs.sparkSession.range(1).select(
-        F.lit(-1).alias("template"), F.lit("").alias("label"), F.lit(False).alias("phrase"), F.lit(1).alias("n_runs"),
+        F.lit(-1).alias("template"), F.lit("").alias("label"), F.lit(False).alias("phrase"), F.lit(1).alias("k"), F.lit(1).alias("n"),
         F.lit(None).cast("long").alias("run"), F.lit(0).alias("tplace"))
     votes = (rows.join(F.broadcast(places.unionByName(own)).withColumnRenamed("run", "trun"),
                        F.col("run").eqNullSafe(F.col("trun")))
              # All later steps work within one text.
              .repartition("row")
-             .groupBy("row", "doc_id", "template", "label", "phrase", "n_runs",
+             .groupBy("row", "doc_id", "template", "label", "phrase", "k", "n",
                       (F.col("place") - F.col("tplace")).cast("long").alias("diagonal"))
-             .agg(F.count(F.lit(1)).alias("votes")))
+             .agg(F.collect_set("tplace").alias("tplaces")))
     near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, slack)
-    cover = F.when(F.col("template") >= 0, F.when(
-        F.col("phrase"), F.col("votes")).otherwise(F.least(F.sum("votes").over(near), F.col("n_runs"))) / F.col("n_runs"))
+    # A phrase stands on one diagonal; a notice's runs may lie on neighbouring ones.
+    matched = F.when(F.col("phrase"), F.col("tplaces")).otherwise(F.flatten(F.collect_list("tplaces").over(near)))
+    words = F.expr("size(array_distinct(flatten(transform(array_distinct(matched), t -> sequence(t, t + k - 1)))))")
+    votes = votes.withColumn("matched", matched)
+    cover = F.when(F.col("template") >= 0, words / F.col("n"))
     found = votes.withColumn("cover", cover)
     base = F.col("phrase") & (F.col("cover") == 1)
     joined = lambda on: F.array_join(F.array_sort(F.collect_set(F.when(on, F.col("label")))), ",")

@@ -4,11 +4,12 @@
    under each of a few hundred hash functions is kept. Rows of such values form
    bands; two texts with Jaccard similarity s share a band of r rows with
    probability s^r. Bands and rows follow from the recall wanted at the threshold.
-2. Texts with the same runs of words are represented by one of them, and texts
-   that share a band are tied together into candidate groups.
-3. Within a candidate group the full sets of word runs are compared, all pairs at
-   once as a matrix product. Groups larger than a block are compared block against
-   block, so no task holds more than two blocks, and only counts leave the task.
+2. Texts with the same runs of words are represented by one of them. Texts that share
+   bands are put into blocks of a bounded size, near ones together.
+3. The full sets of word runs are compared, all pairs at once as a matrix product: in
+   each block, and between two blocks only where some band has texts of both. So the
+   work grows with the candidate pairs, no task holds more than two blocks, and only
+   counts leave the task.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from casebook.llm.components import connected_components
 from casebook.llm.textbytes import FOLDED, chunks, mix, span_hashes, word_spans
 from casebook.session import durable, stored
 
-#: Most texts that are compared at once.
-BLOCK = 512
+#: Most texts in a block, and most bytes (one longer text is a block of its own).
+BLOCK, BLOCK_BYTES = 512, 1 << 24
 _SLAB = 4096
 
 
@@ -84,9 +85,9 @@ def _sketcher(n: int, bands: int, rows: int) -> Callable:
                 flat = mix(band[np.diff(at) > 0]).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, end - row), pa.array(sums[0].view(np.int64)),
-                     pa.array(sums[1].view(np.int64)),
+                     pa.array(sums[1].view(np.int64)), pa.array(np.diff(offsets)),
                      pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32), pa.array(flat))],
-                    ["doc_id", "set1", "set2", "bands"])
+                    ["doc_id", "set1", "set2", "bytes", "bands"])
     return run
 
 
@@ -147,11 +148,11 @@ def _compare(n: int, threshold: float) -> Callable:
 
         for batch in batches:
             columns = [c.to_pylist() for c in batch.columns]
-            for component, left, right, block, id_, copies, text in zip(*columns, strict=True):
-                if key != (component, left, right):
+            for left, right, block, id_, copies, text in zip(*columns, strict=True):
+                if key != (left, right):
                     if group:
                         out += links(group)
-                    key, group = (component, left, right), []
+                    key, group = (left, right), []
                 if not group or group[-1][0] != id_ or group[-1][3] != text:     # a repeated row counts as a copy
                     group.append((id_, copies, int(left != right and block == right), text))
                 if len(out) > 20_000:
@@ -163,6 +164,39 @@ def _compare(n: int, threshold: float) -> Callable:
     return run
 
 
+def _blocks(ties: DataFrame, ones: DataFrame, block: int) -> DataFrame:
+    """(id, copies, block) of every text that shares a band. `ties` has a row for each
+    of a text's shared bands: the text (a) and the smallest one with that band (b).
+
+    Texts that are tied to each other in any way form one block if they fit. Else a text
+    goes with the one that most of its bands lead to, in two steps, so that near texts
+    meet although far ones hang on to them."""
+    members = connected_components(ties).join(ones.select("id", "copies", "bytes"), "id")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("parts")
+    large = members.groupBy("component").agg(parts).filter("parts > 1").select("component")
+    apart = members.join(large, "component", "left_semi").select(F.col("id").alias("a"))
+    near = durable(ties.join(apart, "a", "left_semi").groupBy("a").agg(F.mode("b", True).alias("near")))
+    next_ = near.select(F.col("a").alias("near"), F.col("near").alias("next"))
+    near = near.join(next_, "near", "left").select(F.col("a").alias("id"), F.coalesce("next", "near").alias("near"))
+    members = members.join(near, "id", "left").withColumn("group", F.coalesce("near", "component"))
+    members = members.join(members.groupBy("group").agg(parts), "group")
+    return durable(members.select("id", "copies", F.col("near").isNotNull().alias("apart"),
+                                  F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block")))
+
+
+def _comparisons(banded: DataFrame, placed: DataFrame) -> DataFrame:
+    """(left, right, block, id, copies): the texts of every block, and of every two blocks
+    that have a band in common."""
+    met = banded.join(placed.filter("apart").select("id", "block"), "id").select("band", "value", "block").distinct()
+    across = (met.withColumnRenamed("block", "left").join(met.withColumnRenamed("block", "right"), ["band", "value"])
+              .filter(F.col("left") < F.col("right")).select("left", "right").distinct())
+    across = durable(across)
+    texts = placed.select("id", "copies", "block")
+    return (texts.select(F.col("block").alias("left"), F.col("block").alias("right"), "block", "id", "copies")
+            .unionByName(across.join(texts.withColumn("left", F.col("block")), "left"))
+            .unionByName(across.join(texts.withColumn("right", F.col("block")), "right")))
+
+
 def near_duplicates(docs: DataFrame, *, n: int = 5, threshold: float = 0.8, recall: float = 0.999,
                     id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """Join every text to those whose sets of `n`-word runs have a Jaccard
@@ -178,25 +212,19 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, threshold: float = 0.8, reca
     rows with the same word runs only. An empty table gives no rows."""
     bands, rows = band_plan(threshold, recall)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = durable(texts.mapInArrow(_sketcher(n, bands, rows), "doc_id long, set1 long, set2 long, bands array<long>"))
+    sketches = durable(texts.mapInArrow(_sketcher(n, bands, rows), "doc_id long, set1 long, set2 long, bytes long, bands array<long>"))
     sets = ["set1", "set2"]
     worded = sketches.filter("size(bands) > 0")
     ones = durable(worded.groupBy(*sets).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"),
-                                             F.first("bands").alias("bands")))
+                                             F.max("bytes").alias("bytes"), F.first("bands").alias("bands")))
     banded = ones.filter("id IS NOT NULL").select("id", F.posexplode("bands").alias("band", "value"))
     hubs = banded.groupBy("band", "value").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     ties = banded.join(hubs, ["band", "value"]).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    members = connected_components(ties).join(ones.select("id", "copies"), "id")
-    # A component of k blocks gives a comparison for every block and pair of blocks.
-    width = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("k"))
-    placed = members.join(width, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("k")).cast("int"))
-    placed = placed.select("id", "component", "copies", "block", F.explode(F.expr("sequence(0, k - 1)")).alias("other"))
     # Stored, so that texts need not be shuffled to find a few candidates among them.
-    placed = stored(placed.select("component", F.least("block", "other").alias("left"),
-                                  F.greatest("block", "other").alias("right"), "block", "id", "copies"))
+    placed = stored(_comparisons(banded, _blocks(ties, ones, block)))
     found = durable(placed.join(texts.withColumnRenamed("doc_id", "id"), "id")
-                    .select("component", "left", "right", "block", "id", "copies", "text")
-                    .repartition("component", "left", "right").sortWithinPartitions("component", "left", "right", "id")
+                    .select("left", "right", "block", "id", "copies", "text")
+                    .repartition("left", "right").sortWithinPartitions("left", "right", "id")
                     .mapInArrow(_compare(n, threshold), "id long, root long, links long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

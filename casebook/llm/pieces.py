@@ -37,12 +37,19 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(rest)) for b in range(256)]
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(data: np.ndarray, name: bytes) -> list[int]:
+    raw, at, found = data.tobytes(), -1, []
+    while (at := raw.find(name, at + 1)) >= 0:
+        found.append(at)
+    return found
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray, special: tuple[bytes, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """First bytes of the pieces that SPLIT_PATTERN finds; pieces fill a text.
 
     Holds for texts of ASCII and the Latin letters U+00C0 to U+00FF. A text with
-    any other character is left as one span, for the tokenizer to split by
-    itself; the second result marks those spans."""
+    any other character, or with one of the `special` names, is left as one span, for
+    the tokenizer to split by itself; the second result marks those spans."""
     n = len(data)
     kind = _KIND[data]
     white = kind == _WHITE
@@ -65,6 +72,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     latin = np.zeros(n, bool)
     latin[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
     other = np.flatnonzero((data >= 0x80) & (data != 0xC3) & ~latin)
+    other = np.concatenate([other, *(np.array(_places(data, name), np.int64) for name in special)])
     rows = np.unique(np.searchsorted(offsets, other, "right") - 1)
     for row in rows:
         start[offsets[row] + 1:offsets[row + 1]] = False
@@ -74,15 +82,15 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 class PieceIds:
     """Token ids of whole texts from the ids of one piece (given as bytes) and of
-    one text that is not split yet.
+    one text that is not split yet, as texts with one of the `special` names are.
 
     Known pieces are in a hash table of arrays, which takes some 40 bytes a piece.
     It has `1 << bits` slots, or more for a chunk with many pieces, and starts anew
     when half of them are taken or it holds `pool` ids."""
 
     def __init__(self, of_piece: Callable[[bytes], list[int]], of_text: Callable[[str], list[int]],
-                 bits: int = 21, pool: int = 1 << 23):
-        self.of_piece, self.of_text, self.least_bits, self.pool = of_piece, of_text, bits, pool
+                 bits: int = 21, pool: int = 1 << 23, special: tuple[bytes, ...] = ()):
+        self.of_piece, self.of_text, self.least_bits, self.pool, self.special = of_piece, of_text, bits, pool, special
         self.clear()
 
     def clear(self, pieces: int = 0) -> None:
@@ -113,7 +121,7 @@ class PieceIds:
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk of texts, and the offset of each text's first id."""
-        starts, unsplit = piece_starts(data, offsets)
+        starts, unsplit = piece_starts(data, offsets, self.special)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
@@ -141,13 +149,15 @@ class PieceIds:
 
 
 @functools.lru_cache(maxsize=2)
-def tokenizer_ids(model: str) -> PieceIds:
-    """Ids by the tokenizers library; `model` is the text of its JSON file.
-    Names of special tokens in a text are ordinary text."""
+def tokenizer_ids(model: str, special: bool = True) -> PieceIds:
+    """Ids by the tokenizers library; `model` is the text of its JSON file. The name of
+    a special token in a text gives that token, as in the library, or is ordinary text
+    if `special` is off."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     t = Tokenizer.from_str(model)
-    t.encode_special_tokens = True
+    t.encode_special_tokens = not special
+    names = tuple(a.content.encode() for a in t.get_added_tokens_decoder().values()) if special else ()
     merge, symbols = t.model.tokenize, dict(enumerate(byte_symbols()))
 
     def of_piece(piece: bytes) -> list[int]:
@@ -156,7 +166,7 @@ def tokenizer_ids(model: str) -> PieceIds:
     def of_text(text: str) -> list[int]:
         return t.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    return PieceIds(of_piece, of_text)
+    return PieceIds(of_piece, of_text, special=names)
 
 
 def encoded(texts: pa.Array, pieces: PieceIds) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

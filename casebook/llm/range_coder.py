@@ -109,12 +109,11 @@ class _Model:
         # Exact: the quotient is below 2^21, so rounding cannot lift it to the next whole number.
         return self.id_at.take((rest / self.mass0).astype(np.int64), mode="clip")
 
-    def learn(self, step: int, ids: np.ndarray) -> None:
-        """Update the contexts of the ids that `interval` was last asked for. The
-        weights learn from every fourth step only, which is plenty."""
-        if step % 4 == 0:
-            self.outcomes += np.bincount((self.level << 2) + (self.right1 * np.int8(2) + self.right2),
-                                         minlength=len(self.outcomes))
+    def learn(self, ids: np.ndarray) -> None:
+        """Update the contexts of the ids that `interval` was last asked for, and the
+        record that the weights come from."""
+        self.outcomes += np.bincount((self.level << 2) + (self.right1 * np.int8(2) + self.right2),
+                                     minlength=len(self.outcomes))
         fresh = ids << _TRUST_BITS
         self.after1[self.last1] = np.where(self.right1, self.slot1 + (self.level1 < _TRUST - 1), fresh)
         self.after2[self.pair] = np.where(self.right2, self.slot2 + (self.level2 < _TRUST - 1), fresh)
@@ -122,7 +121,7 @@ class _Model:
 
 
 def _refreshes(step: int) -> bool:
-    return step in (1, 2, 4, 8, 16, 32) or (step % 64 == 0 and step > 0)
+    return step in (1, 2, 4, 8, 16) or (step % 32 == 0 and step > 0)
 
 
 def _shape(n: int) -> tuple[int, int]:
@@ -160,7 +159,7 @@ def encode_block(ids: np.ndarray, vocab: int) -> bytes:
             # A span that crosses a word border ends there, so no carry is left.
             span[out] = np.minimum(span[out], _LOW - (base & _LOW) + _U(1)) << _U(32)
             low[out] = base << _U(32)
-        model.learn(step, grid[step])
+        model.learn(grid[step])
     every = np.arange(lanes)
     lane_of += [every, every]
     words += [(low >> _U(32)).astype("<u4"), (low & _LOW).astype("<u4")]
@@ -220,5 +219,5 @@ def _decoded(block: bytes, n: int, vocab: int, lanes: int) -> np.ndarray:
             low[out] = base << _U(32)
             code[out] = (code[out] << _U(32)) | words[at[out]]
             at[out] += 1
-        model.learn(step, ids)
+        model.learn(ids)
     return np.ascontiguousarray(grid.T).ravel()[:n].astype("<u4")

@@ -23,9 +23,8 @@ from casebook.session import durable
 
 _STEPS = 4096           # ranges counted at once for a median
 _PLACE, _TIE = 20, 40   # bits of a coordinate, and of the text digest that breaks ties
-#: Points above this share of a shard are placed before the tree is built, and
-#: above _SLICED they are cut.
-_HEAVY, _SLICED = 1 / 32, 1 / 2
+#: Points above this share of a shard are placed before the tree is built.
+_HEAVY = 1 / 32
 
 
 @dataclass
@@ -121,8 +120,8 @@ def assign_shards(docs: DataFrame, shards: int | None = None, *, target_bytes: i
     groups = rows.groupBy(*key).agg(
         F.sum("size").alias("bytes"),
         F.min(F.struct("doc_id", *[f"x{i}" for i in range(len(axes))])).alias("m"))
-    # Fewer than 2 * shards groups can be this heavy, so they fit a broadcast.
-    sliced = groups.filter(F.col("bytes") > target * _SLICED).select(
+    # Only groups larger than a shard are cut. There are fewer than shards, so they fit a broadcast.
+    sliced = groups.filter(F.col("bytes") > target).select(
         *key, F.ceil(F.col("bytes") / (target * _HEAVY * 4)).cast("int").alias("slices"))
     rows = (rows.join(F.broadcast(sliced), key, "left").withColumn(
         "slice", F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("slices")), F.lit(0)).cast("int")))

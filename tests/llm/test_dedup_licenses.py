@@ -71,9 +71,10 @@ def test_license_phrases_equal_brute_force(spark):
 def test_notices_with_changed_words(spark):
     notice = ("Redistribution and use in source and binary forms, with or without any modification, are permitted"
               " provided that the following conditions are met")
-    texts = [notice, "Licensed under CC BY-NC 4.0.", "GNU General Public License, version 3", "plain text", None]
+    part = "in source and binary forms with or "        # repeats of a part are no notice
+    texts = [notice, part * 9, notice.replace("source", "code").replace("forms", "form").replace("conditions", "terms"), "Licensed under CC BY-NC 4.0.", "GNU General Public License, version 3", "plain text", None]
     got = {r.doc_id: r.labels for r in license_scan(frame(spark, texts)).collect()}
-    assert got == {0: "bsd", 1: "cc-by,cc-by-nc-4.0", 2: "gpl,gpl-3", 3: "", 4: ""}
+    assert got == {0: "bsd", 1: "", 2: "", 3: "cc-by,cc-by-nc-4.0", 4: "gpl,gpl-3", 5: "", 6: ""}
 
 
 def test_licenses_of_odd_tables(spark):

@@ -25,14 +25,13 @@ def texts():
     pick = random.Random(5)
     latin = [p for p in PARTS if all(ord(c) < 128 or 0xC0 <= ord(c) <= 0xFF and c != "×" for c in p)]
     made = ["".join(pick.choices(pool, k=pick.randint(0, 40))) for pool in (PARTS, latin) for _ in range(400)]
-    return [None, "", " ", *made, "long word " * 30_000, "x" * 50_000, made[5], made[5]]
+    return [None, "", " ", "a<|endoftext|> b", "<|endoftext|>", "<|endo", "ftext|>", *made, "long word " * 30_000, "x" * 50_000, made[5], made[5]]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return t
 
 
