@@ -63,6 +63,7 @@ def word_runs(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray
 
 def _sketcher(n: int, bands: int, rows: int) -> Callable:
     factors = np.random.default_rng(20240229).integers(1, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    number = np.arange(bands, dtype=np.uint64)      # so that bands of different numbers differ
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +83,7 @@ def _sketcher(n: int, bands: int, rows: int) -> Callable:
                     sums[0, some] = np.add.reduceat(runs, first)
                     sums[1, some] = np.add.reduceat(mix(runs), first)
                 lengths = np.where(np.diff(at) > 0, bands, 0)
-                flat = mix(band[np.diff(at) > 0]).view(np.int64).ravel()
+                flat = mix(band[np.diff(at) > 0] + number).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, end - row), pa.array(sums[0].view(np.int64)),
                      pa.array(sums[1].view(np.int64)), pa.array(np.diff(offsets)),
@@ -164,31 +165,44 @@ def _compare(n: int, threshold: float) -> Callable:
     return run
 
 
-def _blocks(ties: DataFrame, ones: DataFrame, block: int) -> DataFrame:
-    """(id, copies, block) of every text that shares a band. `ties` has a row for each
-    of a text's shared bands: the text (a) and the smallest one with that band (b).
+def _shared_bands(ones: DataFrame) -> DataFrame:
+    """(id, bands) of every text that shares a band; `bands` holds each band it shares
+    (value) and the smallest text with that band (hub)."""
+    banded = ones.filter("id IS NOT NULL").select("id", F.explode("bands").alias("value"))
+    hubs = banded.groupBy("value").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return durable(banded.join(hubs, "value").groupBy("id").agg(F.collect_list(F.struct("hub", "value")).alias("bands")))
 
-    Texts that are tied to each other in any way form one block if they fit. Else a text
-    goes with the one that most of its bands lead to, in two steps, so that near texts
-    meet although far ones hang on to them."""
+
+def _blocks(shared: DataFrame, ones: DataFrame, block: int) -> DataFrame:
+    """(id, copies, apart, block) of every text in `shared`.
+
+    Texts that are tied to each other in any way form one block if they fit. Else they
+    are `apart`: a text goes with the one that most of its bands lead to, in two steps, so
+    that near texts meet although far ones hang on to them. What such groups leave free
+    in a block is filled with others, as every further block costs comparisons."""
+    ties = shared.select(F.col("id").alias("a"), F.explode("bands.hub").alias("b"))
     members = connected_components(ties).join(ones.select("id", "copies", "bytes"), "id")
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("parts")
-    large = members.groupBy("component").agg(parts).filter("parts > 1").select("component")
-    apart = members.join(large, "component", "left_semi").select(F.col("id").alias("a"))
-    near = durable(ties.join(apart, "a", "left_semi").groupBy("a").agg(F.mode("b", True).alias("near")))
-    next_ = near.select(F.col("a").alias("near"), F.col("near").alias("next"))
-    near = near.join(next_, "near", "left").select(F.col("a").alias("id"), F.coalesce("next", "near").alias("near"))
-    members = members.join(near, "id", "left").withColumn("group", F.coalesce("near", "component"))
-    members = members.join(members.groupBy("group").agg(parts), "group")
-    return durable(members.select("id", "copies", F.col("near").isNotNull().alias("apart"),
-                                  F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block")))
-
-
-def _comparisons(banded: DataFrame, placed: DataFrame) -> DataFrame:
+    large = members.groupBy("component").agg(parts).filter("parts > 1")
+    members = durable(members.join(large, "component", "left"))
+    most = F.expr("~array_max(transform(bands.hub, h -> struct(size(filter(bands.hub, g -> g = h)) AS n, ~h AS other))).other")
+    near = members.filter("parts IS NOT NULL").select("id").join(shared, "id").select("id", most.alias("near"))
+    near = durable(near)
+    next_ = near.select(F.col("id").alias("near"), F.col("near").alias("next"))
+    near = near.join(next_, "near", "left").select("id", F.coalesce("next", "near").alias("near"))
+    group = F.xxhash64("component", F.pmod(F.xxhash64("near"), F.col("parts")))
+    members = members.join(near, "id", "left").select("id", "copies", "bytes", F.isnotnull("parts").alias("apart"),
+                                                      F.when(F.isnull("parts"), F.col("component")).otherwise(group).alias("group"))
+    large = members.filter("apart").groupBy("group").agg(parts).filter("parts > 1")
+    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
+    return durable(members.join(large, "group", "left").select("id", "copies", "apart", F.xxhash64("apart", "group", part).alias("block")))
+
+
+def _comparisons(shared: DataFrame, placed: DataFrame) -> DataFrame:
     """(left, right, block, id, copies): the texts of every block, and of every two blocks
     that have a band in common."""
-    met = banded.join(placed.filter("apart").select("id", "block"), "id").select("band", "value", "block").distinct()
-    across = (met.withColumnRenamed("block", "left").join(met.withColumnRenamed("block", "right"), ["band", "value"])
+    met = placed.filter("apart").select("id", "block").join(shared, "id").select(F.explode("bands.value").alias("value"), "block").distinct()
+    across = (met.withColumnRenamed("block", "left").join(met.withColumnRenamed("block", "right"), "value")
               .filter(F.col("left") < F.col("right")).select("left", "right").distinct())
     across = durable(across)
     texts = placed.select("id", "copies", "block")
@@ -217,11 +231,9 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, threshold: float = 0.8, reca
     worded = sketches.filter("size(bands) > 0")
     ones = durable(worded.groupBy(*sets).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"),
                                              F.max("bytes").alias("bytes"), F.first("bands").alias("bands")))
-    banded = ones.filter("id IS NOT NULL").select("id", F.posexplode("bands").alias("band", "value"))
-    hubs = banded.groupBy("band", "value").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    ties = banded.join(hubs, ["band", "value"]).select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    shared = _shared_bands(ones)
     # Stored, so that texts need not be shuffled to find a few candidates among them.
-    placed = stored(_comparisons(banded, _blocks(ties, ones, block)))
+    placed = stored(_comparisons(shared, _blocks(shared, ones, block)))
     found = durable(placed.join(texts.withColumnRenamed("doc_id", "id"), "id")
                     .select("left", "right", "block", "id", "copies", "text")
                     .repartition("left", "right").sortWithinPartitions("left", "right", "id")
