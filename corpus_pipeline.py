@@ -41,10 +41,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.filter(quality_of(F.col("text"), model) >= 0.5)
 
 
+#: Rows a file may have, as a power of two.
+ROW_BITS = 40
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """`docs` with a number `_row` for each row, as ids can be null or repeated.
-    Written, as numbers must not change between two uses."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+    A row read from a file is known by that file and its place in it, so no text is
+    written again. Numbers must not change between two uses, so rows that come from no
+    file are written with theirs."""
+    if not docs.inputFiles():
+        return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    # As many rows as there are files, whose names Spark's driver holds anyway.
+    names = [r[0] for r in docs.select("_metadata.file_path").distinct().collect()]
+    files = docs.sparkSession.createDataFrame(list(enumerate(sorted(names))), "_number long, _file string")
+    place = F.shiftleft("_number", ROW_BITS) + F.col("_place")
+    return (docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+            .join(F.broadcast(files), "_file").withColumn("_row", place).drop("_file", "_number", "_place"))
 
 
 def without(rows: DataFrame, lost: DataFrame) -> DataFrame:
