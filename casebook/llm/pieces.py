@@ -173,8 +173,6 @@ def encoded(texts: pa.Array, pieces: PieceIds) -> Iterator[tuple[int, int, np.nd
     """(first row, end row, ids, offsets of the ids of each text), chunk by chunk."""
     for row, end, data, offsets in chunks(texts):
         yield row, end, *pieces.ids(data, offsets)
-    # A worker outlives its task; what earlier batches took should not stay with it.
-    pa.default_memory_pool().release_unused()
 
 
 def model_text(folder: str | None, name: str) -> str:
