@@ -16,6 +16,7 @@ from casebook.operators import evidence as ev
 from casebook.operators import issues as iss
 from casebook.operators import metadata as meta
 from casebook.operators import records as rec
+from casebook.operators import run_evidence as runev
 from casebook.operators import sections as sec
 from casebook.operators import tracking as trk
 from casebook.plans.corpus import Corpus
@@ -72,6 +73,17 @@ def write_section_metadata(spark: SparkSession, root: str, out: str) -> tuple[Da
     return meta.valid_values(stored), meta.invalid_blocks(stored)
 
 
+def write_run_evidence(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """The evidence that current plans lack for automated runs, and each plan that it
+    changes, written whole with the new sections. Once the changed plans are ingested,
+    another run adds nothing."""
+    from casebook.plans.queries import record_run_evidence
+    record_run_evidence(spark, root).write.mode("overwrite").parquet(f"{out}/run_evidence")
+    missing = spark.read.parquet(f"{out}/run_evidence")
+    runev.extended_plans(read_table(spark, root, "uniform_resource"), missing).write.mode("overwrite").parquet(f"{out}/extended_plans")
+    return missing, spark.read.parquet(f"{out}/extended_plans")
+
+
 def write_issue_detail(spark: SparkSession, root: str, out: str) -> DataFrame:
     from casebook.plans.queries import load_issue_detail
     load_issue_detail(spark, root).write.mode("overwrite").parquet(f"{out}/issue_detail")

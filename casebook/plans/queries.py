@@ -23,6 +23,7 @@ from casebook.operators import metrics as met
 from casebook.operators import records as rec
 from casebook.operators import regression_sets as sets
 from casebook.operators import revisions as rev
+from casebook.operators import run_evidence as runev
 from casebook.operators import sections as sec
 from casebook.operators import tracking as trk
 from casebook.plans.corpus import Corpus
@@ -689,6 +690,15 @@ def execution_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift.execution_drift(_c(spark, root).classified(), read_table(spark, root, "run_result"))
 
 
+def record_run_evidence(spark: SparkSession, root: str, hub: str | None = None) -> DataFrame:
+    """Evidence sections that current plans lack for automated runs, as Markdown
+    (casebook.plans.jobs.write_run_evidence writes the plans that hold them)."""
+    c = _c(spark, root, hub)
+    cl = c.classified_hub()
+    return runev.missing_evidence(cl, sec.role_map(c.resource), rec.evidence_records(cl),
+                                  rr.ingest_run_results(read_table(spark, root, "run_result")))
+
+
 def discover_roles(spark: SparkSession, root: str) -> DataFrame:
     """Inferred heading roles of the newest version of every file (documents
     with their own map are included and flagged, so the inference can be

@@ -48,14 +48,11 @@ def _fence_state(lines: Column, start: Column) -> Column:
     return F.aggregate(cands, init, step)
 
 
-def markdown_sections(resource: DataFrame) -> DataFrame:
-    """One row per ATX heading of every version: ordinal, depth, title (as
-    written, trailing spaces kept) and own_text (lines up to the next heading,
-    without leading and trailing blank lines). Adds unclosed_fence_line to every
-    row (NULL when all fences close)."""
+def outline(resource: DataFrame) -> DataFrame:
+    """`resource` with the lines of each content (`_lines`), its fences (`_fs`, see
+    `_fence_state`) and its headings (`_h`: line i from 0, marks h, title t)."""
     text = F.replace(F.col("content"), F.lit("\r\n"), F.lit("\n"))
-    d = pin(resource.select("uniform_resource_id", "uri", "created_at", "content"),
-            F.split(text, "\n", -1), "_lines").drop("content")
+    d = pin(resource, F.split(text, "\n", -1), "_lines")
     first_close = F.get(F.filter(F.transform("_lines", lambda l, i: F.struct(i.alias("i"), l.alias("l"))),
                                  lambda x: (x["i"] > 0) & (x["l"] == "---")), 0)["i"]
     fm_end = F.when(F.get("_lines", 0) == "---", first_close)
@@ -67,7 +64,15 @@ def markdown_sections(resource: DataFrame) -> DataFrame:
         i.alias("i"), F.regexp_extract(l, HEADING_RE, 1).alias("h"),
         F.regexp_extract(l, HEADING_RE, 2).alias("t"), inside(i).alias("in"))),
         lambda x: (x["i"] >= F.col("_start")) & (x["h"] != "") & ~x["in"])
-    d = pin(d, heads, "_h")
+    return pin(d, heads, "_h")
+
+
+def markdown_sections(resource: DataFrame) -> DataFrame:
+    """One row per ATX heading of every version: ordinal, depth, title (as
+    written, trailing spaces kept) and own_text (lines up to the next heading,
+    without leading and trailing blank lines). Adds unclosed_fence_line to every
+    row (NULL when all fences close)."""
+    d = outline(resource.select("uniform_resource_id", "uri", "created_at", "content"))
     n = F.size("_lines")
     secs = F.transform("_h", lambda h, k: F.struct(
         (k + 1).alias("ordinal"), F.length(h["h"]).alias("depth"), h["t"].alias("title"),
