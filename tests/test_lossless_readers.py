@@ -3,12 +3,14 @@ themselves. All inputs are made up for these tests."""
 
 import datetime
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from casebook.functions.sqlexpr import LABEL_RE
-from casebook.functions.tree import is_valid_json, sections_of
+from casebook.functions.tree import _flatten, is_valid_json, sections_of
 from casebook.operators.ranking import rank_within
 from casebook.operators.records import LINK_RE, plan_body_paragraphs
 from casebook.operators.sections import explode_sections, list_items, role_map
@@ -123,6 +125,23 @@ def test_a_damaged_document_costs_only_itself():
     assert (len(found), found[0]["end_ordinal"], found[-1]["parent_ordinal"]) == (2000, 2000, 1999)
 
 
+def test_memory_does_not_grow_with_the_documents_of_a_batch():
+    tree = [{"section": {"depth": 1, "title": f"t{i}", "body": [{"paragraph": "p"}] * 200}} for i in range(100)]
+    text = json.dumps(tree)
+
+    def peak(documents: int) -> int:
+        texts = pa.array([text, None] * documents)
+        tracemalloc.start()
+        try:
+            found = [len(sections) for part in _flatten(iter([texts])) for sections in part]
+            most = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert found == [100, 0] * documents
+        return most
+    assert peak(24) < 1.5 * peak(6)
+
+
 def test_log_lines_are_no_messages(spark):
     """The log lines are made up."""
     lines = ['{"type": "STATE", "value": {"n": 1}}', "{'type': 'STATE', 'value': {'n': 2}}", '{"type": "STATE", "value": NaN}']
