@@ -211,6 +211,20 @@ def _comparisons(shared: DataFrame, placed: DataFrame) -> DataFrame:
             .unionByName(across.join(texts.withColumn("right", F.col("block")), "right")))
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `rows` whose `id` is among the distinct `ids`, and about one in sixteen others.
+
+    Each id is marked in bitmaps of two bytes an id, which are small enough to go to every
+    task. So a join to a few of many texts need not move the others."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(16 * max(ids.count(), 1)))
+    marks = (ids.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
+             .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("marks")))
+    bit = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = (F.bitmap_bucket_number(slot) == F.col("part")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(marks), marked, "left_semi")
+
+
 def near_duplicates(docs: DataFrame, *, n: int = 5, threshold: float = 0.8, recall: float = 0.999,
                     id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """Join every text to those whose sets of `n`-word runs have a Jaccard
@@ -232,9 +246,11 @@ def near_duplicates(docs: DataFrame, *, n: int = 5, threshold: float = 0.8, reca
     ones = durable(worded.groupBy(*sets).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"),
                                              F.max("bytes").alias("bytes"), F.first("bands").alias("bands")))
     shared = _shared_bands(ones)
-    # Stored, so that texts need not be shuffled to find a few candidates among them.
-    placed = stored(_comparisons(shared, _blocks(shared, ones, block)))
-    found = durable(placed.join(texts.withColumnRenamed("doc_id", "id"), "id")
+    blocks = _blocks(shared, ones, block)
+    # Stored, so that texts need not be shuffled at all to find a few candidates among them.
+    placed = stored(_comparisons(shared, blocks))
+    candidates = likely_among(texts.withColumnRenamed("doc_id", "id"), blocks.select("id"))
+    found = durable(placed.join(candidates, "id")
                     .select("left", "right", "block", "id", "copies", "text")
                     .repartition("left", "right").sortWithinPartitions("left", "right", "id")
                     .mapInArrow(_compare(n, threshold), "id long, root long, links long"))
