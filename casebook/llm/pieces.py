@@ -12,6 +12,8 @@ import functools
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +53,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray, special: tuple[bytes, ..
     any other character, or with one of the `special` names, is left as one span, for
     the tokenizer to split by itself; the second result marks those spans."""
     n = len(data)
-    kind = _KIND[data]
+    kind = np.frombuffer(data.tobytes().translate(_KIND.tobytes()), np.uint8)
     white = kind == _WHITE
     text_start = np.zeros(n + 1, bool)
     text_start[offsets] = True
@@ -100,24 +102,30 @@ class PieceIds:
         self.start, self.count = (np.zeros(1 << self.bits, np.int32) for _ in range(2))
         self.held, self.id = 0, array("I")
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Slot of every key, or the free slot where the search for it ended."""
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slot of every key, or the free slot where the search for it ended, and
+        which keys are new."""
         slot = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
         seen = self.key[slot]
         open_ = np.flatnonzero((seen != keys) & (seen != 0))
         while len(open_):
             slot[open_] = (slot[open_] + 1) & ((1 << self.bits) - 1)
-            seen = self.key[slot[open_]]
-            open_ = open_[(seen != keys[open_]) & (seen != 0)]
-        return slot
-
-    def add(self, key: int, ids: list[int]) -> None:
-        slot = key >> (64 - self.bits)
-        while self.key[slot]:
-            slot = (slot + 1) & ((1 << self.bits) - 1)
-        self.key[slot], self.start[slot], self.count[slot] = key, len(self.id), len(ids)
-        self.id.extend(ids)
-        self.held += 1
+            seen[open_] = now = self.key[slot[open_]]
+            open_ = open_[(now != keys[open_]) & (now != 0)]
+        return slot, np.flatnonzero(seen == 0)
+
+    def add(self, keys: np.ndarray, ids: list[list[int]]) -> None:
+        """Remember the ids of pieces whose keys are new and distinct."""
+        count = np.fromiter(map(len, ids), np.int32, len(ids))
+        start = len(self.id) + np.cumsum(count) - count
+        self.id.extend(chain.from_iterable(ids))
+        self.held += len(keys)
+        while len(keys):
+            slot, _ = self.find(keys)
+            self.key[slot] = keys       # one of those that end at the same free slot gets it
+            done = self.key[slot] == keys
+            self.start[slot[done]], self.count[slot[done]] = start[done], count[done]
+            keys, start, count = keys[~done], start[~done], count[~done]
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a chunk of texts, and the offset of each text's first id."""
@@ -126,8 +134,7 @@ class PieceIds:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
         keys = span_hashes(data, starts, ends) | np.uint64(1)
-        slot = self.find(keys)
-        new = np.flatnonzero(self.key[slot] == 0)
+        slot, new = self.find(keys)
         if len(new):
             full = self.held + len(new) > 1 << (self.bits - 1) or len(self.id) > self.pool
             if full:
@@ -136,11 +143,11 @@ class PieceIds:
             if full:
                 self.clear(len(fresh))
             first, raw = new[first], data.tobytes()
-            for key, start, end, whole in zip(fresh.tolist(), starts[first].tolist(), ends[first].tolist(),
-                                              unsplit[first].tolist(), strict=True):
-                self.add(key, self.of_text(raw[start:end].decode("utf-8", "replace")) if whole
-                         else self.of_piece(raw[start:end]))
-            slot = self.find(keys)
+            self.add(fresh, [self.of_text(raw[start:end].decode("utf-8", "replace")) if whole
+                             else self.of_piece(raw[start:end])
+                             for start, end, whole in zip(starts[first].tolist(), ends[first].tolist(),
+                                                          unsplit[first].tolist(), strict=True)])
+            slot[new], _ = self.find(keys[new])
         count = self.count[slot].astype(np.int64)
         before = np.concatenate(([0], np.cumsum(count)))
         take = np.repeat(self.start[slot] - before[:-1], count)
@@ -158,10 +165,13 @@ def tokenizer_ids(model: str, special: bool = True) -> PieceIds:
     t = Tokenizer.from_str(model)
     t.encode_special_tokens = not special
     names = tuple(a.content.encode() for a in t.get_added_tokens_decoder().values()) if special else ()
-    merge, symbols = t.model.tokenize, dict(enumerate(byte_symbols()))
+    merge, token_id, symbols = t.model.tokenize, attrgetter("id"), dict(enumerate(byte_symbols()))
 
     def of_piece(piece: bytes) -> list[int]:
-        return [token.id for token in merge(piece.decode("latin-1").translate(symbols))]
+        text = piece.decode("latin-1")
+        # Of printable ASCII, only the blank has another symbol.
+        plain = piece.isascii() and text.isprintable()
+        return list(map(token_id, merge(text.replace(" ", symbols[0x20]) if plain else text.translate(symbols))))
 
     def of_text(text: str) -> list[int]:
         return t.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -14,7 +14,7 @@ probability of the id drives an arithmetic coder.
 
 The ids of a block lie in rows of equal length ("lanes"), and one step codes one
 id of every lane with the shared model. Array operations over all lanes keep the
-cost of an id near 50 nanoseconds without compiled code.
+cost of an id between 100 and 200 nanoseconds without compiled code.
 """
 
 from __future__ import annotations
@@ -41,16 +41,22 @@ class CorruptBlock(ValueError):
 
 
 class _Model:
+    """The adaptive predictions of a block. Masses and ids are 32-bit integers and their
+    products floats, which are exact below 2^53 and cheaper than 64-bit integers."""
+
     def __init__(self, vocab: int, lanes: int, invert: bool):
         if vocab > 1 << (_COUNT_BITS - 1):
             raise ValueError(f"ids must be below {1 << (_COUNT_BITS - 1)}")
         self.vocab, self.invert = vocab, invert
+        self.every_id = np.arange(vocab, dtype=np.uint16 if vocab <= 1 << 16 else np.int32)
         self.counts = np.zeros(vocab, np.int64)
         # A context's slot holds the id it predicts, times _TRUST, plus its trust level.
         self.after1, self.after2 = np.zeros(vocab, np.int32), np.zeros(1 << _PAIR_BITS, np.int32)
         self.last1, self.last2 = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.context1 = np.zeros(lanes, np.int64)
         # By pair of trust levels: predictions made, and those of each order that came true.
         self.outcomes = np.zeros(_TRUST * _TRUST * 4)
+        self.latest: list[np.ndarray] = []
         self.refresh(np.zeros(0, np.int32))
 
     def refresh(self, seen: np.ndarray) -> None:
@@ -60,64 +66,69 @@ class _Model:
         counts = self.counts if total else np.ones(self.vocab, np.int64)
         upto = np.concatenate(([0], np.cumsum(counts)))
         # Every id keeps a share, so that one not seen yet can be coded.
-        self.upto = upto * ((1 << _COUNT_BITS) - self.vocab) // upto[-1] + np.arange(self.vocab + 1)
-        self.share = np.diff(self.upto)
+        upto = (upto * ((1 << _COUNT_BITS) - self.vocab) / upto[-1]).astype(np.int32)
+        upto += np.arange(self.vocab + 1, dtype=np.int32)
+        self.start, self.end = upto[:-1], upto[1:]
         if self.invert:
-            self.id_at = np.repeat(np.arange(self.vocab, dtype=np.int32), self.share)
+            self.id_at = np.repeat(self.every_id, self.end - self.start)
+        if self.latest:
+            self.outcomes += np.bincount(np.concatenate(self.latest), minlength=len(self.outcomes))
+            self.latest = []
         came = self.outcomes.reshape(-1, 4)
         made = came.sum(1) + 2
-        self.weight1 = ((came[:, 2] + came[:, 3] / 2 + 0.05) / made * 0.98 * _TOTAL).astype(np.int64)
-        self.weight2 = ((came[:, 1] + came[:, 3] / 2 + 0.05) / made * 0.98 * _TOTAL).astype(np.int64)
+        self.weight1 = ((came[:, 2] + came[:, 3] / 2 + 0.05) / made * 0.98 * _TOTAL).astype(np.int32)
+        self.weight2 = ((came[:, 1] + came[:, 3] / 2 + 0.05) / made * 0.98 * _TOTAL).astype(np.int32)
+        self.weight0 = (_TOTAL - self.weight1 - self.weight2) / (1 << _COUNT_BITS)
 
     def predict(self) -> None:
-        self.pair = (self.last2 * _MIX2 + self.last1 * _MIX1).view(np.uint32) >> np.uint32(32 - _PAIR_BITS)
-        self.slot1, self.slot2 = self.after1.take(self.last1), self.after2.take(self.pair)
-        self.id1, self.id2 = self.slot1 >> _TRUST_BITS, self.slot2 >> _TRUST_BITS
-        self.level1, self.level2 = self.slot1 & (_TRUST - 1), self.slot2 & (_TRUST - 1)
+        pair = (self.last2 * _MIX2 + self.last1 * _MIX1).view(np.uint32) >> np.uint32(32 - _PAIR_BITS)
+        self.context2 = pair.astype(np.int64)
+        slot1, slot2 = self.after1.take(self.context1), self.after2.take(self.context2)
+        self.id1, self.id2 = slot1 >> _TRUST_BITS, slot2 >> _TRUST_BITS
+        self.level1, self.level2 = slot1.astype(np.uint8) & (_TRUST - 1), slot2.astype(np.uint8) & (_TRUST - 1)
         self.level = (self.level2 << _TRUST_BITS) | self.level1
-        self.mass1, self.mass2 = self.weight1.take(self.level), self.weight2.take(self.level)
-        self.mass0 = _TOTAL - self.mass1 - self.mass2
+        level = self.level.astype(np.int64)
+        self.mass1, self.mass2 = self.weight1.take(level), self.weight2.take(level)
+        # Mass of order 0 for each unit of an order-0 probability.
+        self.unit0 = self.weight0.take(level)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' share of the mixed probability."""
-        upto = self.upto.take(ids)
-        low = (upto * self.mass0) >> _COUNT_BITS
-        upto += self.share.take(ids)
-        upto *= self.mass0
-        upto >>= _COUNT_BITS
-        upto -= low
+        self.coded = ids.astype(np.int64)
+        low = (self.start.take(self.coded) * self.unit0).astype(np.int32)
+        width = (self.end.take(self.coded) * self.unit0).astype(np.int32)
+        width -= low
         self.right1, self.right2 = self.id1 == ids, self.id2 == ids
-        upto += self.mass1 * self.right1
-        upto += self.mass2 * self.right2
+        width += self.mass1 * self.right1
+        width += self.mass2 * self.right2
         low += self.mass1 * (self.id1 < ids)
         low += self.mass2 * (self.id2 < ids)
-        return low, upto
+        return low, width
 
     def find(self, at: np.ndarray) -> np.ndarray:
         """The ids whose share holds the points `at`."""
         first, second = np.minimum(self.id1, self.id2), np.maximum(self.id1, self.id2)
         mass = np.where(self.id1 > self.id2, self.mass2, self.mass1)
-        end1 = (self.upto.take(first + 1) * self.mass0) >> _COUNT_BITS
-        end2 = (self.upto.take(second + 1) * self.mass0) >> _COUNT_BITS
+        end1 = (self.end.take(first) * self.unit0).astype(np.int32)
+        end2 = (self.end.take(second) * self.unit0).astype(np.int32)
         # Take out the predicted ids' own masses as far as they lie before the
         # point; a point inside such a mass becomes the last one of that id.
         rest = np.minimum(at, np.maximum(at - mass, end1 - 1))
         rest = np.minimum(rest, np.maximum(at - self.mass1 - self.mass2, end2 - 1))
-        rest += 1
-        rest <<= _COUNT_BITS
-        rest -= 1
         # Exact: the quotient is below 2^21, so rounding cannot lift it to the next whole number.
-        return self.id_at.take((rest / self.mass0).astype(np.int64), mode="clip")
+        place = (rest + (1 - 1 / (1 << _COUNT_BITS))) / self.unit0
+        return self.id_at.take(place.astype(np.int64), mode="clip")
 
     def learn(self, ids: np.ndarray) -> None:
         """Update the contexts of the ids that `interval` was last asked for, and the
         record that the weights come from."""
-        self.outcomes += np.bincount((self.level << 2) + (self.right1 * np.int8(2) + self.right2),
-                                     minlength=len(self.outcomes))
-        fresh = ids << _TRUST_BITS
-        self.after1[self.last1] = np.where(self.right1, self.slot1 + (self.level1 < _TRUST - 1), fresh)
-        self.after2[self.pair] = np.where(self.right2, self.slot2 + (self.level2 < _TRUST - 1), fresh)
-        self.last2, self.last1 = self.last1, ids
+        right1, right2 = self.right1.view(np.uint8), self.right2.view(np.uint8)
+        self.latest.append((self.level << 2) | (right1 << 1) | right2)
+        # A right prediction stays and is trusted more, a wrong one gives way to the id.
+        slot = ids << _TRUST_BITS
+        self.after1[self.context1] = slot + np.minimum(self.level1 + 1, _TRUST - 1) * right1
+        self.after2[self.context2] = slot + np.minimum(self.level2 + 1, _TRUST - 1) * right2
+        self.last2, self.last1, self.context1 = self.last1, ids, self.coded
 
 
 def _refreshes(step: int) -> bool:
@@ -163,7 +174,9 @@ def encode_block(ids: np.ndarray, vocab: int) -> bytes:
     every = np.arange(lanes)
     lane_of += [every, every]
     words += [(low >> _U(32)).astype("<u4"), (low & _LOW).astype("<u4")]
-    lane_of, words = np.concatenate(lane_of), np.concatenate(words)
+    # Short numbers are sorted by counting.
+    lane_of = np.concatenate(lane_of).astype(np.uint16 if lanes <= 1 << 16 else np.int64)
+    words = np.concatenate(words)
     order = np.argsort(lane_of, kind="stable")
     length = np.bincount(lane_of, minlength=lanes).astype("<u4")
     return _HEAD.pack(*head, lanes) + length.tobytes() + words[order].tobytes()
@@ -182,10 +195,11 @@ def decode_block(block: bytes) -> np.ndarray:
 
 
 def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """a // b for quotients below 2^32, by floating point and one correction."""
-    q = (a / b).astype(_U)
+    """a // b for quotients below 2^32, by floating point: a little more than the true
+    quotient, so that only a step too far is left to correct."""
+    q = (a / b + 2 ** -8).astype(_U)
     q -= q * b > a
-    return q + (a - q * b >= b)
+    return q
 
 
 def _decoded(block: bytes, n: int, vocab: int, lanes: int) -> np.ndarray:
@@ -207,8 +221,9 @@ def _decoded(block: bytes, n: int, vocab: int, lanes: int) -> np.ndarray:
             done = step
         model.predict()
         unit = span >> _U(_TOTAL_BITS)
-        point = np.minimum(_quotient(code - low, unit), _U(_TOTAL - 1)).astype(np.int64)
-        ids = grid[step] = model.find(point)
+        point = np.minimum(_quotient(code - low, unit), _U(_TOTAL - 1)).astype(np.int32)
+        grid[step] = model.find(point)
+        ids = grid[step]
         start, width = model.interval(ids)
         low += unit * start.astype(_U)
         span = unit * width.astype(_U)

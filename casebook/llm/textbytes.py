@@ -143,7 +143,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     power, inverse = _tables()
     sums = np.zeros(len(data) + 1, np.uint64)
     for b in range(0, len(data), _BLOCK):
-        part = table[data[b:b + _BLOCK]]
+        part = table.take(data[b:b + _BLOCK])
         part *= power[:len(part)]
         np.cumsum(part, out=sums[b + 1:b + 1 + len(part)])
         sums[b + 1:b + 1 + len(part)] += sums[b]

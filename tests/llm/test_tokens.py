@@ -105,6 +105,17 @@ def test_blocks_round_trip_and_report_damage():
     assert len(encode_block(skewed, 50_257)) < len(skewed) / 4
 
 
+@pytest.mark.parametrize(("n", "vocab", "size", "checksum"), [
+    (1, 3, 28, 933002623), (70_000, 50_257, 134_124, 2168034759), (300_001, 300_000, 622_012, 3448518980)])
+def test_coded_blocks_keep_their_bytes(n, vocab, size, checksum):
+    """Stores that were written before must stay readable."""
+    at = np.arange(n, dtype=np.int64)
+    ids = (at * at % 977 * (at % 13 + 1) * (at // 5000 + 1)) % vocab
+    block = encode_block(ids, vocab)
+    assert (len(block), zlib.crc32(block)) == (size, checksum)
+    assert (decode_block(block) == ids).all()
+
+
 def packed_ok(rows, tokens):
     by = {}
     for r in rows:
