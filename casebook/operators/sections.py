evidence_records_history: find a document's project once, not per section

Symptom: CPU time grew with the square of a document's sections, in this query and in every other report on classified sections.
Evidence: The plan evaluated the project name above the step that lists the sections, so each section searched, and carried, the whole section array of its document.
Fix: The name is found in the document's row before its sections are listed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 462 -> 366 s, shuffle 0.33 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 1842 -> 1083 s, shuffle 1.95 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 303 -> 304 MB; with hot keys, at 1 GB of input CPU 509 -> 373 s, shuffle 0.33 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -98,7 +98,9 @@ def explode_sections(df: DataFrame, json_col: str = "cleaned_json",
     project = F.expr(
         "trim(array_min(transform(filter(_secs, ps -> exists(_roles, pr -> pr.depth = ps.depth "
         "AND pr.role = 'project')), ps -> named_struct('d', ps.depth, 'o', ps.ordinal, 't', ps.title))).t)")
-    rows = d.select(*keep, project.alias("project_name"), "_roles", F.inline("_secs"))
+    # Named before the sections are listed: beside the generator it would run for every section.
+    named = d.select(*keep, project.alias("project_name"), "_roles", "_secs")
+    rows = named.select(*keep, "project_name", "_roles", F.inline("_secs"))
     role = F.explode_outer(F.expr("transform(filter(_roles, rr -> rr.depth = depth), rr -> rr.role)"))
     return rows.select(*[c for c in rows.columns if c != "_roles"], *own, role.alias("role"))
 

@@ -74,6 +74,23 @@ def test_annotations_and_lists(spark):
                      (1, 3, "Steps", 1, None, "two"), (2, 1, "Steps", 1, True, "after text")]
 
 
+def test_project_of_a_document(spark):
+    # made-up documents for the test: the highest project names all sections, even if it has no title
+    def project(depth, title, *body):
+        return {"section": {"depth": depth, "title": title, "body": list(body)}}
+
+    trees = [[project(3, "x"), project(2, " B ", project(3, "y")), project(2, "C")], [project(1, None), project(2, "B")],
+             [project(3, "x")], [{"paragraph": "no section"}]]
+    docs = spark.createDataFrame([(i, json.dumps(t)) for i, t in enumerate(trees)] + [(9, None)], "i int, cleaned_json string")
+    roles = F.expr("array(named_struct('role', 'project', 'depth', 1), named_struct('role', 'project', 'depth', 2))")
+    rows = sec.explode_sections(docs, roles=roles)
+    got = [tuple(r) for r in rows.select("i", "ordinal", "project_name").orderBy("i", "ordinal").collect()]
+    assert got == [(0, 1, "B"), (0, 2, "B"), (0, 3, "B"), (0, 4, "B"), (1, 1, None), (1, 2, None), (2, 1, None)]
+    # Found once per document, below the step that lists its sections (plans print from the top).
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("array_min")
+
+
 def test_rank_within_spreads_a_hot_key(spark):
     rnd = random.Random(5)
     # one hot key holding most rows, many small keys, and ties broken by id
