evidence_as_of: parse documents before they are joined with their versions

Symptom: The query shuffled more than it reads, mostly whole documents on their way to the join with the versions.
Evidence: Over ten copies' worth of the sf0.1 tables (28 MB), that join's document side wrote 29.8 of the 49.0 MB of shuffle data, though evidence needs only headings, annotations and first code blocks.
Fix: Evidence of all versions is read from documents where they lie, and only those parts go through the join. Nothing new is broadcast; every parser output is now parsed, also one that no version uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 812 -> 532 s, shuffle 0.54 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 170 -> 137 MB; at 6 GB of input CPU 2466 -> 1940 s, shuffle 3.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 82 -> 82 s, peak JVM execution memory of a task 374 -> 413 MB; with hot keys, at 1 GB of input CPU 558 -> 724 s, shuffle 0.50 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 170 -> 137 MB.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -83,7 +84,15 @@ def _node(node: object) -> tuple:
             None if code is None else [(_text(k), _text(v)) for k, v in code.items()])
 
 
-def _walk(nodes: list) -> list[dict]:
+def _field_nodes(body: list) -> list[tuple]:
+    """What the fields of a section come from: annotations, and the code of the first code block."""
+    texts = (_part(n, "paragraph", str) for n in body)
+    notes = [(False, _text(t), None, None) for t in texts if t is not None and t.lstrip().startswith("@")]
+    blocks = (b for n in body if (b := _part(n, "code_block", dict)) is not None)
+    return notes + [(False, None, None, [("code", _text(b.get("code")))]) for b in islice(blocks, 1)]
+
+
+def _walk(nodes: list, fields_only: bool) -> list[dict]:
     out, todo = [], [(enumerate(nodes), [], None)]      # open levels: what is left, path, section
     while todo:
         left, path, parent = todo[-1]
@@ -97,10 +106,10 @@ def _walk(nodes: list) -> list[dict]:
         if section is None:
             continue
         here, body, depth = [*path, position], _part(section, "body", list) or [], section.get("depth")
-        row = {"ordinal": len(out) + 1, "path": here, "title": _text(section.get("title")),
+        row = {"ordinal": len(out) + 1, "path": None if fields_only else here, "title": _text(section.get("title")),
                "parent_ordinal": parent and parent["ordinal"],
                "depth": depth if type(depth) is int and abs(depth) < 2 ** 31 else None,
-               "body": [_node(n) for n in body]}
+               "body": _field_nodes(body) if fields_only else [_node(n) for n in body]}
         out.append(row)
         todo.append((enumerate(body), here, row))
     return out
@@ -117,22 +126,23 @@ def _tree(text: str) -> object:
         return read_json(text, word=json.loads)
 
 
-def sections_of(text: str | None) -> list[dict]:
+def sections_of(text: str | None, fields_only: bool = False) -> list[dict]:
     """Sections of one tree; a node of an unknown form costs only itself, and
-    text that is null or no JSON has no sections."""
+    text that is null or no JSON has no sections. With `fields_only`, sections have no
+    path, and bodies hold only annotations and the code of the first code block."""
     try:
         tree = _tree(text or "[]")
     except ValueError:
         return []
-    return _walk(tree if isinstance(tree, list) else [tree])
+    return _walk(tree if isinstance(tree, list) else [tree], fields_only)
 
 
-def _flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _flattened(batches: Iterator[pa.Array], fields_only: bool) -> Iterator[pa.Array]:
     for texts in batches:
         trees, size = [], 0
         for text in texts:
             text = text.as_py()
-            trees.append(sections_of(text))
+            trees.append(sections_of(text, fields_only))
             size += len(text or "")
             if size >= TEXT_AT_ONCE:
                 yield pa.array(trees, _SECTIONS)
@@ -141,9 +151,18 @@ def _flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield pa.array(trees, _SECTIONS)
 
 
-def flat_sections(text: Column) -> Column:
-    """Sections of each tree (see SECTIONS)."""
-    return F.arrow_udf(_flatten, SECTIONS)(text)
+def _flatten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return _flattened(batches, fields_only=False)
+
+
+def _flatten_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return _flattened(batches, fields_only=True)
+
+
+def flat_sections(text: Column, fields_only: bool = False) -> Column:
+    """Sections of each tree (see SECTIONS). With `fields_only`, they hold only what their
+    item ids and fields come from (see sections_of), which is little beside the text."""
+    return F.arrow_udf(_flatten_fields if fields_only else _flatten, SECTIONS)(text)
 
 
 def cleaned_json(content: Column) -> Column:

@@ -8,6 +8,8 @@ file re-ingested far more often than the others does not overload one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +90,14 @@ def snapshot_versions(resource: DataFrame, transform: DataFrame, path: DataFrame
     return best.select("uri", *[F.col("v")[c].alias(c) for c in cols])
 
 
-def with_cleaned_json(meta: DataFrame, transform: DataFrame) -> DataFrame:
-    """Attach the cleaned JSON of the chosen transform to version metadata."""
+def with_cleaned_json(meta: DataFrame, transform: DataFrame,
+                      read: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Attach the cleaned JSON of the chosen transform to version metadata. `read` may
+    replace the JSON by what a report needs of it, so that the join moves only that."""
     t = transform.select("uniform_resource_transform_id", cleaned_json(F.col("content"))
                          .alias("cleaned_json"))
+    if read is not None:
+        t = read(t)
     # Documents are never broadcast: a shuffle join keeps the content side
     # spread over many tasks for the parse that follows.
     return meta.join(t.hint("merge"), "uniform_resource_transform_id")

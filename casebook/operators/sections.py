@@ -78,18 +78,26 @@ def first_fields(body: str = "body") -> Column:
     return F.expr(X.first_fields(body))
 
 
+def read_sections(df: DataFrame, json_col: str = "cleaned_json", fields_only: bool = False) -> DataFrame:
+    """`df` with the sections of each document (`_secs`) in place of its JSON text (see
+    flat_sections for `fields_only`)."""
+    # The explode keeps the walk of the tree to once per document.
+    return df.select(*[c for c in df.columns if c != json_col],
+                     F.explode(F.array(flat_sections(F.col(json_col), fields_only))).alias("_secs"))
+
+
 def explode_sections(df: DataFrame, json_col: str = "cleaned_json",
                      roles: Column | None = None) -> DataFrame:
-    """One row per section of each document row of `df`, in document order.
+    """One row per section of each document row of `df`, in document order. Documents
+    are JSON text, or sections already read (see read_sections).
 
     Adds ordinal (1-based rank of path), path, depth, title, parent_ordinal,
     end_ordinal (the last section beneath it, or its own), own_paragraphs, body
     (own nodes) and item_id. With `roles` (an array<struct<role, depth>> column
     per document), also role (one row per matching role, NULL when none) and
     project_name (trimmed title of the lowest-depth, then first, project section)."""
-    keep = [F.col(c) for c in df.columns if c != json_col]
-    # The explode keeps the walk of the tree to once per document.
-    d = df.select("*", F.explode(F.array(flat_sections(F.col(json_col)))).alias("_secs"))
+    d = df if "_secs" in df.columns else read_sections(df, json_col)
+    keep = [F.col(c) for c in d.columns if c != "_secs"]
     own = [F.expr("size(filter(body, pn -> pn.paragraph IS NOT NULL))").alias("own_paragraphs"),
            item_id("body").alias("item_id")]
     if roles is None:

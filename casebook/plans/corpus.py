@@ -11,7 +11,7 @@ there, unparsed.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,15 +96,19 @@ class Corpus:
     def versions(self, ranked: bool = True) -> DataFrame:
         return docs.versions(self.resource, self.transform, self.path, ranked)
 
-    def history_docs(self, ranked: bool = True) -> DataFrame:
-        """Every version (with rn when ranked) and the cleaned JSON of its transform."""
-        return docs.with_cleaned_json(self.versions(ranked), self.transform)
+    def history_docs(self, ranked: bool = True, fields_only: bool = False) -> DataFrame:
+        """Every version (with rn when ranked) and the cleaned JSON of its transform, or
+        with `fields_only` its sections with nothing but what their fields come from: then
+        the join with the versions moves that instead of whole documents."""
+        read = partial(sec.read_sections, fields_only=True) if fields_only else None
+        return docs.with_cleaned_json(self.versions(ranked), self.transform, read)
 
-    def classified_history(self, ranked: bool = True) -> DataFrame:
-        return sec.explode_sections(self.history_docs(ranked), roles=sec.role_entries(F.col("frontmatter")))
+    def classified_history(self, ranked: bool = True, fields_only: bool = False) -> DataFrame:
+        return sec.explode_sections(self.history_docs(ranked, fields_only),
+                                    roles=sec.role_entries(F.col("frontmatter")))
 
     def evidence_records_history(self, ranked: bool = True) -> DataFrame:
-        return rec.evidence_records(self.classified_history(ranked),
+        return rec.evidence_records(self.classified_history(ranked, fields_only=True),
                                     extra=("uniform_resource_transform_id", "rn", "last_modified_at"))
 
     def evidence_of_all_versions(self) -> DataFrame:

@@ -91,6 +91,23 @@ def test_project_of_a_document(spark):
     assert 0 < plan.index("Generate inline") < plan.index("array_min")
 
 
+def test_sections_read_for_their_fields_only(spark):
+    # made-up document for the test, with odd nodes
+    code = lambda text, **more: {"code_block": {"code": text, **more}}
+    bodies = [[{"paragraph": " \t@id A x"}, {"paragraph": "@id B"}, code("cycle: 1.1\nstatus: failed", type="yaml"), code("cycle: 2")],
+              [{"paragraph": None}, {"paragraph": 7}, {"paragraph": ["@id C"]}, {"code_block": "cycle: 3"}, {"code_block": {"type": "yaml"}}, code("cycle: 4")],
+              [{"paragraph": "mail @id D"}, {"list": [{"item": [{"paragraph": "@id E"}]}]}, code(5)], [], "text", None, [None, 3, code(None)],
+              [{"paragraph": "@owner me"}, {"paragraph": "@id F", "code_block": {"code": "status: passed"}}]]
+    tree = [{"section": {"depth": 1, "title": "P", "body": [{"section": {"depth": 2, "title": None, "body": b}} for b in bodies]}}]
+    docs = _doc(spark, tree).unionByName(spark.createDataFrame([("t2", "r2", None), ("t3", "r3", "[")], _doc(spark, tree).schema))
+    roles = F.expr("array(named_struct('role', 'project', 'depth', 1), named_struct('role', 'evidence', 'depth', 2))")
+    read = lambda d: [tuple(r) for r in sec.explode_sections(d, roles=roles).orderBy("ordinal").select(
+        "uniform_resource_id", "ordinal", "depth", "title", "parent_ordinal", "end_ordinal", "item_id", "project_name", "role", sec.first_fields()).collect()]
+    whole = read(docs)
+    assert read(sec.read_sections(docs, fields_only=True)) == whole
+    assert [r[6] for r in whole] == [None, "A", None, None, None, None, None, None, "F"]
+
+
 def test_rank_within_spreads_a_hot_key(spark):
     rnd = random.Random(5)
     # one hot key holding most rows, many small keys, and ties broken by id

@@ -78,6 +78,12 @@ def test_histories(spark, case, ranked):
     assert same(q.project_history(spark, root), [(*k, min(v), max(v), len(v)) for k, v in projects.items()])
 
 
+def test_evidence_of_all_versions_moves_no_documents(spark, case):
+    # Documents are parsed where they are read, below the join with the versions (plans print from the top).
+    plan = q.evidence_records_history(spark, case[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join Inner, (uniform_resource_transform_id") < plan.index("ArrowEvalPython")
+
+
 def test_case_listings(spark, case):
     root, bc = case
     status = bc.case_status()
